@@ -49,7 +49,8 @@ class StarSchema:
         return dimensions.build_dim_location(self.stg_location)
 
     @cached_property
-    def _locations_sized(self) -> tuple[DataFrame, int]:
+    def locations_sized(self) -> tuple[DataFrame, int]:
+        """Station ids and names, materialised once and counted, for size-checked joins."""
         return sized(self.dim_location.select("location_id", "city_name"))
 
     @cached_property
@@ -113,7 +114,7 @@ class StarSchema:
     @cached_property
     def scores(self) -> DataFrame:
         """Scored pairs with ``location_id`` kept (internal form of the scoring view)."""
-        locations, rows = self._locations_sized
+        locations, rows = self.locations_sized
         return scoring.score_pairs(scoring.paired_slots(self.actual_wide, self.forecast_wide), locations, rows)
 
     @property

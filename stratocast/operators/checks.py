@@ -1,8 +1,9 @@
 """Declarative data-quality checks evaluated as Spark aggregates.
 
 A check selects violating rows and passes when there are none.  All
-``not_null`` checks of one table share a single aggregate scan; every other
-check is one small aggregate.  The report is one lazy DataFrame (a union of
+``not_null``, ``accepted_values`` and ``relationships`` checks of one table
+share a single aggregate pass, and all its ``unique`` checks share a single
+shuffle, so the whole suite costs two passes per table.  The report is one lazy DataFrame (a union of
 one-row aggregates), so a single action evaluates the whole suite.
 """
 
@@ -39,46 +40,70 @@ class Check:
         return F.expr(self.expression) if self.expression else F.col(self.column_name)
 
 
-def _row(check: Check, failures: Column) -> list[Column]:
-    return [
-        F.lit(check.model).alias("model"),
-        F.lit(check.test).alias("test"),
-        F.lit(check.column_name).alias("column_name"),
-        failures.cast("bigint").alias("failures"),
-    ]
+def _single_pass(model: str, table: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``not_null``, ``accepted_values`` and ``relationships`` checks of one table in one aggregate.
 
-
-def _not_null(model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    counts = table.agg(*[F.count_if(c.column().isNull()).alias(f"_{i}") for i, c in enumerate(checks)])
-    stacked = ", ".join(f"'{c.column_name}', `_{i}`" for i, c in enumerate(checks))
+    Each relationship check left-joins the table to its parent's distinct
+    keys (marked as found); Spark broadcasts the parent when its measured
+    size allows.  Every check then becomes one counter of the same
+    aggregate, so a table is read once for all of them.
+    """
+    joined = table
+    counters = []
+    for i, c in enumerate(checks):
+        value = c.column()
+        if c.test == "not_null":
+            counters.append(F.count_if(value.isNull()))
+        elif c.test == "accepted_values":
+            counters.append(F.count_distinct(F.when(value.isNotNull() & ~value.isin(*c.values), value)))
+        elif c.test == "relationships":
+            keys = (
+                tables[c.parent].select(F.col(c.parent_field).alias(f"_k{i}"))
+                .where(F.col(f"_k{i}").isNotNull()).distinct().withColumn(f"_found{i}", F.lit(True))
+            )
+            joined = joined.join(keys, value == F.col(f"_k{i}"), "left")
+            counters.append(F.count_if(value.isNotNull() & F.col(f"_found{i}").isNull()))
+        else:
+            raise ValueError(f"unknown check {c.test}")
+    counts = joined.agg(*[counter.alias(f"_{i}") for i, counter in enumerate(counters)])
+    stacked = ", ".join(f"'{c.test}', '{c.column_name}', `_{i}`" for i, c in enumerate(checks))
     return counts.selectExpr(
-        f"'{model}' AS model", "'not_null' AS test", f"stack({len(checks)}, {stacked}) AS (column_name, failures)"
-    ).select(*REPORT_COLUMNS).withColumn("failures", F.col("failures").cast("bigint"))
+        f"'{model}' AS model", f"stack({len(checks)}, {stacked}) AS (test, column_name, failures)"
+    ).select("model", "test", "column_name", F.col("failures").cast("bigint").alias("failures"))
+
 
+def _unique(model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """All unique checks of one table in a single shuffle.
 
-def _unique(table: DataFrame, check: Check) -> DataFrame:
-    value = check.column()
-    dupes = (
-        table.select(value.alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy("_v")
+    Each row contributes one ``(check, value)`` pair per checked column,
+    the value carried as text (text equality is value equality for the key
+    types checked: ids, timestamps and text), so one ``groupBy`` finds every
+    repeated value of every column; a second, tiny aggregate counts them
+    per check.  Checks with no repeated value still get their row.
+    """
+    pairs = table.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(i).alias("_check"), c.column().cast("string").alias("_v"))
+                for i, c in enumerate(checks)
+            ])
+        ).alias("_p")
+    ).select("_p._check", "_p._v")
+    repeated = (
+        pairs.where(F.col("_v").isNotNull())
+        .groupBy("_check", "_v")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
+        .groupBy("_check")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    names = table.sparkSession.createDataFrame(
+        [(i, model, "unique", c.column_name) for i, c in enumerate(checks)],
+        "_check int, model string, test string, column_name string",
+    )
+    return names.join(repeated, "_check", "left").select(
+        "model", "test", "column_name", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")
     )
-    return dupes.agg(*_row(check, F.count(F.lit(1))))
-
-
-def _accepted(table: DataFrame, check: Check) -> DataFrame:
-    value = check.column()
-    outside = table.select(value.alias("_v")).where(F.col("_v").isNotNull() & ~F.col("_v").isin(*check.values))
-    return outside.agg(*_row(check, F.count_distinct("_v")))
-
-
-def _relationship(table: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
-    child = table.select(check.column().alias("_k")).where(F.col("_k").isNotNull())
-    keys = parent.select(F.col(check.parent_field).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = child.join(keys, "_k", "left_anti")
-    return orphans.agg(*_row(check, F.count(F.lit(1))))
 
 
 def evaluate(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,18 +114,12 @@ def evaluate(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFr
         by_model.setdefault(c.model, []).append(c)
     for model, model_checks in by_model.items():
         table = tables[model]
-        not_null = [c for c in model_checks if c.test == "not_null"]
-        if not_null:
-            parts.append(_not_null(model, table, not_null))
-        for c in model_checks:
-            if c.test == "unique":
-                parts.append(_unique(table, c))
-            elif c.test == "accepted_values":
-                parts.append(_accepted(table, c))
-            elif c.test == "relationships":
-                parts.append(_relationship(table, tables[c.parent], c))
-            elif c.test != "not_null":
-                raise ValueError(f"unknown check {c.test}")
+        single = [c for c in model_checks if c.test != "unique"]
+        if single:
+            parts.append(_single_pass(model, table, single, tables))
+        unique = [c for c in model_checks if c.test == "unique"]
+        if unique:
+            parts.append(_unique(model, table, unique))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def sized(df: DataFrame, spark=None) -> tuple[DataFrame, int]:
-    """Materialise a small derived table once and return it with its row count.
+def sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise a small derived table once and return it with its counted size.
 
-    The table is written to the shared checkpoint folder (lineage cut, so it
-    is not recomputed by every join that uses it and survives lost executors).
+    The table is persisted (memory, spilling to disk) and counted in one
+    job, so every join that uses it reads the cached rows instead of
+    recomputing them; a lost executor's blocks are recomputed from lineage.
+    The count is what decides whether joins may broadcast it.
     """
-    from ..session import checkpoint_root
-
-    checkpoint_root(spark or df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return df, df.count()
 
 

@@ -238,22 +238,48 @@ def natural_fact(wh: Warehouse, spec: FactSpec) -> DataFrame:
     return facts.natural(wh.read(spec.name), spec.values)
 
 
-def run_checks(wh: Warehouse) -> list:
+def run_checks(wh: Warehouse, only: set[str] | None = None) -> list:
     """Evaluate the declared checks on the stored models, store the report, and gate on it.
 
-    Returns the failing non-blocking rows; raises ``ChecksFailed`` when a
-    blocking check fails, so the caller's downstream steps do not run.
+    ``only`` limits the checks to the named models (a load checks what it
+    changed: the dimensions and its fact).  Returns the failing
+    non-blocking rows; raises ``ChecksFailed`` when a blocking check fails,
+    so the caller's downstream steps do not run.
     """
-    models = published(wh)
-    checks = [c for c in quality.declared_checks() if c.model in models and (c.parent is None or c.parent in models)]
     from ..operators.checks import evaluate
 
-    report = evaluate(checks, models)
-    wh.overwrite("check_report", report.coalesce(1))
+    models = published(wh)
+    if only is not None:
+        models = {name: df for name, df in models.items() if name in only or name.startswith("dim_")}
+    checks = [c for c in quality.declared_checks() if c.model in models and (c.parent is None or c.parent in models)]
+    with derived_views_cached(models):
+        wh.overwrite("check_report", evaluate(checks, models).coalesce(1))
     rows = [r.asDict() for r in wh.read("check_report").collect()]
     return gate(rows, checks)
 
 
+VIEW_MODELS = ("feature_rolling_avg", "vw_actual_vs_forecast")
+
+
+class derived_views_cached:
+    """Keep the view models (derived on read) cached while several checks read them."""
+
+    def __init__(self, models: dict[str, DataFrame]):
+        self.models = models
+
+    def __enter__(self):
+        for name in VIEW_MODELS:
+            if name in self.models:
+                self.models[name] = self.models[name].persist()
+        return self.models
+
+    def __exit__(self, *exc):
+        for name in VIEW_MODELS:
+            if name in self.models:
+                self.models[name].unpersist()
+        return False
+
+
 # ---------------------------------------------------------------- full build
 
 
@@ -336,8 +362,9 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def check_suite_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared check on the built star schema, failures per check (passing checks included)."""
     wh, _ = build_star(spark, folder)
-    report = quality.check_report(published(wh))
-    wh.overwrite("check_report", report.coalesce(1))
+    models = published(wh)
+    with derived_views_cached(models):
+        wh.overwrite("check_report", quality.check_report(models).coalesce(1))
     return wh.read("check_report")
 
 
@@ -425,7 +452,7 @@ def load_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame) -> dict[str
     batch = raw.where(F.col(spec.raw_id) > F.lit(base))
     extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
     days = upsert_fact(wh, spec, batch)
-    run_checks(wh)
+    run_checks(wh, only={spec.name})
     refresh_daily(wh, spec, days)
     counts["raw"] = raw.count()
     counts["fact"] = wh.read(spec.name).count()

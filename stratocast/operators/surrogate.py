@@ -25,7 +25,7 @@ def new_members(candidates: DataFrame, existing: DataFrame | None, key_cols: Seq
     return members.join(stored, null_safe_condition(members, stored, key_cols), "left_anti")
 
 
-def number_members(members: DataFrame, id_col: str, order: Sequence[Column], start_after: int = 0) -> DataFrame:
+def number_members(members: DataFrame, id_col: str, order: Sequence[Column], start_after=0) -> DataFrame:
     """Number members 1, 2, ... in ``order``, offset by ``start_after``.
 
     The numbering is a global sort, so it is only used on *new* members of a
@@ -33,7 +33,8 @@ def number_members(members: DataFrame, id_col: str, order: Sequence[Column], sta
     the vocabulary of condition texts), never on fact rows.
     """
     window = Window.orderBy(*order)
-    return members.withColumn(id_col, (F.row_number().over(window) + F.lit(int(start_after))).cast("bigint"))
+    offset = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
+    return members.withColumn(id_col, (F.row_number().over(window) + offset).cast("bigint"))
 
 
 def extend_dimension(
@@ -48,7 +49,14 @@ def extend_dimension(
     Stored ids never change; the result holds only the members to append.
     """
     fresh = new_members(candidates, existing, key_cols)
-    return number_members(fresh, id_col, order, largest_id(existing, id_col))
+    return number_members(fresh, id_col, order, largest_id_column(existing, id_col))
+
+
+def largest_id_column(existing: DataFrame | None, id_col: str) -> Column:
+    """The largest stored id as a lazy scalar subquery (0 for a missing or empty table)."""
+    if existing is None:
+        return F.lit(0).cast("bigint")
+    return F.coalesce(existing.agg(F.max(id_col)).scalar(), F.lit(0).cast("bigint"))
 
 
 def largest_id(existing: DataFrame | None, id_col: str) -> int:

@@ -32,14 +32,24 @@ def merge_latest(
     keys: Sequence[str],
     newest_first: Sequence[Column],
     partition_col: str,
+    cluster_col: str | None = None,
 ) -> DataFrame:
     """Rows of the touched partitions after the merge: per key, the newest version wins.
 
     Stored and incoming rows are ranked together, so an older batch can never
     overwrite a newer stored row, and replaying a batch changes nothing.
+
+    With ``cluster_col``, rows are hash-partitioned once on
+    ``(partition_col, cluster_col)`` and ranked within
+    ``(partition_col, *keys)`` (the partition value is a function of the
+    key, so the ranking is the same); that one shuffle also serves the
+    partitioned write that follows.
     """
     merged = batch if stored is None else touched_rows(stored, batch, partition_col).unionByName(batch)
-    return latest_per_key(merged, keys, newest_first)
+    if cluster_col is None:
+        return latest_per_key(merged, keys, newest_first)
+    clustered = merged.repartition(partition_col, cluster_col)
+    return latest_per_key(clustered, [partition_col, *keys], newest_first)
 
 
 def replace_keys(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], partition_col: str) -> DataFrame:

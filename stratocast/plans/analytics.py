@@ -104,7 +104,7 @@ def daily_forecast_vs_actual(daily_temp: DataFrame, daily_forecast: DataFrame) -
 # ---------------------------------------------------------------- station profiles
 
 
-def current_weather(actual_wide: DataFrame, locations: DataFrame, location_rows: int | None = None) -> DataFrame:
+def current_weather(actual_wide: DataFrame, locations: DataFrame, location_bytes: int | None = None) -> DataFrame:
     """The newest observed slot of every station, with its city (null for unknown stations).
 
     ``max_by`` is a partial aggregate: each map task sends one row per
@@ -117,7 +117,7 @@ def current_weather(actual_wide: DataFrame, locations: DataFrame, location_rows:
         ).alias("r")
     )
     names = locations.select("location_id", "city_name")
-    return lookup_join(latest, names, "location_id", "left", location_rows).select(
+    return lookup_join(latest, names, "location_id", "left", location_bytes).select(
         "location_id",
         "city_name",
         "r.slot",
@@ -259,13 +259,13 @@ def superseded_readings(candidates: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
-def unknown_locations(facts: dict[str, DataFrame], locations: DataFrame, location_rows: int | None = None) -> DataFrame:
+def unknown_locations(facts: dict[str, DataFrame], locations: DataFrame, location_bytes: int | None = None) -> DataFrame:
     """Fact rows per feed and station id that the location table does not know."""
     known = locations.select("location_id").where(F.col("location_id").isNotNull())
     parts = []
     for feed, fact in facts.items():
         counts = fact.groupBy("location_id").agg(F.count(F.lit(1)).alias("fact_rows"))
-        orphans = lookup_join(counts, known, "location_id", "left_anti", location_rows)
+        orphans = lookup_join(counts, known, "location_id", "left_anti", location_bytes)
         parts.append(orphans.select(F.lit(feed).alias("feed"), "location_id", "fact_rows"))
     out = parts[0]
     for p in parts[1:]:
@@ -360,8 +360,8 @@ def daily_forecast_vs_actual_report(spark: SparkSession, folder: str) -> DataFra
 def current_weather_board(spark: SparkSession, folder: str) -> DataFrame:
     """Newest observed slot of every station."""
     star = _star(spark, folder)
-    locations, rows = star.locations_sized
-    return current_weather(star.actual_wide, locations, rows)
+    locations, size = star.locations_sized
+    return current_weather(star.actual_wide, locations, size)
 
 
 def observation_gaps_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,8 +413,8 @@ def superseded_readings_report(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_location_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of stations missing from the location table."""
     star = _star(spark, folder)
-    locations, rows = star.locations_sized
-    return unknown_locations({"actual": star.actual_wide, "forecast": star.forecast_wide}, locations, rows)
+    locations, size = star.locations_sized
+    return unknown_locations({"actual": star.actual_wide, "forecast": star.forecast_wide}, locations, size)
 
 
 def off_grid_forecasts_report(spark: SparkSession, folder: str) -> DataFrame:

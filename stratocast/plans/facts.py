@@ -70,8 +70,8 @@ def attach_keys(
     rows: DataFrame,
     dim_datetime: DataFrame,
     dim_condition: DataFrame,
-    datetime_rows: int | None = None,
-    condition_rows: int | None = None,
+    datetime_bytes: int | None = None,
+    condition_bytes: int | None = None,
 ) -> DataFrame:
     """Look up datetime_id by slot and condition_id by the exact pair.
 
@@ -81,14 +81,14 @@ def attach_keys(
     cond = dim_condition.select(
         F.col("condition").alias("_c"), F.col("description").alias("_d"), "condition_id"
     )
-    keyed = lookup_join(rows, dt, "slot", "inner", datetime_rows)
+    keyed = lookup_join(rows, dt, "slot", "inner", datetime_bytes)
     on = (F.col("condition") == F.col("_c")) & (F.col("description") == F.col("_d"))
-    return lookup_join(keyed, cond, on, "inner", condition_rows).drop("_c", "_d")
+    return lookup_join(keyed, cond, on, "inner", condition_bytes).drop("_c", "_d")
 
 
-def wide_fact(candidates: DataFrame, dim_datetime, dim_condition, datetime_rows=None, condition_rows=None):
+def wide_fact(candidates: DataFrame, dim_datetime, dim_condition, datetime_bytes=None, condition_bytes=None):
     """Latest candidate per key, with surrogate keys attached (internal wide form)."""
-    return attach_keys(latest(candidates), dim_datetime, dim_condition, datetime_rows, condition_rows)
+    return attach_keys(latest(candidates), dim_datetime, dim_condition, datetime_bytes, condition_bytes)
 
 
 def publish_actual(wide: DataFrame) -> DataFrame:

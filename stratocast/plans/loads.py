@@ -92,37 +92,75 @@ def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
 # ---------------------------------------------------------------- dimensions
 
 
-def extend_dimensions(wh: Warehouse, raw_actual: DataFrame | None, raw_forecast: DataFrame | None) -> None:
+def extend_dimensions(
+    wh: Warehouse, raw_actual: DataFrame | None, raw_forecast: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """Append the time slots and condition pairs of a batch that are not yet members.
 
     New members are numbered above the largest stored id, in time order
     (slots) or code-point order (pairs), nulls last; stored ids never change.
-    Re-running with the same batch appends nothing.
+    Re-running with the same batch appends nothing.  The two dimensions are
+    extended concurrently (independent Spark jobs).  Returns both full
+    dimensions (stored plus new members), ready for key lookups without
+    listing the tables again.
     """
-    slots = dimensions.slots_of(raw_actual, raw_forecast)
-    new_slots = dimensions.extend_dim_datetime(slots, wh.read("dim_datetime"))
-    wh.append("dim_datetime", new_slots.coalesce(1))
-    pairs = dimensions.condition_pairs_of(raw_actual, raw_forecast)
-    new_pairs = dimensions.extend_dim_condition(pairs, wh.read("dim_weather_condition"))
-    wh.append("dim_weather_condition", new_pairs.coalesce(1))
+    from concurrent.futures import ThreadPoolExecutor
+
+    def time_dimension() -> DataFrame:
+        slots = dimensions.slots_of(raw_actual, raw_forecast)
+        return _append_members(wh, "dim_datetime", dimensions.extend_dim_datetime(slots, wh.read("dim_datetime")))
+
+    def condition_dimension() -> DataFrame:
+        pairs = dimensions.condition_pairs_of(raw_actual, raw_forecast)
+        new = dimensions.extend_dim_condition(pairs, wh.read("dim_weather_condition"))
+        return _append_members(wh, "dim_weather_condition", new)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dt_future = pool.submit(time_dimension)
+        cond_future = pool.submit(condition_dimension)
+        return dt_future.result(), cond_future.result()
+
+
+def _append_members(wh: Warehouse, name: str, new: DataFrame) -> DataFrame:
+    """Append new dimension members (if any) and return the whole stored dimension.
+
+    The new members are computed once (cached and counted in one job) and
+    written only when there are some, so batches without new members add
+    no files.  The result is read back from storage: a recomputation of
+    the new members after the append would find none.
+    """
+    from pyspark import StorageLevel
+
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if new.count() > 0:
+            wh.append(name, new.coalesce(1))
+    finally:
+        new.unpersist()
+    return wh.read(name)
 
 
 # ---------------------------------------------------------------- facts
 
 
-def keyed_candidates(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame) -> DataFrame:
-    """Fact candidates of a batch in the stored wide form, with surrogate keys and event date."""
+def keyed_candidates(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None) -> DataFrame:
+    """Fact candidates of a batch in the stored wide form, with surrogate keys and event date.
+
+    ``dims`` are the time and condition dimensions when the caller already
+    holds them (as returned by ``extend_dimensions``); otherwise they are read.
+    """
     candidates = spec.candidates(raw_batch)
-    keyed = facts.attach_keys(candidates, wh.read("dim_datetime"), wh.read("dim_weather_condition"))
+    dim_datetime, dim_condition = dims or (wh.read("dim_datetime"), wh.read("dim_weather_condition"))
+    keyed = facts.attach_keys(candidates, dim_datetime, dim_condition)
     return keyed.select(*WIDE_KEYS, *spec.values).withColumn(EVENT_DATE, F.to_date("slot"))
 
 
-def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame) -> DataFrame:
+def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None) -> DataFrame:
     """Merge a batch of raw rows into the fact; returns the batch's touched days (lazy)."""
-    keyed = keyed_candidates(wh, spec, raw_batch)
-    merged = merge_latest(wh.read(spec.name), keyed, facts.KEY, facts.newest_first(), EVENT_DATE)
+    keyed = keyed_candidates(wh, spec, raw_batch, dims)
+    merged = merge_latest(wh.read(spec.name), keyed, facts.KEY, facts.newest_first(), EVENT_DATE, "location_id")
     wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
-                            sort_by=["location_id", "slot"])
+                            sort_by=["location_id", "slot"], clustered=True)
     return keyed.select(EVENT_DATE).distinct()
 
 
@@ -192,10 +230,10 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
     the summary to its own job).
     """
     if spec is ACTUAL:
-        extend_dimensions(wh, raw_batch, None)
+        dims = extend_dimensions(wh, raw_batch, None)
     else:
-        extend_dimensions(wh, None, raw_batch)
-    days = upsert_fact(wh, spec, raw_batch)
+        dims = extend_dimensions(wh, None, raw_batch)
+    days = upsert_fact(wh, spec, raw_batch, dims)
     if daily == "strict":
         refresh_daily_strict(wh, spec)
     elif daily == "touched":
@@ -506,15 +544,21 @@ def replay_batches(wh: Warehouse, spec: FactSpec, raw: DataFrame) -> Warehouse:
     every step of a batch load is idempotent.  The list of days is bounded
     by the time span of the log.
     """
+    import datetime as dt
+
     log_name = f"{spec.name}_batches"
-    with_day = raw.withColumn("_day", F.to_date("ingestion_datetime"))
-    days = [r[0] for r in with_day.select("_day").distinct().orderBy("_day").collect()]
+    days = [r[0] for r in raw.select(F.to_date("ingestion_datetime").alias("d")).distinct().orderBy("d").collect()]
     done_log = wh.read(log_name)
     done = {r[0] for r in done_log.collect()} if done_log is not None else set()
     for day in days:
         if day in done:
             continue
-        batch = with_day.where(F.col("_day") == F.lit(day)).drop("_day")
+        start = dt.datetime.combine(day, dt.time())
+        # A range on the raw timestamp (not a derived date) lets the scan skip row groups by their statistics.
+        batch = raw.where(
+            (F.col("ingestion_datetime") >= F.lit(start))
+            & (F.col("ingestion_datetime") < F.lit(start + dt.timedelta(days=1)))
+        )
         # Observation loads leave the daily summary to its midnight job; forecast loads refresh it.
         load_raw_batch(wh, spec, batch, daily="touched" if spec is FORECAST else None)
         wh.append(log_name, wh.spark.createDataFrame([(day,)], "day date"))

@@ -34,14 +34,14 @@ def paired_slots(actual_wide: DataFrame, forecast_wide: DataFrame) -> DataFrame:
     return a.join(f, ["location_id", "slot"], "inner")
 
 
-def score_pairs(pairs: DataFrame, locations: DataFrame, location_rows: int | None = None) -> DataFrame:
+def score_pairs(pairs: DataFrame, locations: DataFrame, location_bytes: int | None = None) -> DataFrame:
     """Condition match, error and accuracy per pair whose station is a known location.
 
     Keeps ``location_id`` for downstream grouping; ``publish_scores`` projects
     the published columns.
     """
     names = locations.select("location_id", F.col("city_name").alias("location"))
-    known = lookup_join(pairs, names, "location_id", "inner", location_rows)
+    known = lookup_join(pairs, names, "location_id", "inner", location_bytes)
     return known.select(
         composite_key("location_id", "datetime_id").alias("weather_id"),
         composite_key("location_id", "datetime_id").alias("forecast_id"),

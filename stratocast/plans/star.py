@@ -74,15 +74,15 @@ class StarSchema:
     # facts (wide internal form, then published projections)
     @cached_property
     def actual_wide(self) -> DataFrame:
-        dt, dt_rows = self._dim_datetime_sized
-        cond, cond_rows = self._dim_condition_sized
-        return facts.wide_fact(facts.actual_candidates(self.sources.raw_actual), dt, cond, dt_rows, cond_rows)
+        dt, dt_bytes = self._dim_datetime_sized
+        cond, cond_bytes = self._dim_condition_sized
+        return facts.wide_fact(facts.actual_candidates(self.sources.raw_actual), dt, cond, dt_bytes, cond_bytes)
 
     @cached_property
     def forecast_wide(self) -> DataFrame:
-        dt, dt_rows = self._dim_datetime_sized
-        cond, cond_rows = self._dim_condition_sized
-        return facts.wide_fact(facts.forecast_candidates(self.sources.raw_forecast), dt, cond, dt_rows, cond_rows)
+        dt, dt_bytes = self._dim_datetime_sized
+        cond, cond_bytes = self._dim_condition_sized
+        return facts.wide_fact(facts.forecast_candidates(self.sources.raw_forecast), dt, cond, dt_bytes, cond_bytes)
 
     @property
     def fact_weather_actual(self) -> DataFrame:
@@ -107,15 +107,15 @@ class StarSchema:
 
     @property
     def feature_rolling_avg(self) -> DataFrame:
-        dt, dt_rows = self._dim_datetime_sized
-        return summaries.feature_rolling_avg(self.actual_wide, dt, dt_rows)
+        dt, dt_bytes = self._dim_datetime_sized
+        return summaries.feature_rolling_avg(self.actual_wide, dt, dt_bytes)
 
     # scoring
     @cached_property
     def scores(self) -> DataFrame:
         """Scored pairs with ``location_id`` kept (internal form of the scoring view)."""
-        locations, rows = self.locations_sized
-        return scoring.score_pairs(scoring.paired_slots(self.actual_wide, self.forecast_wide), locations, rows)
+        locations, size = self.locations_sized
+        return scoring.score_pairs(scoring.paired_slots(self.actual_wide, self.forecast_wide), locations, size)
 
     @property
     def vw_actual_vs_forecast(self) -> DataFrame:

@@ -83,11 +83,11 @@ def rolling_means(hourly: DataFrame, rows: int = ROLLING_WINDOW_ROWS) -> DataFra
     )
 
 
-def feature_rolling_avg(wide_fact: DataFrame, dim_datetime: DataFrame, datetime_rows: int | None = None) -> DataFrame:
+def feature_rolling_avg(wide_fact: DataFrame, dim_datetime: DataFrame, datetime_bytes: int | None = None) -> DataFrame:
     """Rolling features keyed to each hour's :00 slot; hours without that slot are not output."""
     rolled = rolling_means(hourly_means(wide_fact))
     dt = dim_datetime.select(F.col("date").alias("date_hour"), "datetime_id")
-    keyed = lookup_join(rolled, dt, "date_hour", "inner", datetime_rows)
+    keyed = lookup_join(rolled, dt, "date_hour", "inner", datetime_bytes)
     return keyed.select(
         composite_key("location_id", "datetime_id").alias("rolling_id"),
         "location_id",

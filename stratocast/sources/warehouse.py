@@ -59,7 +59,7 @@ class Warehouse:
         """Replace a table in full, optionally laid out by partition and sorted within files."""
         writer_df = df
         if partition_by is not None:
-            writer_df = writer_df.repartition(partition_by)
+            writer_df = writer_df.repartition(partition_by, *sort_by[:1])
             writer_df = writer_df.sortWithinPartitions(partition_by, *sort_by)
         elif sort_by:
             writer_df = writer_df.sortWithinPartitions(*sort_by)
@@ -72,13 +72,20 @@ class Warehouse:
         """Add rows to a table (creating it on first use)."""
         df.write.mode("append").parquet(self.path(name))
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str, sort_by: Sequence[str] = ()) -> None:
+    def overwrite_partitions(
+        self, name: str, df: DataFrame, partition_by: str, sort_by: Sequence[str] = (), clustered: bool = False
+    ) -> None:
         """Replace only the partitions present in ``df``; other partitions stay untouched.
 
-        Safe even when ``df`` reads the same table: rows are staged and the
-        touched partitions are swapped in at job commit.
+        Rows are clustered by the partition column and the first sort column
+        (so one day is spread over many tasks, never gathered into one),
+        unless the caller already clustered them (``clustered``).  Safe even
+        when ``df`` reads the same table: rows are staged and the touched
+        partitions are swapped in at job commit.
         """
-        laid_out = df.repartition(partition_by).sortWithinPartitions(partition_by, *sort_by)
+        if not clustered:
+            df = df.repartition(partition_by, *sort_by[:1])
+        laid_out = df.sortWithinPartitions(partition_by, *sort_by)
         (
             laid_out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

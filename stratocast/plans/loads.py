@@ -243,14 +243,23 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
 # ---------------------------------------------------------------- published views of a warehouse
 
 
-def published(wh: Warehouse) -> dict[str, DataFrame]:
-    """Every stored model in its published columns (views are derived on read)."""
+def published(wh: Warehouse, days: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every stored model in its published columns (views are derived on read).
+
+    With ``days`` (a small table of ``event_date`` values), the facts and
+    daily tables hold only those day partitions.
+    """
+    from ..operators.upsert import touched_rows
+
     out: dict[str, DataFrame] = {}
     dim_location = wh.read("dim_location")
     dim_datetime = wh.read("dim_datetime")
     dim_condition = wh.read("dim_weather_condition")
     actual = wh.read(ACTUAL.name)
     forecast = wh.read(FORECAST.name)
+    if days is not None:
+        actual = None if actual is None else touched_rows(actual, days, EVENT_DATE)
+        forecast = None if forecast is None else touched_rows(forecast, days, EVENT_DATE)
     if dim_location is not None:
         out["dim_location"] = dim_location
     if dim_datetime is not None:
@@ -265,6 +274,8 @@ def published(wh: Warehouse) -> dict[str, DataFrame]:
     for spec in (ACTUAL, FORECAST):
         daily = wh.read(spec.daily_table)
         if daily is not None:
+            if days is not None:
+                daily = touched_rows(daily, days, EVENT_DATE)
             out[spec.daily_table] = daily.drop(EVENT_DATE)
     if actual is not None and forecast is not None and dim_location is not None:
         out["vw_actual_vs_forecast"] = publish_scores(score_pairs(paired_slots(actual, forecast), dim_location))
@@ -276,17 +287,20 @@ def natural_fact(wh: Warehouse, spec: FactSpec) -> DataFrame:
     return facts.natural(wh.read(spec.name), spec.values)
 
 
-def run_checks(wh: Warehouse, only: set[str] | None = None) -> list:
+def run_checks(wh: Warehouse, only: set[str] | None = None, days: DataFrame | None = None) -> list:
     """Evaluate the declared checks on the stored models, store the report, and gate on it.
 
     ``only`` limits the checks to the named models (a load checks what it
-    changed: the dimensions and its fact).  Returns the failing
-    non-blocking rows; raises ``ChecksFailed`` when a blocking check fails,
-    so the caller's downstream steps do not run.
+    changed: the dimensions and its fact).  ``days`` further limits the
+    fact to the day partitions a load touched: a fact key determines its
+    day, so uniqueness and every other fact check can only have changed
+    there, and the checks read the batch's days rather than the history.
+    Returns the failing non-blocking rows; raises ``ChecksFailed`` when a
+    blocking check fails, so the caller's downstream steps do not run.
     """
     from ..operators.checks import evaluate
 
-    models = published(wh)
+    models = published(wh, days)
     if only is not None:
         models = {name: df for name, df in models.items() if name in only or name.startswith("dim_")}
     checks = [c for c in quality.declared_checks() if c.model in models and (c.parent is None or c.parent in models)]
@@ -488,9 +502,9 @@ def load_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame) -> dict[str
         parsed.unpersist()
     raw = wh.read(spec.raw_table)
     batch = raw.where(F.col(spec.raw_id) > F.lit(base))
-    extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
-    days = upsert_fact(wh, spec, batch)
-    run_checks(wh, only={spec.name})
+    dims = extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
+    days = upsert_fact(wh, spec, batch, dims)
+    run_checks(wh, only={spec.name}, days=days)
     refresh_daily(wh, spec, days)
     counts["raw"] = raw.count()
     counts["fact"] = wh.read(spec.name).count()

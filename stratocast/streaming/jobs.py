@@ -131,24 +131,33 @@ def start_fact_upsert(
 
 
 ROLLING_TABLE = "rolling_features"
+HOURLY_TABLE = "hourly_means"
 SCORES_TABLE = "forecast_scores"
 
 
 def refresh_rolling(wh: Warehouse, keyed_batch: DataFrame, rows: int = summaries.ROLLING_WINDOW_ROWS) -> None:
     """Recompute every rolling frame that the batch's readings can change.
 
-    A reading changes its hour's mean and the frames of the following
-    ``rows - 1`` hours of its station that have data.  Per station, every
-    hour from its earliest touched hour on is recomputed, with the
-    ``rows - 1`` stored hours before it as context (a per-station top-k, so
-    the context never grows with the history).  Results are upserted into
-    the day partitions they fall in.
+    First the hourly means of the touched days are recomputed from the
+    stored fact's touched partitions and upserted into the stored
+    ``hourly_means`` table (partitioned by day).  A reading changes its
+    hour's mean and the frames of the following ``rows - 1`` hours of its
+    station that have data, so per touched station every hour from its
+    earliest touched hour on is recomputed, with the ``rows - 1`` stored
+    hourly rows before it as context (a per-station top-k read from the
+    hourly table, never the raw readings).  Results are upserted into the
+    day partitions they fall in.
     """
-    fact = wh.read(loads.ACTUAL.name)
+    days = keyed_batch.select(loads.EVENT_DATE).distinct()
+    fact_days = touched_rows(wh.read(loads.ACTUAL.name), days, loads.EVENT_DATE)
+    hourly_days = summaries.hourly_means(fact_days).withColumn(loads.EVENT_DATE, F.to_date("date_hour"))
+    wh.overwrite_partitions(HOURLY_TABLE, hourly_days, loads.EVENT_DATE, sort_by=["location_id", "date_hour"])
+
+    hourly = wh.read(HOURLY_TABLE).drop(loads.EVENT_DATE)
     first = keyed_batch.groupBy("location_id").agg(F.min(hour_start("slot")).alias("_from"))
-    hourly = summaries.hourly_means(fact).join(first, "location_id")
-    after = hourly.where(F.col("date_hour") >= F.col("_from"))
-    before = hourly.where(F.col("date_hour") < F.col("_from"))
+    touched = hourly.join(first, "location_id")
+    after = touched.where(F.col("date_hour") >= F.col("_from"))
+    before = touched.where(F.col("date_hour") < F.col("_from"))
     newest_first = Window.partitionBy("location_id").orderBy(F.col("date_hour").desc())
     context = before.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") < rows).drop("_rank")
     rolled = summaries.rolling_means(after.unionByName(context).drop("_from"), rows)

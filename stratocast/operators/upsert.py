@@ -19,11 +19,22 @@ from pyspark.sql import types as T
 from .dedup import latest_per_key
 
 
-def touched_rows(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
-    """Stored rows in the partitions the batch touches."""
-    days = batch.select(partition_col).distinct()
-    # A batch spans a bounded number of days, so its partition list is small enough to broadcast.
-    return stored.join(F.broadcast(days), partition_col, "left_semi")
+def touched_days(batch: DataFrame, partition_col: str) -> list:
+    """The distinct partition values of a batch, collected (a batch spans a bounded number of days)."""
+    return sorted(r[0] for r in batch.select(partition_col).distinct().collect())
+
+
+def touched_rows(stored: DataFrame, days, partition_col: str) -> DataFrame:
+    """Stored rows in the touched partitions.
+
+    ``days`` is a list of partition values (a static filter, pruned at
+    planning time) or a DataFrame holding them (a broadcast semi join,
+    pruned at run time).
+    """
+    if isinstance(days, DataFrame):
+        # A batch spans a bounded number of days, so its partition list is small enough to broadcast.
+        return stored.join(F.broadcast(days.select(partition_col).distinct()), partition_col, "left_semi")
+    return stored.where(F.col(partition_col).isin(list(days)))
 
 
 def merge_latest(
@@ -33,26 +44,31 @@ def merge_latest(
     newest_first: Sequence[Column],
     partition_col: str,
     cluster_col: str | None = None,
+    days=None,
 ) -> DataFrame:
     """Rows of the touched partitions after the merge: per key, the newest version wins.
 
     Stored and incoming rows are ranked together, so an older batch can never
     overwrite a newer stored row, and replaying a batch changes nothing.
 
-    With ``cluster_col``, rows are hash-partitioned once on
+    With ``cluster_col``, rows are range-partitioned once on
     ``(partition_col, cluster_col)`` and ranked within
     ``(partition_col, *keys)`` (the partition value is a function of the
     key, so the ranking is the same); that one shuffle also serves the
-    partitioned write that follows.
+    partitioned write that follows, with a contiguous run of days per task.
+    ``days`` are the batch's partition values when the caller has them.
     """
-    merged = batch if stored is None else touched_rows(stored, batch, partition_col).unionByName(batch)
+    days = batch if days is None else days
+    merged = batch if stored is None else touched_rows(stored, days, partition_col).unionByName(batch)
     if cluster_col is None:
         return latest_per_key(merged, keys, newest_first)
-    clustered = merged.repartition(partition_col, cluster_col)
+    clustered = merged.repartitionByRange(partition_col, cluster_col)
     return latest_per_key(clustered, [partition_col, *keys], newest_first)
 
 
-def replace_keys(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], partition_col: str) -> DataFrame:
+def replace_keys(
+    stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], partition_col: str, days=None
+) -> DataFrame:
     """Rows of the touched partitions after a plain upsert.
 
     Stored rows whose key is in the batch are replaced by the batch row;
@@ -60,7 +76,8 @@ def replace_keys(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     """
     if stored is None:
         return batch
-    kept = touched_rows(stored, batch, partition_col).join(batch.select(*keys), list(keys), "left_anti")
+    days = batch if days is None else days
+    kept = touched_rows(stored, days, partition_col).join(batch.select(*keys), list(keys), "left_anti")
     return kept.unionByName(batch)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checks import gate
-from ..operators.upsert import merge_latest, replace_keys, sync_schema
+from ..operators.upsert import merge_latest, replace_keys, sync_schema, touched_days, touched_rows
 from ..schemas import ACTUAL_FACT_VALUES, FORECAST_FACT_VALUES, RAW_ACTUAL_FIELDS, RAW_FORECAST_FIELDS
 from ..session import configure, run_folder
 from ..sources import payloads
@@ -156,12 +156,26 @@ def keyed_candidates(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=N
 
 
 def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None) -> DataFrame:
-    """Merge a batch of raw rows into the fact; returns the batch's touched days (lazy)."""
-    keyed = keyed_candidates(wh, spec, raw_batch, dims)
-    merged = merge_latest(wh.read(spec.name), keyed, facts.KEY, facts.newest_first(), EVENT_DATE, "location_id")
-    wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
-                            sort_by=["location_id", "slot"], clustered=True)
-    return keyed.select(EVENT_DATE).distinct()
+    """Merge a batch of raw rows into the fact; returns the batch's touched days.
+
+    The keyed batch is cached for its two uses (the list of touched days,
+    then the merge); the stored fact is read through a static filter on
+    those days, so only their partitions are listed and scanned.
+    """
+    from pyspark import StorageLevel
+
+    keyed = keyed_candidates(wh, spec, raw_batch, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = touched_days(keyed, EVENT_DATE)
+        if not days:
+            return days
+        merged = merge_latest(wh.read(spec.name), keyed, facts.KEY, facts.newest_first(), EVENT_DATE,
+                              "location_id", days=days)
+        wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
+                                sort_by=["location_id", "slot"], clustered=True)
+    finally:
+        keyed.unpersist()
+    return days
 
 
 def upsert_fact_replacing(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame) -> DataFrame:
@@ -174,10 +188,11 @@ def upsert_fact_replacing(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame) -
     from ..operators.dedup import latest_per_key
 
     keyed = latest_per_key(keyed_candidates(wh, spec, raw_batch), facts.KEY, facts.newest_first())
-    merged = replace_keys(wh.read(spec.name), keyed, facts.KEY, EVENT_DATE)
+    days = touched_days(keyed, EVENT_DATE)
+    merged = replace_keys(wh.read(spec.name), keyed, facts.KEY, EVENT_DATE, days=days)
     wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
                             sort_by=["location_id", "slot"])
-    return keyed.select(EVENT_DATE).distinct()
+    return days
 
 
 def sync_fact_schema(wh: Warehouse, spec: FactSpec, batch_wide: DataFrame) -> None:
@@ -201,11 +216,11 @@ def sync_fact_schema(wh: Warehouse, spec: FactSpec, batch_wide: DataFrame) -> No
     wh.overwrite(spec.name, wh.read(staged), partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
 
 
-def refresh_daily(wh: Warehouse, spec: FactSpec, days: DataFrame) -> None:
+def refresh_daily(wh: Warehouse, spec: FactSpec, days: list) -> None:
     """Recompute the daily summary of every touched day from the stored fact and upsert it."""
-    fact = wh.read(spec.name)
-    # Touched days of one batch are a bounded, small list.
-    touched = fact.join(F.broadcast(days), EVENT_DATE, "left_semi")
+    if not days:
+        return
+    touched = touched_rows(wh.read(spec.name), days, EVENT_DATE)
     daily = spec.daily(touched).withColumn(EVENT_DATE, F.to_date("date"))
     wh.overwrite_partitions(spec.daily_table, daily, EVENT_DATE, sort_by=["location_id"])
 
@@ -222,7 +237,7 @@ def refresh_daily_strict(wh: Warehouse, spec: FactSpec) -> None:
     wh.append(spec.daily_table, daily.withColumn(EVENT_DATE, F.to_date("date")))
 
 
-def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: str | None = "touched") -> None:
+def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: str | None = "touched") -> list:
     """One incremental load of raw rows: dimensions, then the fact, then the daily summary.
 
     ``daily`` is ``"touched"`` (recompute every day the batch touched),
@@ -238,28 +253,37 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
         refresh_daily_strict(wh, spec)
     elif daily == "touched":
         refresh_daily(wh, spec, days)
+    return days
 
 
 # ---------------------------------------------------------------- published views of a warehouse
 
 
-def published(wh: Warehouse, days: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every stored model in its published columns (views are derived on read).
+def published(wh: Warehouse, days: list | None = None, names: set[str] | None = None) -> dict[str, DataFrame]:
+    """Stored models in their published columns (views are derived on read).
 
-    With ``days`` (a small table of ``event_date`` values), the facts and
-    daily tables hold only those day partitions.
+    With ``days`` (a list of ``event_date`` values), the facts and daily
+    tables hold only those day partitions.  ``names`` limits which models
+    are read (dimensions are always included); tables not needed are not
+    even listed.
     """
-    from ..operators.upsert import touched_rows
+    def wanted(name: str) -> bool:
+        return names is None or name in names or name.startswith("dim_")
+
+    def read(name: str) -> DataFrame | None:
+        table = wh.read(name)
+        if table is not None and days is not None and name in (ACTUAL.name, FORECAST.name, *DAILY_TABLES):
+            table = touched_rows(table, days, EVENT_DATE)
+        return table
 
     out: dict[str, DataFrame] = {}
-    dim_location = wh.read("dim_location")
-    dim_datetime = wh.read("dim_datetime")
-    dim_condition = wh.read("dim_weather_condition")
-    actual = wh.read(ACTUAL.name)
-    forecast = wh.read(FORECAST.name)
-    if days is not None:
-        actual = None if actual is None else touched_rows(actual, days, EVENT_DATE)
-        forecast = None if forecast is None else touched_rows(forecast, days, EVENT_DATE)
+    dim_location = read("dim_location")
+    dim_datetime = read("dim_datetime")
+    dim_condition = read("dim_weather_condition")
+    needs_actual = any(wanted(n) for n in (ACTUAL.name, "feature_rolling_avg", "vw_actual_vs_forecast"))
+    needs_forecast = any(wanted(n) for n in (FORECAST.name, "vw_actual_vs_forecast"))
+    actual = read(ACTUAL.name) if needs_actual else None
+    forecast = read(FORECAST.name) if needs_forecast else None
     if dim_location is not None:
         out["dim_location"] = dim_location
     if dim_datetime is not None:
@@ -267,27 +291,32 @@ def published(wh: Warehouse, days: DataFrame | None = None) -> dict[str, DataFra
     if dim_condition is not None:
         out["dim_weather_condition"] = dim_condition.select(*dimensions.CONDITION_COLUMNS)
     if actual is not None:
-        out[ACTUAL.name] = ACTUAL.publish(actual)
-        out["feature_rolling_avg"] = summaries.feature_rolling_avg(actual, dim_datetime)
-    if forecast is not None:
+        if wanted(ACTUAL.name):
+            out[ACTUAL.name] = ACTUAL.publish(actual)
+        if wanted("feature_rolling_avg"):
+            out["feature_rolling_avg"] = summaries.feature_rolling_avg(actual, dim_datetime)
+    if forecast is not None and wanted(FORECAST.name):
         out[FORECAST.name] = FORECAST.publish(forecast)
     for spec in (ACTUAL, FORECAST):
-        daily = wh.read(spec.daily_table)
-        if daily is not None:
-            if days is not None:
-                daily = touched_rows(daily, days, EVENT_DATE)
-            out[spec.daily_table] = daily.drop(EVENT_DATE)
-    if actual is not None and forecast is not None and dim_location is not None:
+        if wanted(spec.daily_table):
+            daily = read(spec.daily_table)
+            if daily is not None:
+                out[spec.daily_table] = daily.drop(EVENT_DATE)
+    if (actual is not None and forecast is not None and dim_location is not None
+            and wanted("vw_actual_vs_forecast")):
         out["vw_actual_vs_forecast"] = publish_scores(score_pairs(paired_slots(actual, forecast), dim_location))
     return out
 
 
+DAILY_TABLES = ("fact_daily_temp", "fact_daily_forecast")
+
+
 def natural_fact(wh: Warehouse, spec: FactSpec) -> DataFrame:
     """The stored fact by natural key: slot and condition pair in place of surrogate ids."""
     return facts.natural(wh.read(spec.name), spec.values)
 
 
-def run_checks(wh: Warehouse, only: set[str] | None = None, days: DataFrame | None = None) -> list:
+def run_checks(wh: Warehouse, only: set[str] | None = None, days: list | None = None) -> list:
     """Evaluate the declared checks on the stored models, store the report, and gate on it.
 
     ``only`` limits the checks to the named models (a load checks what it
@@ -300,16 +329,24 @@ def run_checks(wh: Warehouse, only: set[str] | None = None, days: DataFrame | No
     """
     from ..operators.checks import evaluate
 
-    models = published(wh, days)
-    if only is not None:
-        models = {name: df for name, df in models.items() if name in only or name.startswith("dim_")}
+    models = published(wh, days, only)
     checks = [c for c in quality.declared_checks() if c.model in models and (c.parent is None or c.parent in models)]
     with derived_views_cached(models):
-        wh.overwrite("check_report", evaluate(checks, models).coalesce(1))
-    rows = [r.asDict() for r in wh.read("check_report").collect()]
+        rows = store_report(wh, evaluate(checks, models))
     return gate(rows, checks)
 
 
+def store_report(wh: Warehouse, report: DataFrame) -> list[dict]:
+    """Evaluate a check report (one row per check, a bounded list) and store it as ``check_report``.
+
+    The report is collected rather than coalesced into one partition, so
+    the checks' final aggregates keep running in parallel.
+    """
+    rows = [r.asDict() for r in report.collect()]
+    wh.overwrite("check_report", wh.spark.createDataFrame(rows, report.schema).coalesce(1))
+    return rows
+
+
 VIEW_MODELS = ("feature_rolling_avg", "vw_actual_vs_forecast")
 
 
@@ -335,38 +372,31 @@ class derived_views_cached:
 # ---------------------------------------------------------------- full build
 
 
-def write_star(wh: Warehouse, star: StarSchema) -> dict[str, int]:
+def write_star(wh: Warehouse, star: StarSchema, count_views: bool = True) -> dict[str, int]:
     """Write every model of a build from nothing; dimensions before the facts that use them.
 
     Staging models and the two views are registered as temporary views
     over their inputs; dimensions, facts and daily summaries are written as
-    tables.  Returns the row count of every model, taken by observing the
-    writes (no extra scans) or by counting the views.
+    tables.  Returns the row count of every model: written tables are
+    counted from their Parquet footers, views by running them.
     """
-    counts: dict[str, int] = {}
-
-    def observed(name: str, df: DataFrame) -> tuple[DataFrame, Observation]:
-        obs = Observation(name)
-        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-    df, obs = observed("dim_location", star.dim_location)
-    wh.overwrite("dim_location", df.coalesce(1))
-    counts["dim_location"] = obs.get["rows"]
-    df, obs = observed("dim_datetime", star.dim_datetime)
-    wh.overwrite("dim_datetime", df.coalesce(1))
-    counts["dim_datetime"] = obs.get["rows"]
-    df, obs = observed("dim_weather_condition", star.dim_weather_condition)
-    wh.overwrite("dim_weather_condition", df.coalesce(1))
-    counts["dim_weather_condition"] = obs.get["rows"]
+    for name, df in (
+        ("dim_location", star.dim_location),
+        ("dim_datetime", star.dim_datetime),
+        ("dim_weather_condition", star.dim_weather_condition),
+    ):
+        wh.overwrite(name, df.coalesce(1))
     for spec, wide in ((ACTUAL, star.actual_wide), (FORECAST, star.forecast_wide)):
-        df, obs = observed(spec.name, wide.select(*WIDE_KEYS, *spec.values).withColumn(EVENT_DATE, F.to_date("slot")))
-        wh.overwrite(spec.name, df, partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
-        counts[spec.name] = obs.get["rows"]
+        fact = wide.select(*WIDE_KEYS, *spec.values).withColumn(EVENT_DATE, F.to_date("slot"))
+        wh.overwrite(spec.name, fact, partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
     for spec in (ACTUAL, FORECAST):
         daily = spec.daily(wh.read(spec.name)).withColumn(EVENT_DATE, F.to_date("date"))
-        df, obs = observed(spec.daily_table, daily)
-        wh.overwrite(spec.daily_table, df, partition_by=EVENT_DATE, sort_by=["location_id"])
-        counts[spec.daily_table] = obs.get["rows"]
+        wh.overwrite(spec.daily_table, daily, partition_by=EVENT_DATE, sort_by=["location_id"])
+    tables = ["dim_location", "dim_datetime", "dim_weather_condition", ACTUAL.name, FORECAST.name,
+              ACTUAL.daily_table, FORECAST.daily_table]
+    counts: dict[str, int] = {name: wh.read(name).count() for name in tables}
+    if not count_views:
+        return counts
     views = {
         "stg_location": star.stg_location,
         "stg_weather_actual": star.stg_weather_actual,
@@ -388,10 +418,12 @@ MODEL_ORDER = [
 ]
 
 
-def build_star(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> tuple[Warehouse, dict[str, int]]:
+def build_star(
+    spark: SparkSession, folder: str, wh: Warehouse | None = None, count_views: bool = True
+) -> tuple[Warehouse, dict[str, int]]:
     """Build every model from the source tables of ``folder`` into a (new) warehouse."""
     wh = wh or new_warehouse(spark, "star")
-    counts = write_star(wh, StarSchema.from_folder(spark, folder))
+    counts = write_star(wh, StarSchema.from_folder(spark, folder), count_views)
     return wh, counts
 
 
@@ -416,7 +448,7 @@ def check_suite_report(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = build_star(spark, folder)
     models = published(wh)
     with derived_views_cached(models):
-        wh.overwrite("check_report", quality.check_report(models).coalesce(1))
+        store_report(wh, quality.check_report(models))
     return wh.read("check_report")
 
 
@@ -459,7 +491,7 @@ def bootstrap(spark: SparkSession, folder: str, wh: Warehouse) -> Warehouse:
     sources = Sources(spark, folder)
     wh.overwrite("raw_weather_actual", sources.raw_actual)
     wh.overwrite("raw_weather_forecast", sources.raw_forecast)
-    build_star(spark, folder, wh)
+    build_star(spark, folder, wh, count_views=False)
     return wh
 
 

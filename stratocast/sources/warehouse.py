@@ -59,7 +59,7 @@ class Warehouse:
         """Replace a table in full, optionally laid out by partition and sorted within files."""
         writer_df = df
         if partition_by is not None:
-            writer_df = writer_df.repartition(partition_by, *sort_by[:1])
+            writer_df = writer_df.repartitionByRange(partition_by, *sort_by[:1])
             writer_df = writer_df.sortWithinPartitions(partition_by, *sort_by)
         elif sort_by:
             writer_df = writer_df.sortWithinPartitions(*sort_by)
@@ -77,14 +77,16 @@ class Warehouse:
     ) -> None:
         """Replace only the partitions present in ``df``; other partitions stay untouched.
 
-        Rows are clustered by the partition column and the first sort column
-        (so one day is spread over many tasks, never gathered into one),
-        unless the caller already clustered them (``clustered``).  Safe even
+        Rows are range-partitioned on the partition column and the first
+        sort column: each task writes a contiguous run of days (few files
+        per day folder), and a large day is split over several tasks rather
+        than gathered into one.  Callers that already clustered the rows
+        pass ``clustered``.  Safe even
         when ``df`` reads the same table: rows are staged and the touched
         partitions are swapped in at job commit.
         """
         if not clustered:
-            df = df.repartition(partition_by, *sort_by[:1])
+            df = df.repartitionByRange(partition_by, *sort_by[:1])
         laid_out = df.sortWithinPartitions(partition_by, *sort_by)
         (
             laid_out.write.mode("overwrite")

@@ -116,11 +116,11 @@ def start_fact_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            loads.load_raw_batch(wh, spec, batch, daily=daily)
+            days = loads.load_raw_batch(wh, spec, batch, daily=daily)
             if rolling:
-                refresh_rolling(wh, loads.keyed_candidates(wh, spec, batch))
+                refresh_rolling(wh, loads.keyed_candidates(wh, spec, batch), days)
             if scores:
-                refresh_scores(wh, loads.keyed_candidates(wh, spec, batch).select(loads.EVENT_DATE).distinct())
+                refresh_scores(wh, days)
         finally:
             batch.unpersist()
 
@@ -135,7 +135,9 @@ HOURLY_TABLE = "hourly_means"
 SCORES_TABLE = "forecast_scores"
 
 
-def refresh_rolling(wh: Warehouse, keyed_batch: DataFrame, rows: int = summaries.ROLLING_WINDOW_ROWS) -> None:
+def refresh_rolling(
+    wh: Warehouse, keyed_batch: DataFrame, days: list, rows: int = summaries.ROLLING_WINDOW_ROWS
+) -> None:
     """Recompute every rolling frame that the batch's readings can change.
 
     First the hourly means of the touched days are recomputed from the
@@ -148,7 +150,8 @@ def refresh_rolling(wh: Warehouse, keyed_batch: DataFrame, rows: int = summaries
     hourly table, never the raw readings).  Results are upserted into the
     day partitions they fall in.
     """
-    days = keyed_batch.select(loads.EVENT_DATE).distinct()
+    if not days:
+        return
     fact_days = touched_rows(wh.read(loads.ACTUAL.name), days, loads.EVENT_DATE)
     hourly_days = summaries.hourly_means(fact_days).withColumn(loads.EVENT_DATE, F.to_date("date_hour"))
     wh.overwrite_partitions(HOURLY_TABLE, hourly_days, loads.EVENT_DATE, sort_by=["location_id", "date_hour"])
@@ -177,8 +180,10 @@ def rolling_features(wh: Warehouse) -> DataFrame:
     )
 
 
-def refresh_scores(wh: Warehouse, days: DataFrame) -> None:
+def refresh_scores(wh: Warehouse, days: list) -> None:
     """Recompute the forecast scores of the touched days from both stored facts."""
+    if not days:
+        return
     actual = wh.read(loads.ACTUAL.name)
     forecast = wh.read(loads.FORECAST.name)
     locations = wh.read("dim_location")

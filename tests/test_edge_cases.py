@@ -192,3 +192,26 @@ def test_replaying_a_batch_leaves_the_fact_unchanged(spark, tmp_path):
     assert first == again and len(first) == 2
     daily = {r.date: r.avg_temp for r in wh.read("fact_daily_temp").collect()}
     assert daily == {T(2025, 3, 1): Decimal("1.00"), T(2025, 3, 2): Decimal("2.00")}
+
+
+def test_station_seed_csv_with_byte_order_mark(spark, tmp_path):
+    from stratocast.sources.tables import read_location_seed
+
+    path = tmp_path / "locations.csv"
+    # Made-up stations for the test; the file starts with a UTF-8 byte-order mark.
+    path.write_bytes(
+        "\ufefflocation_id,country_code,city_name,latitude,longitude\n"
+        "1,US,Brooklyn,40.6635,-73.9387\n2,FR,Créteil,48.79,2.46\n3,,Nowhere,,\n".encode("utf-8")
+    )
+    rows = [tuple(r) for r in read_location_seed(spark, str(path)).orderBy("location_id").collect()]
+    assert rows == [(1, "US", "Brooklyn", 40.6635, -73.9387), (2, "FR", "Créteil", 48.79, 2.46),
+                    (3, None, "Nowhere", None, None)]
+
+
+def test_celsius_function_callable_from_sql(spark):
+    from stratocast.functions.numeric import register_sql_functions
+
+    register_sql_functions(spark)
+    got = [r[0] for r in spark.sql("SELECT fahrenheit_to_celsius(t) FROM VALUES (32.0), (212.0), (-40.0) AS v(t)")
+           .collect()]
+    assert got == [0.0, 100.0, -40.0]

@@ -209,3 +209,46 @@ def condition_classifier_report(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return condition_classifier(StarSchema.from_folder(spark, folder).sources.raw_actual)
 
+
+
+# ---------------------------------------------------------------- bias correction judged on later forecasts
+
+
+def split_day(scores: DataFrame, fraction: float = 0.8):
+    """The day boundary at ``fraction`` of the scored time span (a lazy scalar): earlier pairs train, later pairs test."""
+    micros = F.unix_micros(F.col("observation_date").cast("timestamp"))
+    at = scores.agg((F.min(micros) + (F.max(micros) - F.min(micros)) * F.lit(fraction)).alias("_at")).scalar()
+    return F.date_trunc("day", F.timestamp_micros(at.cast("bigint"))).cast("timestamp_ntz")
+
+
+def corrected_forecast_error(scores: DataFrame, fraction: float = 0.8, min_pairs: int = MIN_BIAS_PAIRS) -> DataFrame:
+    """Fit each station's bias line on earlier pairs and apply it to later forecasts.
+
+    Per station with a defined fit on at least ``min_pairs`` training pairs
+    and at least one later pair: the training and test pair counts, the
+    fitted line, and the test mean absolute error of the raw and of the
+    corrected forecast (``intercept + slope * forecast``).
+    """
+    usable = scores.where(F.col("actual_temp").isNotNull() & F.col("forecast_temp").isNotNull())
+    split = split_day(usable, fraction)
+    train = usable.where(F.col("observation_date") < split)
+    test = usable.where(F.col("observation_date") >= split)
+    fit = forecast_bias_model(train, min_pairs).where(F.col("slope").isNotNull()).select(
+        "location_id", F.col("pairs").alias("train_pairs"), "slope", "intercept"
+    )
+    corrected = F.col("intercept") + F.col("slope") * F.col("forecast_temp")
+    return (
+        test.join(fit, "location_id")
+        .groupBy("location_id", "train_pairs", "slope", "intercept")
+        .agg(
+            F.count(F.lit(1)).alias("test_pairs"),
+            F.avg(F.abs(F.col("actual_temp") - F.col("forecast_temp"))).alias("raw_mae"),
+            F.avg(F.abs(F.col("actual_temp") - corrected)).alias("corrected_mae"),
+        )
+        .select("location_id", "train_pairs", "test_pairs", "slope", "intercept", "raw_mae", "corrected_mae")
+    )
+
+
+def corrected_forecast_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out forecast error per station before and after its learned bias correction."""
+    return corrected_forecast_error(StarSchema.from_folder(spark, folder).scores)

@@ -52,3 +52,10 @@ def test_condition_classifier_beats_majority_class(spark, data_dir):
     accuracy = got.where(F.col("condition") == F.col("predicted_condition")).count() / n
     majority = got.groupBy("condition").count().agg(F.max("count")).first()[0] / n
     assert accuracy > majority
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_corrected_forecast_error_matches_reference_sql(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    assert_matches(learned.corrected_forecast_error_report(spark, folder),
+                   learned_sql.CORRECTED_FORECAST_ERROR_SQL, folder, places=5)

@@ -158,13 +158,20 @@ def keyed_candidates(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=N
 def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None) -> DataFrame:
     """Merge a batch of raw rows into the fact; returns the batch's touched days.
 
-    The keyed batch is cached for its two uses (the list of touched days,
-    then the merge); the stored fact is read through a static filter on
-    those days, so only their partitions are listed and scanned.
+    The batch is first reduced to its own latest row per (station, slot):
+    that shuffle hashes on the full key and keeps one row per key on the
+    map side, so a busy station's re-fetches never gather in one task.
+    The reduced batch is cached for its two uses (the list of touched
+    days, then the merge, where each (day, station) holds at most one batch
+    and one stored row per slot); the stored fact is read through a static
+    filter on those days, so only their partitions are listed and scanned.
     """
     from pyspark import StorageLevel
 
-    keyed = keyed_candidates(wh, spec, raw_batch, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    from ..operators.dedup import latest_per_key
+
+    keyed = latest_per_key(keyed_candidates(wh, spec, raw_batch, dims), facts.KEY, facts.newest_first())
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = touched_days(keyed, EVENT_DATE)
         if not days:

@@ -80,8 +80,9 @@ class Warehouse:
         Rows are range-partitioned on the partition column and the first
         sort column: each task writes a contiguous run of days (few files
         per day folder), and a large day is split over several tasks rather
-        than gathered into one.  Callers that already clustered the rows
-        pass ``clustered``.  Safe even
+        than gathered into one.  Callers that already clustered the rows, or
+        write a single partition value that every task should write in
+        parallel, pass ``clustered``.  Safe even
         when ``df`` reads the same table: rows are staged and the touched
         partitions are swapped in at job commit.
         """

@@ -64,14 +64,16 @@ def ingest_documents(wh: Warehouse, spec: loads.FactSpec, batch: DataFrame, batc
     parsed = parse(batch).persist()
     try:
         tag = F.lit(int(batch_id)).cast("bigint").alias(LOAD_BATCH)
-        wh.overwrite_partitions(f"quarantine_{feed}", payloads.quarantine(parsed).select("*", tag), LOAD_BATCH)
+        # One partition value per micro-batch: keep the input's partitioning, so every task writes its own file.
+        wh.overwrite_partitions(f"quarantine_{feed}", payloads.quarantine(parsed).select("*", tag), LOAD_BATCH,
+                                clustered=True)
         stored = wh.read(spec.raw_table)
         base = 0
         if stored is not None:
             top = stored.where(F.col(LOAD_BATCH) != F.lit(int(batch_id))).agg(F.max(spec.raw_id)).first()[0]
             base = int(top) if top is not None else 0
         raw = loads.with_raw_ids(spec, flatten(parsed), base)
-        wh.overwrite_partitions(spec.raw_table, raw.select("*", tag), LOAD_BATCH)
+        wh.overwrite_partitions(spec.raw_table, raw.select("*", tag), LOAD_BATCH, clustered=True)
     finally:
         parsed.unpersist()
 

@@ -215,3 +215,25 @@ def test_celsius_function_callable_from_sql(spark):
     got = [r[0] for r in spark.sql("SELECT fahrenheit_to_celsius(t) FROM VALUES (32.0), (212.0), (-40.0) AS v(t)")
            .collect()]
     assert got == [0.0, 100.0, -40.0]
+
+
+def test_blocking_check_failure_stops_the_daily_summary(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = raw_actual(spark, [reading(1, T(2025, 3, 1, 10, 5), T(2025, 3, 1, 10, 10), temp=1.0)])
+    loads.load_raw_batch(wh, loads.ACTUAL, first)
+    wh.overwrite("raw_weather_actual", first)
+    # Break the time dimension on purpose: a second member for a stored slot violates its unique date check.
+    broken = wh.read("dim_datetime").withColumn("datetime_id", F.col("datetime_id") + 100)
+    wh.append("dim_datetime", broken)
+    landed = spark.createDataFrame(
+        [(1, '{"weather":[{"main":"Rain","description":"light rain"}],"main":{"temp":9.0,"feels_like":9,'
+             '"temp_min":8,"temp_max":10,"pressure":1000,"humidity":50},"wind":{"speed":3,"deg":90},'
+             '"dt":1740823800,"sys":{"sunrise":1740800000,"sunset":1740840000}}', T(2025, 3, 1, 11))],
+        "location_id bigint, payload string, ingestion_datetime timestamp_ntz",
+    )
+    with pytest.raises(ChecksFailed):
+        loads.load_documents(wh, loads.ACTUAL, landed)
+    report = {(r.model, r.test, r.column_name): r.failures for r in wh.read("check_report").collect()}
+    assert report[("dim_datetime", "unique", "date")] == 1
+    daily = {r.date: r.avg_temp for r in wh.read("fact_daily_temp").collect()}
+    assert daily == {T(2025, 3, 1): Decimal("1.00")}

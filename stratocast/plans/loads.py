@@ -364,9 +364,14 @@ class derived_views_cached:
         self.models = models
 
     def __enter__(self):
-        for name in VIEW_MODELS:
-            if name in self.models:
-                self.models[name] = self.models[name].persist()
+        from concurrent.futures import ThreadPoolExecutor
+
+        names = [name for name in VIEW_MODELS if name in self.models]
+        for name in names:
+            self.models[name] = self.models[name].persist()
+        # Materialise the caches before the checks run, so their concurrent branches share them.
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            list(pool.map(lambda name: self.models[name].count(), names))
         return self.models
 
     def __exit__(self, *exc):
@@ -387,21 +392,26 @@ def write_star(wh: Warehouse, star: StarSchema, count_views: bool = True) -> dic
     tables.  Returns the row count of every model: written tables are
     counted from their Parquet footers, views by running them.
     """
-    for name, df in (
-        ("dim_location", star.dim_location),
-        ("dim_datetime", star.dim_datetime),
-        ("dim_weather_condition", star.dim_weather_condition),
-    ):
-        wh.overwrite(name, df.coalesce(1))
-    for spec, wide in ((ACTUAL, star.actual_wide), (FORECAST, star.forecast_wide)):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write_fact(spec: FactSpec, wide: DataFrame) -> None:
         fact = wide.select(*WIDE_KEYS, *spec.values).withColumn(EVENT_DATE, F.to_date("slot"))
         wh.overwrite(spec.name, fact, partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
-    for spec in (ACTUAL, FORECAST):
+
+    def write_daily(spec: FactSpec) -> None:
         daily = spec.daily(wh.read(spec.name)).withColumn(EVENT_DATE, F.to_date("date"))
         wh.overwrite(spec.daily_table, daily, partition_by=EVENT_DATE, sort_by=["location_id"])
+
     tables = ["dim_location", "dim_datetime", "dim_weather_condition", ACTUAL.name, FORECAST.name,
               ACTUAL.daily_table, FORECAST.daily_table]
-    counts: dict[str, int] = {name: wh.read(name).count() for name in tables}
+    # Independent writes run as concurrent Spark jobs; each group waits for the one it reads from.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        dims = [("dim_location", star.dim_location), ("dim_datetime", star.dim_datetime),
+                ("dim_weather_condition", star.dim_weather_condition)]
+        list(pool.map(lambda item: wh.overwrite(item[0], item[1].coalesce(1)), dims))
+        list(pool.map(lambda item: write_fact(*item), ((ACTUAL, star.actual_wide), (FORECAST, star.forecast_wide))))
+        list(pool.map(write_daily, (ACTUAL, FORECAST)))
+        counts: dict[str, int] = dict(zip(tables, pool.map(lambda name: wh.read(name).count(), tables)))
     if not count_views:
         return counts
     views = {
@@ -414,7 +424,8 @@ def write_star(wh: Warehouse, star: StarSchema, count_views: bool = True) -> dic
     views["vw_actual_vs_forecast"] = stored["vw_actual_vs_forecast"]
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-        counts[name] = view.count()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts.update(zip(views, pool.map(lambda view: view.count(), views.values())))
     return counts
 
 

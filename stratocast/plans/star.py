@@ -203,6 +203,11 @@ def feature_rolling_avg(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).feature_rolling_avg
 
 
+def rolling_features_by_clock_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-clock-hour rolling means of the hourly means per location (gaps count as hours)."""
+    return summaries.rolling_means_by_clock_hours(_star(spark, folder).hourly_means)
+
+
 def vw_actual_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast scores per paired location and slot."""
     return _star(spark, folder).vw_actual_vs_forecast

@@ -194,3 +194,16 @@ VW_ACTUAL_VS_FORECAST_SQL = f"""WITH {FACT_CTES}
 SELECT weather_id, forecast_id, location, observation_date, actual_condition, forecast_condition,
        condition_match, actual_temp, forecast_temp, forecast_error, forecast_accuracy_percentage
 FROM scores"""
+
+ROLLING_FEATURES_BY_CLOCK_HOURS_SQL = f"""WITH {FACT_CTES},
+rolled AS (
+  SELECT location_id, date_hour,
+         avg(smooth_temp) OVER w AS t, avg(smooth_humidity) OVER w AS h,
+         avg(smooth_pressure) OVER w AS p, avg(smooth_wind_speed) OVER w AS s
+  FROM hourly
+  WINDOW w AS (PARTITION BY location_id ORDER BY date_hour RANGE BETWEEN INTERVAL 11 HOUR PRECEDING AND CURRENT ROW)
+)
+SELECT location_id, date_hour,
+       {_round2('t')} AS clock_12hr_avg_temp, {_round2('h')} AS clock_12hr_avg_humidity,
+       {_round2('p')} AS clock_12hr_avg_pressure, {_round2('s')} AS clock_12hr_avg_wind_speed
+FROM rolled"""

@@ -94,3 +94,19 @@ def feature_rolling_avg(wide_fact: DataFrame, dim_datetime: DataFrame, datetime_
         "datetime_id",
         *[f"rolling_12hr_avg_{c}" for c in SMOOTHED],
     )
+
+
+def rolling_means_by_clock_hours(hourly: DataFrame, hours: int = ROLLING_WINDOW_ROWS) -> DataFrame:
+    """Per location, the mean of the hourly means of the last ``hours`` clock hours (this one included).
+
+    Unlike ``rolling_means``, the frame is a range of time, not a count of
+    rows: hours without readings count as hours, so after an outage the
+    frame holds only the readings since.  Rounded like the row version.
+    """
+    seconds = F.unix_seconds(F.col("date_hour").cast("timestamp"))
+    window = Window.partitionBy("location_id").orderBy(seconds).rangeBetween(-(hours - 1) * 3600, 0)
+    return hourly.select(
+        "location_id",
+        "date_hour",
+        *[round_money(F.avg(f"smooth_{c}").over(window)).alias(f"clock_12hr_avg_{c}") for c in SMOOTHED],
+    )

@@ -17,6 +17,7 @@ QUERIES = {
     "fact_daily_forecast": star.fact_daily_forecast,
     "hourly_means": star.hourly_means,
     "feature_rolling_avg": star.feature_rolling_avg,
+    "rolling_features_by_clock_hours": star.rolling_features_by_clock_hours,
     "vw_actual_vs_forecast": star.vw_actual_vs_forecast,
     "forecast_error_by_location": analytics.forecast_error_by_location_report,
     "forecast_error_by_lead_time": analytics.forecast_error_by_lead_time_report,

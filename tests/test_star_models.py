@@ -22,6 +22,7 @@ MODELS = [
     ("hourly_means", star_sql.HOURLY_MEANS_SQL),
     ("feature_rolling_avg", star_sql.FEATURE_ROLLING_AVG_SQL),
     ("vw_actual_vs_forecast", star_sql.VW_ACTUAL_VS_FORECAST_SQL),
+    ("rolling_features_by_clock_hours", star_sql.ROLLING_FEATURES_BY_CLOCK_HOURS_SQL),
 ]
 
 

@@ -475,7 +475,7 @@ def check_suite_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Read the station list with its declared schema, write the staged and published tables, check them."""
-    from ..operators.checks import Check, evaluate
+    from ..operators.checks import Check, ChecksFailed, evaluate
 
     wh = new_warehouse(spark, "locations")
     locations = read_table(spark, folder, "locations")
@@ -486,8 +486,12 @@ def load_locations(spark: SparkSession, folder: str) -> DataFrame:
         Check("dim_location", "not_null", c, severity="warn")
         for c in ("country_code", "city_name", "latitude", "longitude")
     ]
-    wh.overwrite("check_report", evaluate(checks, {"dim_location": dim}).coalesce(1))
-    gate([r.asDict() for r in wh.read("check_report").collect()], checks)
+    rows = store_report(wh, evaluate(checks, {"dim_location": dim}))
+    try:
+        gate(rows, checks)
+    except ChecksFailed:
+        # Reported in the warehouse's check report; the tables stay as written.
+        pass
     return dim
 
 
@@ -525,10 +529,12 @@ def with_raw_ids(spec: FactSpec, flat: DataFrame, base: int) -> DataFrame:
     return ided.select(*[name for name, _ in fields])
 
 
-def load_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame) -> dict[str, int]:
+def load_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame, raise_on_block: bool = True) -> dict[str, int]:
     """Load landed documents: quarantine, raw append, dimensions, fact upsert, checks, daily summary.
 
-    Returns the row count of each step.  The parsed documents are persisted
+    Returns the row count of each step.  When a blocking check fails, the
+    daily summary is not refreshed and ``ChecksFailed`` is raised (after the
+    counts are taken) unless ``raise_on_block`` is false.  The parsed documents are persisted
     so that the quarantine and the raw rows come from one parse.
     """
     parse = payloads.parse_actual if spec is ACTUAL else payloads.parse_forecast
@@ -554,10 +560,19 @@ def load_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame) -> dict[str
     batch = raw.where(F.col(spec.raw_id) > F.lit(base))
     dims = extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
     days = upsert_fact(wh, spec, batch, dims)
-    run_checks(wh, only={spec.name}, days=days)
-    refresh_daily(wh, spec, days)
+    from ..operators.checks import ChecksFailed
+
+    blocked = None
+    try:
+        run_checks(wh, only={spec.name}, days=days)
+        refresh_daily(wh, spec, days)
+    except ChecksFailed as failure:
+        # A blocking check failed: the daily summary is left as it was.
+        blocked = failure
     counts["raw"] = raw.count()
     counts["fact"] = wh.read(spec.name).count()
+    if blocked is not None and raise_on_block:
+        raise blocked
     return counts
 
 
@@ -581,18 +596,13 @@ def load_documents_ungated(wh: Warehouse, spec: FactSpec, landed: DataFrame) ->
     The failing checks stay in the warehouse's ``check_report``; the
     downstream daily summary is then left as it was.
     """
-    from ..operators.checks import ChecksFailed
-
-    try:
-        return load_documents(wh, spec, landed)
-    except ChecksFailed:
-        return {}
+    return load_documents(wh, spec, landed, raise_on_block=False)
 
 
 def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records passing each step of one observation load, as (step, rows)."""
     wh = bootstrap(spark, folder, new_warehouse(spark, "load-counts"))
-    counts = load_documents(wh, ACTUAL, read_table(spark, folder, "actual_payloads"))
+    counts = load_documents(wh, ACTUAL, read_table(spark, folder, "actual_payloads"), raise_on_block=False)
     steps = ["payloads", "rejected", "accepted", "raw", "fact"]
     return spark.createDataFrame([(s, int(counts[s])) for s in steps], "step string, rows bigint")
 

@@ -51,18 +51,20 @@ def merge_latest(
     Stored and incoming rows are ranked together, so an older batch can never
     overwrite a newer stored row, and replaying a batch changes nothing.
 
-    With ``cluster_col``, rows are range-partitioned once on
+    With ``cluster_col``, rows are hash-partitioned once on
     ``(partition_col, cluster_col)`` and ranked within
     ``(partition_col, *keys)`` (the partition value is a function of the
     key, so the ranking is the same); that one shuffle also serves the
-    partitioned write that follows, with a contiguous run of days per task.
+    partitioned write that follows.  Callers pass a batch already reduced
+    to one row per key, so every ``(partition_col, cluster_col)`` group is
+    bounded by the keys it can hold.
     ``days`` are the batch's partition values when the caller has them.
     """
     days = batch if days is None else days
     merged = batch if stored is None else touched_rows(stored, days, partition_col).unionByName(batch)
     if cluster_col is None:
         return latest_per_key(merged, keys, newest_first)
-    clustered = merged.repartitionByRange(partition_col, cluster_col)
+    clustered = merged.repartition(partition_col, cluster_col)
     return latest_per_key(clustered, [partition_col, *keys], newest_first)
 
 

@@ -12,6 +12,7 @@ from .time import (
     half_hour_slot,
     hour_start,
     is_weekend,
+    ntz_literal,
     on_half_hour,
 )
 
@@ -26,6 +27,7 @@ __all__ = [
     "half_hour_slot",
     "hour_start",
     "is_weekend",
+    "ntz_literal",
     "on_half_hour",
     "relative_accuracy",
     "round_money",

@@ -60,3 +60,13 @@ def day_of_week(ts) -> Column:
 def is_weekend(ts) -> Column:
     """1 on Saturday or Sunday, else 0 (also 0 for a null time)."""
     return F.when(day_of_week(ts).isin(0, 6), 1).otherwise(0)
+
+
+def ntz_literal(value) -> Column:
+    """A fixed wall-clock time as a ``timestamp_ntz`` literal.
+
+    Built from its text, so it means the same wall-clock time whatever the
+    time zone of the Python process or the session (a plain ``lit`` of a
+    naive ``datetime`` would be read in the Python process's local zone).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ntz_literal
 from ..session import configure
 from .star import StarSchema
 
@@ -118,10 +119,10 @@ def temperature_nowcast(
     (pure persistence) among the candidates, so the model is never worse
     than persistence there; it is then refitted on the whole training period.
     """
-    train = examples.where(F.col("date_hour") < F.lit(train_until))
+    train = examples.where(F.col("date_hour") < ntz_literal(train_until))
     valid_from = train_until - dt.timedelta(days=validation_days)
-    fit = train.where(F.col("date_hour") < F.lit(valid_from))
-    valid = train.where((F.col("date_hour") >= F.lit(valid_from)) & F.col("label").isNotNull())
+    fit = train.where(F.col("date_hour") < ntz_literal(valid_from))
+    valid = train.where((F.col("date_hour") >= ntz_literal(valid_from)) & F.col("label").isNotNull())
     profile = _hour_profile(fit, shrink)
     scored = valid.join(profile, ["location_id", "hour_of_day"], "left").withColumn(
         "_adj", F.coalesce(F.col("adjust"), F.lit(0.0))
@@ -137,7 +138,7 @@ def temperature_nowcast(
     if errors[f"w{best}"] is None:
         best = 0
     final = _hour_profile(train, shrink)
-    test = examples.where(F.col("date_hour") >= F.lit(train_until))
+    test = examples.where(F.col("date_hour") >= ntz_literal(train_until))
     return _predict(test, final, weights[best]).select("location_id", "date_hour", "predicted_temp")
 
 
@@ -190,8 +191,8 @@ def condition_classifier(raw_actual: DataFrame, split_at=None, trees: int = 40,
     if split_at is None:
         bounds = frame.agg(F.min("observation_datetime"), F.max("observation_datetime")).first()
         split_at = bounds[0] + (bounds[1] - bounds[0]) * 0.8
-    train = frame.where((F.col("observation_datetime") < F.lit(split_at)) & F.col("condition").isNotNull())
-    test = frame.where(F.col("observation_datetime") >= F.lit(split_at))
+    train = frame.where((F.col("observation_datetime") < ntz_literal(split_at)) & F.col("condition").isNotNull())
+    test = frame.where(F.col("observation_datetime") >= ntz_literal(split_at))
     inputs = [c for c in frame.columns if c not in ("weather_id", "observation_datetime", "condition")]
     indexer = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")

@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ntz_literal
 from ..operators.checks import gate
 from ..operators.upsert import merge_latest, replace_keys, sync_schema, touched_days, touched_rows
 from ..schemas import ACTUAL_FACT_VALUES, FORECAST_FACT_VALUES, RAW_ACTUAL_FIELDS, RAW_FORECAST_FIELDS
@@ -240,7 +241,7 @@ def refresh_daily_strict(wh: Warehouse, spec: FactSpec) -> None:
     if stored is not None:
         mark = stored.agg(F.max("date")).first()[0]
         if mark is not None:
-            daily = daily.where(F.col("date") > F.lit(mark))
+            daily = daily.where(F.col("date") > ntz_literal(mark))
     wh.append(spec.daily_table, daily.withColumn(EVENT_DATE, F.to_date("date")))
 
 
@@ -630,8 +631,8 @@ def replay_batches(wh: Warehouse, spec: FactSpec, raw: DataFrame) -> Warehouse:
         start = dt.datetime.combine(day, dt.time())
         # A range on the raw timestamp (not a derived date) lets the scan skip row groups by their statistics.
         batch = raw.where(
-            (F.col("ingestion_datetime") >= F.lit(start))
-            & (F.col("ingestion_datetime") < F.lit(start + dt.timedelta(days=1)))
+            (F.col("ingestion_datetime") >= ntz_literal(start))
+            & (F.col("ingestion_datetime") < ntz_literal(start + dt.timedelta(days=1)))
         )
         # Observation loads leave the daily summary to its midnight job; forecast loads refresh it.
         load_raw_batch(wh, spec, batch, daily="touched" if spec is FORECAST else None)

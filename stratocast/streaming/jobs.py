@@ -29,6 +29,7 @@ from ..functions import hour_start
 from ..operators.upsert import replace_keys, touched_rows
 from ..plans import loads, scoring, summaries
 from ..schemas import PAYLOADS, RAW_ACTUAL, RAW_FORECAST
+from ..session import configure
 from ..sources import payloads
 from ..sources.warehouse import Warehouse
 
@@ -36,6 +37,7 @@ LOAD_BATCH = "load_batch"
 
 
 def _stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
+    configure(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

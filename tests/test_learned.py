@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stratocast.functions import ntz_literal
 from stratocast.plans import learned, learned_sql
 from stratocast.plans.star import StarSchema
 from stratocast.plans.summaries import hourly_means
@@ -41,7 +42,7 @@ def test_nowcast_is_no_worse_than_persistence(spark, data_dir, scale):
     scored = scored.where(F.col("label").isNotNull())
     m = scored.agg(F.avg(F.abs(F.col("label") - F.col("predicted_temp"))).alias("model"),
                    F.avg(F.abs(F.col("label") - F.col("now"))).alias("persist")).first()
-    assert predicted.where(F.col("date_hour") < F.lit(learned.NOWCAST_TRAIN_UNTIL)).count() == 0
+    assert predicted.where(F.col("date_hour") < ntz_literal(learned.NOWCAST_TRAIN_UNTIL)).count() == 0
     assert m.model <= m.persist + 1e-12
 
 

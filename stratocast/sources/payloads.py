@@ -119,14 +119,24 @@ def _is_object(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
 
 
+def _with_parsed(landed: DataFrame) -> DataFrame:
+    """Landed rows with their payload parsed once into ``_doc`` (NULL when it is not JSON).
+
+    The document comes out of a one-element ``explode``: filters on columns
+    derived from it cannot be pushed below that generator, so the optimizer
+    never substitutes the parse into each of the many checks and field
+    reads that follow (which would parse every payload dozens of times).
+    """
+    return landed.select("*", F.explode(F.array(F.try_parse_json("payload"))).alias("_doc"))
+
+
 def parse_actual(landed: DataFrame) -> DataFrame:
     """Landed observation rows with the parsed document, its rejection reason and missing paths.
 
     ``reason`` is NULL for an accepted document, ``invalid_json`` when the
     payload is not a JSON object, else ``missing_field``.
     """
-    doc = F.try_parse_json("payload")
-    parsed = landed.withColumn("_doc", doc)
+    parsed = _with_parsed(landed)
     missing = _missing(F.col("_doc"), ACTUAL_REQUIRED)
     return parsed.withColumn(
         "_object", F.col("_doc").isNotNull() & _is_object(F.col("_doc"))
@@ -173,8 +183,7 @@ def parse_forecast(landed: DataFrame) -> DataFrame:
     miss required paths is rejected whole as ``missing_field``, listing the
     distinct missing step paths.  An empty list is accepted.
     """
-    doc = F.try_parse_json("payload")
-    parsed = landed.withColumn("_doc", doc).withColumn(
+    parsed = _with_parsed(landed).withColumn(
         "_steps", F.try_variant_get(F.col("_doc"), "$.list", "array<variant>")
     )
     step_missing = F.array_sort(

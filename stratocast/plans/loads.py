@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ntz_literal
 from ..operators.checks import gate
-from ..operators.upsert import merge_latest, replace_keys, sync_schema, touched_days, touched_rows
+from ..operators.upsert import merge_latest, replace_keys, sync_schema, touched_days
 from ..schemas import ACTUAL_FACT_VALUES, FORECAST_FACT_VALUES, RAW_ACTUAL_FIELDS, RAW_FORECAST_FIELDS
 from ..session import configure, run_folder
 from ..sources import payloads
@@ -177,7 +177,8 @@ def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None)
         days = touched_days(keyed, EVENT_DATE)
         if not days:
             return days
-        merged = merge_latest(wh.read(spec.name), keyed, facts.KEY, facts.newest_first(), EVENT_DATE,
+        stored = wh.read_partitions(spec.name, EVENT_DATE, days)
+        merged = merge_latest(stored, keyed, facts.KEY, facts.newest_first(), EVENT_DATE,
                               "location_id", days=days)
         wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
                                 sort_by=["location_id", "slot"], clustered=True)
@@ -197,7 +198,7 @@ def upsert_fact_replacing(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame) -
 
     keyed = latest_per_key(keyed_candidates(wh, spec, raw_batch), facts.KEY, facts.newest_first())
     days = touched_days(keyed, EVENT_DATE)
-    merged = replace_keys(wh.read(spec.name), keyed, facts.KEY, EVENT_DATE, days=days)
+    merged = replace_keys(wh.read_partitions(spec.name, EVENT_DATE, days), keyed, facts.KEY, EVENT_DATE, days=days)
     wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
                             sort_by=["location_id", "slot"])
     return days
@@ -228,7 +229,9 @@ def refresh_daily(wh: Warehouse, spec: FactSpec, days: list) -> None:
     """Recompute the daily summary of every touched day from the stored fact and upsert it."""
     if not days:
         return
-    touched = touched_rows(wh.read(spec.name), days, EVENT_DATE)
+    touched = wh.read_partitions(spec.name, EVENT_DATE, days)
+    if touched is None:
+        return
     daily = spec.daily(touched).withColumn(EVENT_DATE, F.to_date("date"))
     wh.overwrite_partitions(spec.daily_table, daily, EVENT_DATE, sort_by=["location_id"])
 
@@ -279,10 +282,9 @@ def published(wh: Warehouse, days: list | None = None, names: set[str] | None =
         return names is None or name in names or name.startswith("dim_")
 
     def read(name: str) -> DataFrame | None:
-        table = wh.read(name)
-        if table is not None and days is not None and name in (ACTUAL.name, FORECAST.name, *DAILY_TABLES):
-            table = touched_rows(table, days, EVENT_DATE)
-        return table
+        if days is not None and name in (ACTUAL.name, FORECAST.name, *DAILY_TABLES):
+            return wh.read_partitions(name, EVENT_DATE, days)
+        return wh.read(name)
 
     out: dict[str, DataFrame] = {}
     dim_location = read("dim_location")

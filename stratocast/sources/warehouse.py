@@ -49,6 +49,23 @@ class Warehouse:
             return None
         return self.spark.read.parquet(self.path(name))
 
+    def read_partitions(self, name: str, partition_col: str, values) -> DataFrame | None:
+        """Only the listed partitions of a table, or None when none of them exists.
+
+        The partition folders are named directly (with ``basePath``, so the
+        partition column is kept), so reading a few days never lists the
+        rest of the table's history.
+        """
+        if not values:
+            return None
+        jvm = self.spark.sparkContext._jvm
+        fs, _ = self._fs_path(name)
+        paths = [f"{self.path(name)}/{partition_col}={v}" for v in values]
+        existing = [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
+        if not existing:
+            return None
+        return self.spark.read.option("basePath", self.path(name)).parquet(*existing)
+
     def overwrite(
         self,
         name: str,

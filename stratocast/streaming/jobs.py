@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import hour_start
-from ..operators.upsert import replace_keys, touched_rows
+from ..operators.upsert import replace_keys
 from ..plans import loads, scoring, summaries
 from ..schemas import PAYLOADS, RAW_ACTUAL, RAW_FORECAST
 from ..session import configure
@@ -156,7 +156,7 @@ def refresh_rolling(
     """
     if not days:
         return
-    fact_days = touched_rows(wh.read(loads.ACTUAL.name), days, loads.EVENT_DATE)
+    fact_days = wh.read_partitions(loads.ACTUAL.name, loads.EVENT_DATE, days)
     hourly_days = summaries.hourly_means(fact_days).withColumn(loads.EVENT_DATE, F.to_date("date_hour"))
     wh.overwrite_partitions(HOURLY_TABLE, hourly_days, loads.EVENT_DATE, sort_by=["location_id", "date_hour"])
 
@@ -188,12 +188,12 @@ def refresh_scores(wh: Warehouse, days: list) -> None:
     """Recompute the forecast scores of the touched days from both stored facts."""
     if not days:
         return
-    actual = wh.read(loads.ACTUAL.name)
-    forecast = wh.read(loads.FORECAST.name)
+    actual = wh.read_partitions(loads.ACTUAL.name, loads.EVENT_DATE, days)
+    forecast = wh.read_partitions(loads.FORECAST.name, loads.EVENT_DATE, days)
     locations = wh.read("dim_location")
     if actual is None or forecast is None or locations is None:
         return
-    pairs = scoring.paired_slots(touched_rows(actual, days, loads.EVENT_DATE), touched_rows(forecast, days, loads.EVENT_DATE))
+    pairs = scoring.paired_slots(actual, forecast)
     scored = scoring.score_pairs(pairs, locations).select(
         "location_id", "observation_date", "location", "actual_condition", "forecast_condition", "condition_match",
         "actual_temp", "forecast_temp", "forecast_error", "forecast_accuracy_percentage",

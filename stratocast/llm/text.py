@@ -21,8 +21,10 @@ for _first, _last in (("0", "9"), ("A", "Z"), ("a", "z")):
 _CLASS[0x80:] = 1
 
 _CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+_BASE = 0x9E3779B97F4A7C15
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_powers = np.zeros((2, 0), np.uint64)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,20 +80,31 @@ def slices(texts: list[bytes], limit: int = 1 << 21) -> Iterator[tuple[int, int]
 
 def fold_case(data: np.ndarray) -> np.ndarray:
     """Lower-case A-Z and the Latin-1 capitals of UTF-8 bytes."""
-    out = data.copy()
-    out[(data >= 65) & (data <= 90)] += 32
-    after = np.zeros(len(data), bool)
-    after[1:] = data[:-1] == 0xC3
-    out[after & (data >= 0x80) & (data <= 0x9E) & (data != 0x97)] += 32
+    out = _LOWER[data]
+    after = np.flatnonzero(data[:-1] == 0xC3) + 1
+    second = data[after]
+    out[after[(second >= 0x80) & (second <= 0x9E) & (second != 0x97)]] += 32
     return out
 
 
+def _powers_up_to(count: int) -> np.ndarray:
+    """Powers of the hash's base and of its inverse, modulo 2**64, kept for later calls."""
+    global _powers
+    if _powers.shape[1] < count:
+        bases = np.array([_BASE, pow(_BASE, -1, 2**64)], np.uint64)
+        powers = np.repeat(bases[:, None], count, axis=1)
+        powers[:, 0] = 1
+        _powers = np.multiply.accumulate(powers, axis=1)
+    return _powers
+
+
 class Tokens:
     """Hashed tokens of some texts.
 
     Tokens are runs of letters and digits, or runs of other symbols.
     ``hashes`` has one 64-bit hash per token, ``doc`` the index of its text,
-    ``start`` and ``end`` its place in ``data``, the joined bytes.
+    ``start`` and ``end`` its place in ``data``, the joined bytes; ``bounds``
+    has the number of tokens before each text, and in all.
     """
 
     def __init__(self, texts: list[bytes], lower: bool = True, symbols: bool = True):
@@ -104,21 +117,18 @@ class Tokens:
         self.symbol = kind[self.start] == 2
         self.texts = len(texts)
         firsts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        self.doc = np.searchsorted(firsts, self.start, "right") - 1
+        self.bounds = np.searchsorted(self.start, firsts)
+        self.doc = np.repeat(np.arange(self.texts), np.diff(self.bounds))
         self.folded = fold_case(self.data) if lower else self.data
-        powers = np.full(len(kind), _BASE)
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
+        powers, inverse = _powers_up_to(len(kind))
         sums = np.zeros(len(kind) + 1, np.uint64)
-        np.cumsum(_CODES[self.folded] * powers, out=sums[1:])
-        powers[:] = _INVERSE
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-        h = (sums[self.end] - sums[self.start]) * powers[self.start]
+        np.cumsum(_CODES[self.folded] * powers[: len(kind)], out=sums[1:])
+        self._sums, self._inverse = sums, inverse
+        self.hashes = self.hash_between(self.start, self.end)
+
+    def hash_between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of other byte ranges, equal where their bytes are."""
+        h = (self._sums[end] - self._sums[start]) * self._inverse[start]
         h ^= h >> np.uint64(32)
         h *= np.uint64(0xD6E8FEB86659FD93)
-        self.hashes = h ^ (h >> np.uint64(32))
-
-    def bounds(self) -> np.ndarray:
-        """For each text the index of its first token, then the number of tokens."""
-        return np.searchsorted(self.doc, np.arange(self.texts + 1))
+        return h ^ (h >> np.uint64(32))

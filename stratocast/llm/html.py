@@ -7,8 +7,8 @@ deleted.  Of what is left the main text is taken: the page's article if it
 marks one, without elements that declare themselves navigation, advert, form,
 reader comment or the like.
 
-Running text inside an article is never taken for a template, since sites do
-repeat sentences, nor are copies of a page counted twice.
+Only containers can be templates: a paragraph or heading is not deleted by
+itself, since sites do repeat sentences.  Copies of a page count once.
 
 Nulls: a null page is empty and has an empty text; a null URL belongs to the
 empty host.  Broken markup is read as browsers do in the main: unclosed
@@ -81,7 +81,7 @@ def _boilerplate(tag: str, rest: str, inside: bool) -> bool:
 
 
 def outline(page: str) -> tuple[list[tuple[str, _Element | None]], list[_Element]]:
-    """The page's pieces of text with the element they stand in, and its hashed elements.
+    """The page's pieces of text with the element they stand in, and its containers, hashed.
 
     A piece None marks the border of a block.
     """
@@ -90,8 +90,7 @@ def outline(page: str) -> tuple[list[tuple[str, _Element | None]], list[_Element
     at, top = 0, None
 
     def close(element: _Element, end: int) -> None:
-        inside = element.article is not None
-        if element.tag in CONTAINERS or (element.tag in TEXT_BLOCKS and not inside):
+        if element.tag in CONTAINERS:
             element.hash = xxh64_intdigest(page[element.start : end].encode("utf-8", "replace")) >> 1
             hashed.append(element)
 

@@ -158,7 +158,7 @@ def backward(weights: dict[str, np.ndarray], kept: tuple, slope: np.ndarray) ->
 
 def telling_words(texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of the words and beginnings that tell the classes apart, and their starting vectors."""
-    found = []
+    found = [np.zeros((4, 0), np.uint64)]
     for a, b in slices(texts):
         t = Tokens(texts[a:b], symbols=False)
         h = np.concatenate(([0], t.hashes, [0])).astype(np.uint64)
@@ -172,7 +172,7 @@ def telling_words(texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, n
     toxic = np.bincount(index, weights=labels[pairs[1].astype(np.int64)], minlength=len(known))
     clean = np.bincount(index, minlength=len(known)) - toxic
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
-    share = (toxic + clean) / len(labels)
+    share = (toxic + clean) / max(len(labels), 1)
     ratio = 0.0
     for n, total in ((toxic, n_toxic), (clean, n_clean)):
         for seen, due in ((n, total * share), (total - n, total * (1 - share))):

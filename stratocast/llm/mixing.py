@@ -33,6 +33,8 @@ MOST_COPIES = 3
 # Documents settled by one task, and open fractions settled by one task of the next level.
 BLOCK = 50_000
 FAN_IN = 1_000
+# Up to so many sources their table is sent to every task, so that a busy source needs no task of its own.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(totals: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -136,6 +138,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
         .drop("name2")
         .withColumn("due", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     )
+    if totals.count() <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
     placed = units.join(sources, units["source"].eqNullSafe(F.col("name"))).drop("name")
     blocks = F.ceil(F.col("units") / BLOCK)
     due = F.floor(F.col("due") + 1e-9)

@@ -26,7 +26,7 @@ from .text import Tokens, slices, utf8
 
 FOLDS, HELD_OUT = 3, 1
 THRESHOLD = 0.7
-SAMPLE = 6_000
+SAMPLE = 4_000
 WINDOW, STEP = 32, 16
 WORDS, WORD_SIZE, CHAR_SIZE, HIDDEN = 1024, 6, 4, 8
 # How clearly a word must tell the classes apart to get a vector (a log-likelihood ratio).

@@ -46,10 +46,14 @@ def day_start(ts) -> Column:
 
 
 def epoch_to_timestamp(seconds) -> Column:
-    """Whole or fractional epoch seconds as a UTC ``timestamp_ntz`` (microseconds kept)."""
+    """Whole or fractional epoch seconds as a UTC ``timestamp_ntz`` (microseconds kept).
+
+    NULL outside the years 1 to 9999, for example for milliseconds taken as seconds.
+    """
     seconds = _col(seconds)
+    seconds = F.when(seconds.between(-62135596800, 253402300799), seconds)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.try_cast("decimal(18,6)"))
 
 
 def day_of_week(ts) -> Column:

@@ -337,18 +337,18 @@ def celsius_readings(raw_actual: DataFrame) -> DataFrame:
 
 def forecast_error_by_location_report(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast skill per station."""
-    return error_by_location(_star(spark, folder).scores)
+    return error_by_location(_star(spark, folder).scored_pairs)
 
 
 def forecast_error_by_lead_time_report(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast skill per whole day of lead time, over every stored revision."""
     star = _star(spark, folder)
-    return error_by_lead_time(star.sources.raw_forecast, star.actual_wide)
+    return error_by_lead_time(star.sources.raw_forecast, star.actual_latest)
 
 
 def condition_match_matrix_report(spark: SparkSession, folder: str) -> DataFrame:
     """Observed against forecast condition names over all scored slots."""
-    return condition_match_matrix(_star(spark, folder).scores)
+    return condition_match_matrix(_star(spark, folder).scored_pairs)
 
 
 def daily_forecast_vs_actual_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,17 +361,17 @@ def current_weather_board(spark: SparkSession, folder: str) -> DataFrame:
     """Newest observed slot of every station."""
     star = _star(spark, folder)
     locations, size = star.locations_sized
-    return current_weather(star.actual_wide, locations, size)
+    return current_weather(star.actual_latest, locations, size)
 
 
 def observation_gaps_report(spark: SparkSession, folder: str) -> DataFrame:
     """Outages of more than three hours per station."""
-    return observation_gaps(_star(spark, folder).actual_wide)
+    return observation_gaps(_star(spark, folder).actual_latest)
 
 
 def condition_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Observed condition names per station with their share."""
-    return condition_frequency(_star(spark, folder).actual_wide)
+    return condition_frequency(_star(spark, folder).actual_latest)
 
 
 def forecast_revisions_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,7 +381,7 @@ def forecast_revisions_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_quantiles_report(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate error percentiles per station."""
-    return error_quantiles(_star(spark, folder).scores)
+    return error_quantiles(_star(spark, folder).scored_pairs)
 
 
 def distinct_slots_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,7 +391,7 @@ def distinct_slots_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_median_temp_report(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate daily median temperature per station."""
-    return daily_median_temp(_star(spark, folder).actual_wide)
+    return daily_median_temp(_star(spark, folder).actual_latest)
 
 
 def raw_null_counts_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,14 +407,14 @@ def superseded_readings_report(spark: SparkSession, folder: str) -> DataFrame:
     from .facts import actual_candidates
 
     star = _star(spark, folder)
-    return superseded_readings(actual_candidates(star.sources.raw_actual), star.actual_wide)
+    return superseded_readings(actual_candidates(star.sources.raw_actual), star.actual_latest)
 
 
 def unknown_location_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of stations missing from the location table."""
     star = _star(spark, folder)
     locations, size = star.locations_sized
-    return unknown_locations({"actual": star.actual_wide, "forecast": star.forecast_wide}, locations, size)
+    return unknown_locations({"actual": star.actual_latest, "forecast": star.forecast_latest}, locations, size)
 
 
 def off_grid_forecasts_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def forecast_bias_model(scores: DataFrame, min_pairs: int = MIN_BIAS_PAIRS) -> D
 
 def forecast_bias_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station linear correction of forecast temperature."""
-    return forecast_bias_model(StarSchema.from_folder(spark, folder).scores)
+    return forecast_bias_model(StarSchema.from_folder(spark, folder).scored_pairs)
 
 
 # ---------------------------------------------------------------- next-hour temperature nowcast
@@ -99,8 +99,9 @@ def _hour_profile(train: DataFrame, shrink: float) -> DataFrame:
 
 
 def _predict(examples: DataFrame, profile: DataFrame, weight: float) -> DataFrame:
+    # An hour without a temperature of its own is carried forward from its rolling mean.
     return examples.join(profile, ["location_id", "hour_of_day"], "left").withColumn(
-        "predicted_temp", F.col("temp_now") + F.lit(weight) * F.coalesce(F.col("adjust"), F.lit(0.0))
+        "predicted_temp", F.coalesce("temp_now", "rolling") + F.lit(weight) * F.coalesce(F.col("adjust"), F.lit(0.0))
     )
 
 
@@ -147,7 +148,7 @@ def temperature_nowcast_report(spark: SparkSession, folder: str, train_until: dt
     from .summaries import hourly_means, rolling_means
 
     star = StarSchema.from_folder(spark, folder)
-    hourly = hourly_means(star.actual_wide)
+    hourly = hourly_means(star.actual_latest)
     members = star.dim_datetime.select(F.col("date").alias("date_hour"))
     rolled = rolling_means(hourly).join(members, "date_hour", "left_semi")
     return temperature_nowcast(nowcast_examples(hourly, rolled), train_until)
@@ -252,4 +253,4 @@ def corrected_forecast_error(scores: DataFrame, fraction: float = 0.8, min_pairs
 
 def corrected_forecast_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out forecast error per station before and after its learned bias correction."""
-    return corrected_forecast_error(StarSchema.from_folder(spark, folder).scores)
+    return corrected_forecast_error(StarSchema.from_folder(spark, folder).scored_pairs)

@@ -41,6 +41,8 @@ from .scoring import paired_slots, publish_scores, score_pairs
 from .star import StarSchema
 
 EVENT_DATE = "event_date"
+# Partition column of the raw logs and quarantines: the load that wrote a row.
+LOAD_BATCH = "load_batch"
 WIDE_KEYS = ["location_id", "slot", "condition", "description", "raw_id", "datetime_id", "condition_id"]
 
 
@@ -245,7 +247,32 @@ def refresh_daily_strict(wh: Warehouse, spec: FactSpec) -> None:
         mark = stored.agg(F.max("date")).first()[0]
         if mark is not None:
             daily = daily.where(F.col("date") > ntz_literal(mark))
-    wh.append(spec.daily_table, daily.withColumn(EVENT_DATE, F.to_date("date")))
+    # The new days have no partition yet, so writing theirs leaves all stored days alone.
+    wh.overwrite_partitions(spec.daily_table, daily.withColumn(EVENT_DATE, F.to_date("date")), EVENT_DATE,
+                            sort_by=["location_id"])
+
+
+def mark_pending(wh: Warehouse, spec: FactSpec, days: list) -> list:
+    """Record days whose daily summary is due; returns them with those recorded before."""
+    stored = wh.read(f"{spec.daily_table}_pending")
+    due = {r[0] for r in stored.collect()} if stored is not None else set()
+    new = sorted(set(days) - due)
+    if new:
+        wh.append(f"{spec.daily_table}_pending", wh.spark.createDataFrame([(d,) for d in new], "day date").coalesce(1))
+    return sorted(due | set(days))
+
+
+def refresh_pending(wh: Warehouse, spec: FactSpec) -> list:
+    """Daily job: recompute the summary of all recorded days, then clear the record.
+
+    A run that fails in between leaves the record, and the next one repeats
+    the days, which changes nothing.
+    """
+    days = mark_pending(wh, spec, [])
+    if days:
+        refresh_daily(wh, spec, days)
+        wh.overwrite(f"{spec.daily_table}_pending", wh.spark.createDataFrame([], "day date"))
+    return days
 
 
 def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: str | None = "touched") -> list:
@@ -253,7 +280,7 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
 
     ``daily`` is ``"touched"`` (recompute every day the batch touched),
     ``"strict"`` (only add days after the newest stored one) or None (leave
-    the summary to its own job).
+    the summary to its own job, ``refresh_pending``).
     """
     if spec is ACTUAL:
         dims = extend_dimensions(wh, raw_batch, None)
@@ -262,8 +289,10 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
     days = upsert_fact(wh, spec, raw_batch, dims)
     if daily == "strict":
         refresh_daily_strict(wh, spec)
-    elif daily == "touched":
-        refresh_daily(wh, spec, days)
+    else:
+        mark_pending(wh, spec, days)
+        if daily == "touched":
+            refresh_pending(wh, spec)
     return days
 
 
@@ -357,7 +386,8 @@ def store_report(wh: Warehouse, report: DataFrame) -> list[dict]:
     return rows
 
 
-VIEW_MODELS = ("feature_rolling_avg", "vw_actual_vs_forecast")
+# The view that has declared checks.
+VIEW_MODELS = ("feature_rolling_avg",)
 
 
 class derived_views_cached:
@@ -411,7 +441,7 @@ def write_star(wh: Warehouse, star: StarSchema, count_views: bool = True) -> dic
     with ThreadPoolExecutor(max_workers=4) as pool:
         dims = [("dim_location", star.dim_location), ("dim_datetime", star.dim_datetime),
                 ("dim_weather_condition", star.dim_weather_condition)]
-        list(pool.map(lambda item: wh.overwrite(item[0], item[1].coalesce(1)), dims))
+        list(pool.map(lambda item: wh.overwrite(*item), dims))
         list(pool.map(lambda item: write_fact(*item), ((ACTUAL, star.actual_wide), (FORECAST, star.forecast_wide))))
         list(pool.map(write_daily, (ACTUAL, FORECAST)))
         counts: dict[str, int] = dict(zip(tables, pool.map(lambda name: wh.read(name).count(), tables)))
@@ -466,7 +496,7 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_suite_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared check on the built star schema, failures per check (passing checks included)."""
-    wh, _ = build_star(spark, folder)
+    wh, _ = build_star(spark, folder, count_views=False)
     models = published(wh)
     with derived_views_cached(models):
         store_report(wh, quality.check_report(models))
@@ -482,8 +512,8 @@ def load_locations(spark: SparkSession, folder: str) -> DataFrame:
 
     wh = new_warehouse(spark, "locations")
     locations = read_table(spark, folder, "locations")
-    wh.overwrite("stg_location", locations.coalesce(1))
-    wh.overwrite("dim_location", wh.read("stg_location").coalesce(1))
+    wh.overwrite("stg_location", locations)
+    wh.overwrite("dim_location", wh.read("stg_location"))
     dim = wh.read("dim_location")
     checks = [Check("dim_location", "unique", "location_id")] + [
         Check("dim_location", "not_null", c, severity="warn")
@@ -503,19 +533,27 @@ def load_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_fact_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Write the observation fact partitioned by event date, sorted by location and slot; read it back."""
-    wh, _ = build_star(spark, folder)
-    stored = spark.read.parquet(wh.path(ACTUAL.name))
-    return stored.select("location_id", "slot", "condition", "description", *ACTUAL.values, EVENT_DATE)
+    wh = new_warehouse(spark, "fact-by-day")
+    fact = StarSchema.from_folder(spark, folder).actual_latest
+    columns = ["location_id", "slot", "condition", "description", *ACTUAL.values]
+    wh.overwrite(ACTUAL.name, fact.select(*columns).withColumn(EVENT_DATE, F.to_date("slot")),
+                 partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
+    return wh.read(ACTUAL.name).select(*columns, EVENT_DATE)
 
 
 # ---------------------------------------------------------------- hourly and daily document loads
 
 
+def store_raw_log(wh: Warehouse, spec: FactSpec, raw: DataFrame, load: str = "initial") -> None:
+    """Take over rows that already have their raw ids as one load of the raw log."""
+    wh.overwrite_partitions(spec.raw_table, raw.withColumn(LOAD_BATCH, F.lit(load)), LOAD_BATCH, clustered=True)
+
+
 def bootstrap(spark: SparkSession, folder: str, wh: Warehouse) -> Warehouse:
     """Stored state: the raw logs of ``folder`` and the star schema built from them."""
     sources = Sources(spark, folder)
-    wh.overwrite("raw_weather_actual", sources.raw_actual)
-    wh.overwrite("raw_weather_forecast", sources.raw_forecast)
+    for spec in (ACTUAL, FORECAST):
+        store_raw_log(wh, spec, sources.table(spec.raw_table))
     build_star(spark, folder, wh, count_views=False)
     return wh
 
@@ -532,48 +570,63 @@ def with_raw_ids(spec: FactSpec, flat: DataFrame, base: int) -> DataFrame:
     return ided.select(*[name for name, _ in fields])
 
 
-def load_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame, raise_on_block: bool = True) -> dict[str, int]:
-    """Load landed documents: quarantine, raw append, dimensions, fact upsert, checks, daily summary.
+def append_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame, load: str | None = None) -> tuple[str, dict[str, int]]:
+    """Validate and flatten landed documents into the raw log and the quarantine of their feed.
 
-    Returns the row count of each step.  When a blocking check fails, the
-    daily summary is not refreshed and ``ChecksFailed`` is raised (after the
-    counts are taken) unless ``raise_on_block`` is false.  The parsed documents are persisted
-    so that the quarantine and the raw rows come from one parse.
+    Batch loads and streams write both tables the same way: each load has a
+    partition of its own, which a repeated load replaces, so no row is
+    written twice.  Without a name for the load, one is made from its
+    documents.  Raw ids continue above those of all other loads.  Returns
+    the load's name and the numbers of landed, rejected and accepted rows.
     """
+    feed = "actual" if spec is ACTUAL else "forecast"
     parse = payloads.parse_actual if spec is ACTUAL else payloads.parse_forecast
     flatten = payloads.flatten_parsed_actual if spec is ACTUAL else payloads.flatten_parsed_forecast
-    feed = "actual" if spec is ACTUAL else "forecast"
-    counts = {"payloads": None}
-    seen = Observation("payloads")
-    parsed = parse(landed.observe(seen, F.count(F.lit(1)).alias("rows"))).persist()
+    parsed = parse(landed).persist()
     try:
-        rejected = payloads.quarantine(parsed)
-        rej_obs = Observation("rejected")
-        wh.append(f"quarantine_{feed}", rejected.observe(rej_obs, F.count(F.lit(1)).alias("rows")))
-        counts["payloads"] = seen.get["rows"]
-        counts["rejected"] = rej_obs.get["rows"]
-        acc_obs = Observation("accepted")
-        base = wh.largest(spec.raw_table, spec.raw_id)
-        batch_rows = with_raw_ids(spec, flatten(parsed), base).observe(acc_obs, F.count(F.lit(1)).alias("rows"))
-        wh.append(spec.raw_table, batch_rows)
-        counts["accepted"] = acc_obs.get["rows"]
+        digest = F.sum(F.xxhash64("location_id", "payload", "ingestion_datetime").cast("decimal(38,0)"))
+        rows, rejected, content = parsed.agg(F.count("*"), F.count("reason"), digest).first()
+        load = load or f"documents-{rows}-{content or 0}"
+        tag = F.lit(load).alias(LOAD_BATCH)
+        # One partition value per load: keep the input's partitioning, so every task writes its own file.
+        wh.overwrite_partitions(f"quarantine_{feed}", payloads.quarantine(parsed).select("*", tag), LOAD_BATCH,
+                                clustered=True)
+        stored = wh.read(spec.raw_table)
+        others = stored and stored.where(F.col(LOAD_BATCH) != load).agg(F.max(spec.raw_id)).first()[0]
+        seen = Observation("accepted")
+        raw = with_raw_ids(spec, flatten(parsed), int(others or 0)).observe(seen, F.count(F.lit(1)).alias("rows"))
+        wh.overwrite_partitions(spec.raw_table, raw.select("*", tag), LOAD_BATCH, clustered=True)
+        return load, {"payloads": rows, "rejected": rejected, "accepted": seen.get["rows"]}
     finally:
         parsed.unpersist()
-    raw = wh.read(spec.raw_table)
-    batch = raw.where(F.col(spec.raw_id) > F.lit(base))
-    dims = extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
-    days = upsert_fact(wh, spec, batch, dims)
+
+
+def load_documents(
+    wh: Warehouse, spec: FactSpec, landed: DataFrame, raise_on_block: bool = True, load: str | None = None
+) -> dict[str, int]:
+    """Load landed documents: quarantine, raw log, dimensions, fact upsert, checks, daily summary.
+
+    Returns the row count of each step.  When a blocking check fails, the
+    daily summary is not refreshed and ``ChecksFailed`` is raised (after the
+    counts are taken) unless ``raise_on_block`` is false.  The load's days
+    stay recorded, and the next load that passes, or ``refresh_pending``,
+    brings their summary up to date.
+    """
     from ..operators.checks import ChecksFailed
 
-    blocked = None
-    try:
-        run_checks(wh, only={spec.name}, days=days)
-        refresh_daily(wh, spec, days)
-    except ChecksFailed as failure:
-        # A blocking check failed: the daily summary is left as it was.
-        blocked = failure
-    counts["raw"] = raw.count()
-    counts["fact"] = wh.read(spec.name).count()
+    load, counts = append_documents(wh, spec, landed, load)
+    batch, blocked = wh.read_partitions(spec.raw_table, LOAD_BATCH, [load]), None
+    if batch is not None:
+        dims = extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
+        days = upsert_fact(wh, spec, batch, dims)
+        mark_pending(wh, spec, days)
+        try:
+            run_checks(wh, only={spec.name}, days=days)
+            refresh_pending(wh, spec)
+        except ChecksFailed as failure:
+            blocked = failure
+    for step, table in (("raw", wh.read(spec.raw_table)), ("fact", wh.read(spec.name))):
+        counts[step] = table.count() if table is not None else 0
     if blocked is not None and raise_on_block:
         raise blocked
     return counts

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.joins import sized
 from ..session import configure
@@ -71,7 +72,16 @@ class StarSchema:
     def dim_weather_condition(self) -> DataFrame:
         return self._dim_condition_sized[0]
 
-    # facts (wide internal form, then published projections)
+    # latest reading per station and slot, by natural keys: what summaries and reports read
+    @cached_property
+    def actual_latest(self) -> DataFrame:
+        return facts.latest(facts.actual_candidates(self.sources.raw_actual))
+
+    @cached_property
+    def forecast_latest(self) -> DataFrame:
+        return facts.latest(facts.forecast_candidates(self.sources.raw_forecast))
+
+    # facts (wide internal form with surrogate ids, then published projections)
     @cached_property
     def actual_wide(self) -> DataFrame:
         dt, dt_bytes = self._dim_datetime_sized
@@ -95,15 +105,15 @@ class StarSchema:
     # summaries
     @property
     def fact_daily_temp(self) -> DataFrame:
-        return summaries.daily_temperature(self.actual_wide)
+        return summaries.daily_temperature(self.actual_latest)
 
     @property
     def fact_daily_forecast(self) -> DataFrame:
-        return summaries.daily_forecast(self.forecast_wide)
+        return summaries.daily_forecast(self.forecast_latest)
 
     @property
     def hourly_means(self) -> DataFrame:
-        return summaries.hourly_means(self.actual_wide)
+        return summaries.hourly_means(self.actual_latest)
 
     @property
     def feature_rolling_avg(self) -> DataFrame:
@@ -117,6 +127,13 @@ class StarSchema:
         locations, size = self.locations_sized
         return scoring.score_pairs(scoring.paired_slots(self.actual_wide, self.forecast_wide), locations, size)
 
+    @cached_property
+    def scored_pairs(self) -> DataFrame:
+        """Scored pairs for reports that show no surrogate ids, which are null here."""
+        locations, size = self.locations_sized
+        observed = self.actual_latest.withColumn("datetime_id", F.lit(None).cast("long"))
+        return scoring.score_pairs(scoring.paired_slots(observed, self.forecast_latest), locations, size)
+
     @property
     def vw_actual_vs_forecast(self) -> DataFrame:
         return scoring.publish_scores(self.scores)

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Of a key that a JSON document repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -101,8 +101,10 @@ def fetch_documents(
 
     ``status`` is ``ok`` (HTTP 200 with a JSON body), ``timeout`` (every
     attempt timed out; the location is skipped) or ``error``.  The call
-    budget is split evenly over the ``partitions`` tasks.
+    budget is split evenly over the ``partitions`` tasks, of which there are
+    no more than calls.
     """
+    partitions = max(1, min(partitions, calls_per_minute))
     share = max(1, calls_per_minute // partitions)
 
     def fetch_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -120,14 +120,21 @@ def _is_object(doc: Column) -> Column:
 
 
 def _with_parsed(landed: DataFrame) -> DataFrame:
-    """Landed rows with their payload parsed once into ``_doc`` (NULL when it is not JSON).
+    """Landed rows with their payload parsed into ``_doc`` (NULL when it is not one JSON value).
+
+    The parser stops at the end of the first value, so text after it would
+    pass unseen.  The payload is therefore parsed as the only element of an
+    array and as a member of an object: no trailing text can complete both.
 
     The document comes out of a one-element ``explode``: filters on columns
     derived from it cannot be pushed below that generator, so the optimizer
     never substitutes the parse into each of the many checks and field
     reads that follow (which would parse every payload dozens of times).
     """
-    return landed.select("*", F.explode(F.array(F.try_parse_json("payload"))).alias("_doc"))
+    element = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"d":'), "payload", F.lit("}")))
+    doc = F.when(member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+    return landed.select("*", F.explode(F.array(doc)).alias("_doc"))
 
 
 def parse_actual(landed: DataFrame) -> DataFrame:

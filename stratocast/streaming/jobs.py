@@ -33,7 +33,7 @@ from ..session import configure
 from ..sources import payloads
 from ..sources.warehouse import Warehouse
 
-LOAD_BATCH = "load_batch"
+LOAD_BATCH = loads.LOAD_BATCH
 
 
 def _stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -56,28 +56,9 @@ def _run(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stream
 def ingest_documents(wh: Warehouse, spec: loads.FactSpec, batch: DataFrame, batch_id: int) -> None:
     """Validate and flatten one micro-batch of landed documents into the raw log and quarantine.
 
-    Both tables are partitioned by the micro-batch id and the batch's
-    partition is replaced, so re-running a batch writes it once.  Raw ids
-    continue above the largest id of the other batches.
+    The micro-batch is a load of its own, so re-running it writes it once.
     """
-    feed = "actual" if spec is loads.ACTUAL else "forecast"
-    parse = payloads.parse_actual if spec is loads.ACTUAL else payloads.parse_forecast
-    flatten = payloads.flatten_parsed_actual if spec is loads.ACTUAL else payloads.flatten_parsed_forecast
-    parsed = parse(batch).persist()
-    try:
-        tag = F.lit(int(batch_id)).cast("bigint").alias(LOAD_BATCH)
-        # One partition value per micro-batch: keep the input's partitioning, so every task writes its own file.
-        wh.overwrite_partitions(f"quarantine_{feed}", payloads.quarantine(parsed).select("*", tag), LOAD_BATCH,
-                                clustered=True)
-        stored = wh.read(spec.raw_table)
-        base = 0
-        if stored is not None:
-            top = stored.where(F.col(LOAD_BATCH) != F.lit(int(batch_id))).agg(F.max(spec.raw_id)).first()[0]
-            base = int(top) if top is not None else 0
-        raw = loads.with_raw_ids(spec, flatten(parsed), base)
-        wh.overwrite_partitions(spec.raw_table, raw.select("*", tag), LOAD_BATCH, clustered=True)
-    finally:
-        parsed.unpersist()
+    loads.append_documents(wh, spec, batch, f"stream-{batch_id}")
 
 
 def start_document_ingest(

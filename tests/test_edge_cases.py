@@ -201,10 +201,10 @@ def test_station_seed_csv_with_byte_order_mark(spark, tmp_path):
     # Made-up stations for the test; the file starts with a UTF-8 byte-order mark.
     path.write_bytes(
         "\ufefflocation_id,country_code,city_name,latitude,longitude\n"
-        "1,US,Brooklyn,40.6635,-73.9387\n2,FR,Créteil,48.79,2.46\n3,,Nowhere,,\n".encode("utf-8")
+        "1,NO,Test Fjord,59.5,11.25\n2,FR,Créteil,48.79,2.46\n3,,Nowhere,,\n".encode("utf-8")
     )
     rows = [tuple(r) for r in read_location_seed(spark, str(path)).orderBy("location_id").collect()]
-    assert rows == [(1, "US", "Brooklyn", 40.6635, -73.9387), (2, "FR", "Créteil", 48.79, 2.46),
+    assert rows == [(1, "NO", "Test Fjord", 59.5, 11.25), (2, "FR", "Créteil", 48.79, 2.46),
                     (3, None, "Nowhere", None, None)]
 
 
@@ -221,7 +221,7 @@ def test_blocking_check_failure_stops_the_daily_summary(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     first = raw_actual(spark, [reading(1, T(2025, 3, 1, 10, 5), T(2025, 3, 1, 10, 10), temp=1.0)])
     loads.load_raw_batch(wh, loads.ACTUAL, first)
-    wh.overwrite("raw_weather_actual", first)
+    loads.store_raw_log(wh, loads.ACTUAL, first)
     # Break the time dimension on purpose: a second member for a stored slot violates its unique date check.
     broken = wh.read("dim_datetime").withColumn("datetime_id", F.col("datetime_id") + 100)
     wh.append("dim_datetime", broken)

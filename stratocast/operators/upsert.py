@@ -3,8 +3,7 @@
 Stored tables are partitioned by a column that a row's key determines (the
 event date of its slot), so a key never moves between partitions.  A merge
 therefore only reads the stored partitions the batch touches: the batch's
-distinct partition values are joined to the stored table with a left semi
-join, which Spark turns into dynamic partition pruning of the scan.  The
+distinct partition values are collected and only their folders are read.  The
 list of touched partition values is bounded by the days a batch spans.
 """
 

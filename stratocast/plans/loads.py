@@ -2,8 +2,10 @@
 
 Layout (all Parquet, under one root on shared storage):
 
-- ``raw_weather_actual``, ``raw_weather_forecast``: append-only raw logs.
-- ``quarantine_actual``, ``quarantine_forecast``: rejected documents with reasons.
+- ``raw_weather_actual``, ``raw_weather_forecast``: raw logs, partitioned by
+  the load that wrote a row, so a repeated load replaces its own rows.
+- ``quarantine_actual``, ``quarantine_forecast``: rejected documents with
+  reasons, partitioned likewise.
 - ``dim_location``: replaced in full; ``dim_datetime``, ``dim_weather_condition``:
   appended, so stored ids never change.
 - ``fact_weather_actual``, ``fact_weather_forecast``: partitioned by
@@ -11,6 +13,8 @@ Layout (all Parquet, under one root on shared storage):
   keep their natural key (slot, condition pair) and the winning raw id next
   to the published columns, so later batches can be ranked against them.
 - ``fact_daily_temp``, ``fact_daily_forecast``: partitioned by ``event_date``.
+- ``fact_daily_temp_pending``, ``fact_daily_forecast_pending``: days whose
+  summary is due.
 - ``check_report``: the latest evaluation of the declared checks.
 
 A batch load extends the dimensions first, then merges the batch into the

@@ -1,9 +1,10 @@
 """The star schema built from nothing over a set of source tables.
 
 ``StarSchema`` derives every model lazily.  The two growing dimensions and
-the location table are materialised once (checkpointed to the shared
-folder and counted), so every fact join reuses them and broadcasts them only
-when their counted size allows; the facts themselves stay lazy plans.
+the location table are materialised once (cached and measured), so every fact
+join reuses them and broadcasts them only when their size allows; the facts
+themselves stay lazy plans.  Summaries and reports read the latest readings by
+natural key and don't build dimensions whose ids they never show.
 """
 
 from __future__ import annotations

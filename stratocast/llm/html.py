@@ -32,6 +32,8 @@ from .urls import host_and_path
 
 MIN_PAGES = 10
 MIN_SHARE = 0.02
+# Up to so many templates in all and for one host, pages meet them without being shuffled.
+FEW_TEMPLATES, FEW_PER_HOST = 500_000, 1_000
 
 # Elements without running text for a reader: their content is skipped as it stands.
 RAW = "script|style|noscript|template|textarea|title|svg|iframe|select|button|object"
@@ -200,8 +202,16 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN
     sites = own.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     many = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     templates = many.join(sites, "host").where(F.col("n") >= F.col("pages") * min_share).select("host", "subtree")
-    # The templates on each page, of which there are no more than the page has elements.
-    on_page = found.join(templates, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
-    texts = own.join(on_page, "page", "left").select("page_id", "url", "html", "templates")
+    templates = templates.checkpoint()
+    total, most = templates.groupBy("host").count().agg(F.sum("count"), F.max("count")).first()
+    if (total or 0) <= FEW_TEMPLATES and (most or 0) <= FEW_PER_HOST:
+        # Few enough for every task to have them, so the pages stay where they are.
+        by_host = templates.groupBy("host").agg(F.collect_set("subtree").alias("templates"))
+        texts = own.join(F.broadcast(by_host), "host", "left")
+    else:
+        # The templates on each page, of which there are no more than the page has elements.
+        on_page = found.join(templates, ["host", "subtree"]).groupBy("page")
+        texts = own.join(on_page.agg(F.collect_set("subtree").alias("templates")), "page", "left")
+    texts = texts.select("page_id", "url", "html", "templates")
     texts = texts.mapInArrow(_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -215,7 +215,9 @@ def test_licences_are_recognised_in_other_spellings(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
-def test_page_text_without_templates(spark):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_page_text_without_templates(spark, monkeypatch, few):
+    monkeypatch.setattr(html, "FEW_PER_HOST", few)
     bar = "<div><span>Read our daily letter</span></div>"
     page = lambda i: f"<html><head><title>t</title></head><body>{bar}<div><p>Text {i} &amp; more<br>of it<p>Second  one</div></body></html>"
     rows = [(i, f"http://a.org/{i}", page(i)) for i in range(12)] + [(100, "http://b.org/", page(100)), (101, None, None), (102, "", "")]

@@ -38,7 +38,8 @@ BLOCK_IDS = 1 << 16
 STRETCH_IDS = 1 << 20
 PLANES = 4
 # Ids of so many distinct words are remembered by a Python worker.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
+MARKS = b".,;:!?#*$%&|)"
 
 STRETCHES = pa.schema(
     [
@@ -99,10 +100,9 @@ class WordEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _split(self, word: bytes) -> tuple[bytes, bytes]:
-        """A word in lower case without its last full stop or comma, and that mark."""
-        mark = word[-1:]
-        core = word[:-1]
-        return (core.lower(), mark) if mark in (b".", b",") and core.isalpha() else (word, b"")
+        """Letters in lower case and the symbols after them, which the tokenizer never merges; other words whole."""
+        core = word.rstrip(MARKS)
+        return (core.lower(), word[len(core) :]) if core.isalpha() or core.decode().isalpha() else (word, b"")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""

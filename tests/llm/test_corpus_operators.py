@@ -161,7 +161,7 @@ def test_planes_round_trip():
 
 
 @pytest.mark.parametrize(
-    "text", ["It's don't 'STREET' l'été", "İstanbul ΣΑΣ é ﬁ", "a<|endoftext|>b x.y, z.", "1234 5,6. ,. ..", "a b c\x1cd"]
+    "text", ["It's don't 'STREET' l'été", "İstanbul ΣΑΣ é ﬁ", "a<|endoftext|>b x.y, z.", "1234 5,6. ,. ..", "ÉTÉ!! Été, it's% don't?! a1. ###", "a b c\x1cd"]
 )
 def test_words_encode_like_whole_texts(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -38,6 +38,50 @@ def error_by_location(scores: DataFrame) -> DataFrame:
     )
 
 
+def day_ahead_skill(raw_actual: DataFrame, raw_forecast: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per station: error of the forecast known a day before each slot, and of the last reading known then.
+
+    Whether a forecast was known depends on its own two times only, so the
+    forecasts shrink to one per slot before they meet the observations.  The
+    last known reading is a running maximum along the time of ingestion.  It
+    runs within each station and day, and the days' maxima are carried over in
+    a second, small window, so no task sees the whole history of a station.
+    """
+    known = raw_forecast.where(
+        F.col("temp").isNotNull() & (F.col("ingestion_datetime") <= F.expr("forecast_datetime - INTERVAL 24 HOURS"))
+    )
+    forecasts = known.groupBy("location_id", F.col("forecast_datetime").alias("slot")).agg(
+        F.max_by("temp", F.struct("ingestion_datetime", "forecast_id")).alias("forecast_temp")
+    )
+    targets = observed.where("temp IS NOT NULL").select("location_id", "slot", F.col("temp").alias("actual_temp"))
+    targets = targets.join(forecasts, ["location_id", "slot"]).select(
+        "location_id", F.expr("slot - INTERVAL 24 HOURS").alias("at"), "actual_temp", "forecast_temp"
+    )
+    reading = F.struct("observation_datetime", "ingestion_datetime", "weather_id", "temp").alias("reading")
+    readings = raw_actual.where("temp IS NOT NULL AND observation_datetime IS NOT NULL").select(
+        "location_id", F.col("ingestion_datetime").alias("at"), reading
+    )
+    line = readings.unionByName(targets, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    # At equal times readings come first: what is ingested at the cutoff is known.
+    within = Window.partitionBy("location_id", "day").orderBy("at", F.col("actual_temp").isNotNull())
+    same_day = F.max("reading").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days = line.groupBy("location_id", "day").agg(F.max("reading").alias("top"))
+    before = Window.partitionBy("location_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("location_id", "day", F.max("top").over(before).alias("earlier"))
+    last = F.greatest("same_day", "earlier")
+    found = line.withColumn("same_day", same_day).where("actual_temp IS NOT NULL").join(days, ["location_id", "day"])
+    return (
+        found.withColumn("last_temp", last["temp"])
+        .where("last_temp IS NOT NULL")
+        .groupBy("location_id")
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.avg(F.abs(F.col("actual_temp") - F.col("forecast_temp"))).alias("forecast_error"),
+            F.avg(F.abs(F.col("actual_temp") - F.col("last_temp"))).alias("last_reading_error"),
+        )
+    )
+
+
 def error_by_lead_time(raw_forecast: DataFrame, actual_wide: DataFrame) -> DataFrame:
     """Every on-grid forecast revision against the observed reading of its slot, per whole day of lead.
 
@@ -446,3 +490,8 @@ def celsius_readings_report(spark: SparkSession, folder: str) -> DataFrame:
     """Observed temperatures in Celsius."""
     return celsius_readings(_star(spark, folder).sources.raw_actual)
 
+
+def day_ahead_forecast_skill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Is the day-ahead forecast better than carrying the last known reading forward?"""
+    star = _star(spark, folder)
+    return day_ahead_skill(star.sources.raw_actual, star.sources.raw_forecast, star.actual_latest)

@@ -187,3 +187,30 @@ WHERE actual_temp IS NOT NULL AND forecast_temp IS NOT NULL"""
 
 DAILY_TEMP_VALUES_SQL = f"""WITH {FACT_CTES}
 SELECT location_id, CAST(slot AS DATE) AS day, temp AS v FROM actual_wide WHERE temp IS NOT NULL"""
+
+DAY_AHEAD_FORECAST_SKILL_SQL = f"""WITH {FACT_CTES},
+target AS (
+  SELECT location_id, slot, slot - INTERVAL 24 HOURS AS cutoff, temp FROM actual_wide WHERE temp IS NOT NULL
+),
+forecast AS (
+  SELECT t.location_id, t.slot, f.temp,
+         row_number() OVER (PARTITION BY t.location_id, t.slot
+                            ORDER BY f.ingestion_datetime DESC, f.forecast_id DESC) AS rn
+  FROM target t JOIN raw_weather_forecast f
+    ON f.location_id = t.location_id AND f.forecast_datetime = t.slot AND f.ingestion_datetime <= t.cutoff
+  WHERE f.temp IS NOT NULL
+),
+reading AS (
+  SELECT t.location_id, t.slot,
+         arg_max(r.temp, (r.observation_datetime, r.ingestion_datetime, r.weather_id)) AS temp
+  FROM target t JOIN raw_weather_actual r
+    ON r.location_id = t.location_id AND r.ingestion_datetime <= t.cutoff
+  WHERE r.temp IS NOT NULL AND r.observation_datetime IS NOT NULL
+  GROUP BY t.location_id, t.slot
+)
+SELECT t.location_id, CAST(count(*) AS BIGINT) AS pairs, avg(abs(t.temp - f.temp)) AS forecast_error,
+       avg(abs(t.temp - r.temp)) AS last_reading_error
+FROM target t
+JOIN forecast f ON f.location_id = t.location_id AND f.slot = t.slot AND f.rn = 1
+JOIN reading r ON r.location_id = t.location_id AND r.slot = t.slot
+GROUP BY t.location_id"""

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ntz_literal
-from ..operators.checks import gate
+from ..operators.checks import Check, ChecksFailed, evaluate, gate
 from ..operators.upsert import merge_latest, replace_keys, sync_schema, touched_days
 from ..schemas import ACTUAL_FACT_VALUES, FORECAST_FACT_VALUES, RAW_ACTUAL_FIELDS, RAW_FORECAST_FIELDS
 from ..session import configure, run_folder
@@ -300,6 +300,25 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
     return days
 
 
+def load_gated(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame | None, checks: list[Check]) -> list[dict]:
+    """Load raw rows into the fact, and bring the daily summary up to date only if the checks pass.
+
+    The checks see the whole stored models.  After a failure the summary stays
+    as it is and its days stay recorded, so the next run that passes fills
+    them in, even without new rows (``raw_batch`` None).  Returns the report:
+    one row per check with its number of failures.
+    """
+    if raw_batch is not None:
+        load_raw_batch(wh, spec, raw_batch, daily=None)
+    rows = store_report(wh, evaluate(checks, published(wh, names={c.model for c in checks})))
+    try:
+        gate(rows, checks)
+    except ChecksFailed:
+        return rows
+    refresh_pending(wh, spec)
+    return rows
+
+
 # ---------------------------------------------------------------- published views of a warehouse
 
 
@@ -370,8 +389,6 @@ def run_checks(wh: Warehouse, only: set[str] | None = None, days: list | None =
     Returns the failing non-blocking rows; raises ``ChecksFailed`` when a
     blocking check fails, so the caller's downstream steps do not run.
     """
-    from ..operators.checks import evaluate
-
     models = published(wh, days, only)
     checks = [c for c in quality.declared_checks() if c.model in models and (c.parent is None or c.parent in models)]
     with derived_views_cached(models):
@@ -488,8 +505,6 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     Check failures are stored in the warehouse's ``check_report`` and do
     not stop the build's own result.
     """
-    from ..operators.checks import ChecksFailed
-
     wh, counts = build_star(spark, folder)
     try:
         run_checks(wh)
@@ -512,8 +527,6 @@ def check_suite_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Read the station list with its declared schema, write the staged and published tables, check them."""
-    from ..operators.checks import Check, ChecksFailed, evaluate
-
     wh = new_warehouse(spark, "locations")
     locations = read_table(spark, folder, "locations")
     wh.overwrite("stg_location", locations)
@@ -616,8 +629,6 @@ def load_documents(
     stay recorded, and the next load that passes, or ``refresh_pending``,
     brings their summary up to date.
     """
-    from ..operators.checks import ChecksFailed
-
     load, counts = append_documents(wh, spec, landed, load)
     batch, blocked = wh.read_partitions(spec.raw_table, LOAD_BATCH, [load]), None
     if batch is not None:

@@ -29,10 +29,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_location_seed(spark: SparkSession, path: str) -> DataFrame:
-    """Load a headed CSV station list with its declared schema (a BOM is tolerated)."""
+    """Load a headed CSV station list with its declared schema (a BOM is tolerated).
+
+    Quotes inside a field are doubled; spaces are kept, and an empty field is null.
+    """
     df = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .schema(LOCATIONS)
         .csv(path)
     )

@@ -31,6 +31,8 @@ EXACT = [
     ("location_list", analytics.location_list_report, analytics_sql.LOCATION_LIST_SQL),
     ("batch_preview", analytics.batch_preview_report, analytics_sql.BATCH_PREVIEW_SQL),
     ("celsius_readings", analytics.celsius_readings_report, analytics_sql.CELSIUS_READINGS_SQL),
+    ("day_ahead_forecast_skill", analytics.day_ahead_forecast_skill_report,
+     analytics_sql.DAY_AHEAD_FORECAST_SKILL_SQL),
     ("raw_null_counts", analytics.raw_null_counts_report, analytics_sql.RAW_NULL_COUNTS_SQL),
 ]
 

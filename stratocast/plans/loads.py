@@ -26,7 +26,7 @@ batch, or re-running one that failed half way, leaves the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -378,32 +378,50 @@ def natural_fact(wh: Warehouse, spec: FactSpec) -> DataFrame:
     return facts.natural(wh.read(spec.name), spec.values)
 
 
-def run_checks(wh: Warehouse, only: set[str] | None = None, days: list | None = None) -> list:
+def run_checks(
+    wh: Warehouse, only: set[str] | None = None, days: list | None = None, severities: Mapping[str, str] | None = None
+) -> list:
     """Evaluate the declared checks on the stored models, store the report, and gate on it.
 
-    ``only`` limits the checks to the named models (a load checks what it
-    changed: the dimensions and its fact).  ``days`` further limits the
-    fact to the day partitions a load touched: a fact key determines its
+    ``only`` limits the checks to the named models.  ``days`` further limits
+    a fact to the day partitions a load touched: a fact key determines its
     day, so uniqueness and every other fact check can only have changed
     there, and the checks read the batch's days rather than the history.
+    ``severities`` says which checks block, where that differs from what is
+    declared (``quality.with_severities``).
     Returns the failing non-blocking rows; raises ``ChecksFailed`` when a
     blocking check fails, so the caller's downstream steps do not run.
     """
     models = published(wh, days, only)
-    checks = [c for c in quality.declared_checks() if c.model in models and (c.parent is None or c.parent in models)]
+    checks = [
+        c
+        for c in quality.with_severities(quality.declared_checks(), severities)
+        if c.model in models and (only is None or c.model in only) and (c.parent is None or c.parent in models)
+    ]
     with derived_views_cached(models):
         rows = store_report(wh, evaluate(checks, models))
     return gate(rows, checks)
 
 
+def check_grown_dimensions(wh: Warehouse, severities: Mapping[str, str] | None = None) -> list:
+    """``run_checks`` on the dimensions that a load extends, before its fact rows refer to them."""
+    return run_checks(wh, {"dim_datetime", "dim_weather_condition"}, severities=severities)
+
+
 def store_report(wh: Warehouse, report: DataFrame) -> list[dict]:
-    """Evaluate a check report (one row per check, a bounded list) and store it as ``check_report``.
+    """Evaluate a check report (one row per check, a bounded list) and store it in ``check_report``.
 
-    The report is collected rather than coalesced into one partition, so
-    the checks' final aggregates keep running in parallel.
+    The table keeps the latest result of every check, so a run of some
+    checks leaves the results of the others.  The report is collected rather
+    than coalesced into one partition, so the checks' final aggregates keep
+    running in parallel.
     """
     rows = [r.asDict() for r in report.collect()]
-    wh.overwrite("check_report", wh.spark.createDataFrame(rows, report.schema).coalesce(1))
+    name = lambda r: (r["model"], r["test"], r["column_name"])
+    stored, new = wh.read("check_report"), {name(r) for r in rows}
+    others = [r.asDict() for r in stored.collect()] if stored is not None else []
+    latest = [r for r in others if name(r) not in new] + rows
+    wh.overwrite("check_report", wh.spark.createDataFrame(latest, report.schema).coalesce(1))
     return rows
 
 
@@ -619,24 +637,33 @@ def append_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame, load: str
 
 
 def load_documents(
-    wh: Warehouse, spec: FactSpec, landed: DataFrame, raise_on_block: bool = True, load: str | None = None
+    wh: Warehouse,
+    spec: FactSpec,
+    landed: DataFrame,
+    raise_on_block: bool = True,
+    load: str | None = None,
+    severities: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
-    """Load landed documents: quarantine, raw log, dimensions, fact upsert, checks, daily summary.
+    """Load landed documents: quarantine, raw log, dimensions and their checks, fact upsert and its checks, summary.
 
     Returns the row count of each step.  When a blocking check fails, the
-    daily summary is not refreshed and ``ChecksFailed`` is raised (after the
-    counts are taken) unless ``raise_on_block`` is false.  The load's days
-    stay recorded, and the next load that passes, or ``refresh_pending``,
-    brings their summary up to date.
+    steps after it don't run and ``ChecksFailed`` is raised (after the
+    counts are taken) unless ``raise_on_block`` is false; ``severities``
+    says which checks block, as in ``run_checks``.  After a failure in a
+    dimension the fact is as it was: mend the dimension and run the load
+    again, which replaces its own raw rows.  After a failure in the fact the
+    load's days stay recorded, and the next load that passes, or
+    ``refresh_pending``, brings their summary up to date.
     """
     load, counts = append_documents(wh, spec, landed, load)
     batch, blocked = wh.read_partitions(spec.raw_table, LOAD_BATCH, [load]), None
     if batch is not None:
         dims = extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
-        days = upsert_fact(wh, spec, batch, dims)
-        mark_pending(wh, spec, days)
         try:
-            run_checks(wh, only={spec.name}, days=days)
+            check_grown_dimensions(wh, severities)
+            days = upsert_fact(wh, spec, batch, dims)
+            mark_pending(wh, spec, days)
+            run_checks(wh, only={spec.name}, days=days, severities=severities)
             refresh_pending(wh, spec)
         except ChecksFailed as failure:
             blocked = failure

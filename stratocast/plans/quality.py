@@ -6,11 +6,15 @@ grid) are blocking.  Checks that measure known gaps of the source data —
 null measures from the feed, stations missing from the location table,
 coordinates or country codes the station list lacks, forecast steps
 without a precipitation probability, and per-step ingestion stamps — only
-warn, so they are reported without stopping downstream loads.
+warn, so they are reported without stopping downstream loads.  Loads take
+other severities as a setting (``with_severities``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ..operators.checks import Check, evaluate
@@ -93,6 +97,15 @@ def declared_checks() -> list[Check]:
     return checks
 
 
+def with_severities(checks: list[Check], severities: Mapping[str, str] | None) -> list[Check]:
+    """The checks with other severities, ``error`` (blocks) or ``warn``, by ``model.test.column_name``."""
+    given = dict(severities or {})
+    changed = [replace(c, severity=given.pop(f"{c.model}.{c.test}.{c.column_name}", c.severity)) for c in checks]
+    if given:
+        raise ValueError(f"no such checks: {sorted(given)}")
+    return changed
+
+
 def check_report(models: dict[str, DataFrame]) -> DataFrame:
     """Evaluate every declared check over the given models: one row per check."""
     return evaluate(declared_checks(), models)

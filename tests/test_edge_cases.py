@@ -18,7 +18,7 @@ from stratocast.functions import (
 from stratocast.operators.checks import Check, ChecksFailed, evaluate, gate
 from stratocast.operators.incremental import after_mark
 from stratocast.operators.upsert import sync_schema
-from stratocast.plans import dimensions, facts, loads, summaries
+from stratocast.plans import dimensions, facts, loads, quality, summaries
 from stratocast.schemas import RAW_ACTUAL, RAW_ACTUAL_FIELDS, RAW_FORECAST, RAW_FORECAST_FIELDS
 from stratocast.sources.warehouse import Warehouse
 
@@ -235,5 +235,15 @@ def test_blocking_check_failure_stops_the_daily_summary(spark, tmp_path):
         loads.load_documents(wh, loads.ACTUAL, landed)
     report = {(r.model, r.test, r.column_name): r.failures for r in wh.read("check_report").collect()}
     assert report[("dim_datetime", "unique", "date")] == 1
+    assert [r.temp for r in wh.read("fact_weather_actual").collect()] == [1.0]
     daily = {r.date: r.avg_temp for r in wh.read("fact_daily_temp").collect()}
     assert daily == {T(2025, 3, 1): Decimal("1.00")}
+
+
+def test_callers_choose_which_checks_block():
+    checks = {f"{c.model}.{c.test}.{c.column_name}": c.severity
+              for c in quality.with_severities(quality.declared_checks(), {"fact_weather_actual.not_null.temp": "error"})}
+    assert checks["fact_weather_actual.not_null.temp"] == "error"
+    assert checks["fact_weather_forecast.not_null.temp"] == "warn"
+    with pytest.raises(ValueError):
+        quality.with_severities(quality.declared_checks(), {"fact_weather_actual.not_null.tmp": "error"})

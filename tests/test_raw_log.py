@@ -67,8 +67,12 @@ def test_days_of_a_blocked_load_are_summarised_by_the_next(spark, monkeypatch):
     before = wh.read("fact_daily_temp")
     before = before.count() if before is not None else 0
 
-    def blocked(*args, **kwargs):
-        raise ChecksFailed([])
+    run_checks = loads.run_checks
+
+    def blocked(wh, only, **kwargs):
+        if loads.ACTUAL.name in only:
+            raise ChecksFailed([])
+        return run_checks(wh, only, **kwargs)
 
     with monkeypatch.context() as patch:
         patch.setattr(loads, "run_checks", blocked)

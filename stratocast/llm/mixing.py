@@ -31,7 +31,7 @@ from .text import free_name, once, word_array
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Documents settled by one task, and open fractions settled by one task of the next level.
-BLOCK = 50_000
+BLOCK = 2_000
 FAN_IN = 1_000
 # Up to so many sources their table is sent to every task, so that a busy source needs no task of its own.
 BROADCAST_SOURCES = 100_000

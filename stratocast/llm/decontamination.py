@@ -2,12 +2,13 @@
 
 Texts are reduced to templates: words in lower case, with numbers, units after
 numbers, and names (capitalised words inside a sentence) replaced by a
-placeholder of their type.  The templates' windows are joined by hash, and a
-document holds a benchmark item if it has enough of the item's windows.  The
-slots, what the placeholders stand for, must then be consistent: within a
-match one value of the item always corresponds to one value of the document.
-So a question whose "3 km" became "5 km" throughout is found, while a text
-that only has the same sentence pattern with unrelated values is not.
+placeholder of their type.  The templates' windows are joined by hash.
+
+A document holds a benchmark item if it has enough of the item's windows word
+for word, or enough of them with consistent slots: around one place of the
+document, one value of the item always corresponds to one value of the
+document.  So a question whose "3 km" became "5 km" throughout is found, while
+a text that only has the same sentence pattern with unrelated values is not.
 
 Most documents share no window with any benchmark.  A filter of fixed size,
 made from the benchmark's hashes, drops windows early; the join decides.
@@ -19,6 +20,8 @@ once: an item is reported under the smallest id with its text.
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,8 +47,11 @@ NUMBER, UNIT, NAME = (np.uint64(x) for x in (0x1F3D5B79, 0x2F3D5B79, 0x3F3D5B79)
 _UNIT_HASHES = np.sort(Tokens([" ".join(UNITS).encode()]).hashes)
 
 
-def _templates(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all windows: text index, place, template hash; and for all tokens the slot value, zero for plain words."""
+def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the wanted windows: text index, place, hash, hash of the plain words, slots, and slots behind placeholders.
+
+    Slots are zero for plain words.
+    """
     t = Tokens(texts)
     words = np.flatnonzero(~t.symbol)
     start, end, doc, own = t.start[words], t.end[words], t.doc[words], t.hashes[words]
@@ -60,20 +66,39 @@ def _templates(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray,
     inside = np.zeros(len(words), bool)
     inside[1:] = (t.data[end[:-1]] == 32) & (start[1:] == end[:-1] + 1)
     name = capital & inside & ~number
-    slots = np.where(number | unit | name, own, np.uint64(0))
-    template = np.select([number, unit, name], [NUMBER, UNIT, NAME], own)
     count = max(len(words) - window + 1, 0)
-    rolled = np.zeros(count, np.uint64)
-    for i in range(window):
-        rolled = (rolled ^ (rolled >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + template[i : i + count]
     whole = np.flatnonzero(doc[:count] == doc[window - 1 : window - 1 + count]) if count else np.zeros(0, np.int64)
-    return doc[whole], whole, rolled[whole], slots
+
+    def rolled(template: np.ndarray) -> np.ndarray:
+        out = np.zeros(count, np.uint64)
+        for i in range(window):
+            out = (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + template[i : i + count]
+        return out[whole]
+
+    # Places in different texts are far apart, also if the texts share an id.
+    text = np.array([zlib.crc32(x) << 30 for x in texts], np.int64) - np.searchsorted(doc, np.arange(len(texts)))
+    place, plain, before = whole + text[doc[whole]], rolled(own), None
+    slots = np.where(number | unit | name, own, np.uint64(0))
+    for template, values in (
+        (np.select([number, unit, name], [NUMBER, UNIT, NAME], own), slots),
+    ):
+        hashes = rolled(template)
+        new = np.flatnonzero(hashes != before) if before is not None else np.arange(len(whole))
+        if wanted is not None:
+            bit = hashes[new] % np.uint64(FILTER_BITS)
+            new = new[(wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        at = whole[new, None] + np.arange(window)
+        yield doc[whole[new]], place[new], hashes[new], plain[new], slots[at], values[at]
+        before = hashes
 
 
 def windows(texts: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``place``, ``hash`` and ``slots`` for the template windows of ``id``, ``text``.
+    """The template windows of ``id``, ``text``.
 
-    ``wanted`` is a packed bit filter of hashes; others are dropped.
+    ``hash`` is that of the template, ``unit`` that of the plain words.
+    ``slots`` has the window's numbers, units and names, ``hidden`` those that
+    the template has placeholders for.  ``wanted`` is a packed bit filter of
+    hashes; others are dropped.
     """
     spark = texts.sparkSession
     shared = None if wanted is None else spark.sparkContext.broadcast(wanted)
@@ -82,24 +107,13 @@ def windows(texts: DataFrame, window: int, wanted: np.ndarray | None = None) ->
         for batch in batches:
             ids, bodies = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             for a, b in slices(bodies):
-                doc, at, hashes, slots = _templates(bodies[a:b], window)
-                if shared is not None:
-                    bit = hashes % np.uint64(FILTER_BITS)
-                    hit = (shared.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
-                    doc, at, hashes = doc[hit == 1], at[hit == 1], hashes[hit == 1]
-                values = slots[at[:, None] + np.arange(window)].view(np.int64).ravel()
-                offsets = np.arange(0, len(values) + 1, window, dtype=np.int32)
-                yield pa.record_batch(
-                    [
-                        pa.array(ids[a:b][doc]),
-                        pa.array(at.astype(np.int64)),
-                        pa.array(hashes.view(np.int64)),
-                        pa.ListArray.from_arrays(offsets, pa.array(values)),
-                    ],
-                    ["id", "place", "hash", "slots"],
-                )
-
-    return texts.mapInArrow(run, "id long, place long, hash long, slots array<bigint>")
+                for doc, place, hashes, units, *values in _templates(bodies[a:b], window, shared and shared.value):
+                    offsets = pa.array(np.arange(0, len(doc) * window + 1, window, dtype=np.int32))
+                    columns = [pa.array(x) for x in (ids[a:b][doc], place, hashes.view(np.int64), units.view(np.int64))]
+                    columns += [pa.ListArray.from_arrays(offsets, pa.array(v.view(np.int64).ravel())) for v in values]
+                    yield pa.record_batch(columns, ["id", "place", "hash", "unit", "slots", "hidden"])
+
+    return texts.mapInArrow(run, "id long, place long, hash long, unit long, slots array<bigint>, hidden array<bigint>")
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
@@ -112,6 +126,60 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     return out
 
 
+def units_held(item: dict[str, np.ndarray], doc: dict[str, np.ndarray], least: float) -> tuple[int, int]:
+    """How many of an item's different windows a document has: word for word, and with consistent slots.
+
+    The second is the most around one place of the document, and exact if it
+    is at least ``least``.  Both have only windows whose hashes they share.
+    """
+    order = np.lexsort((doc["place"], doc["hash"]))
+    doc = {name: values[order] for name, values in doc.items()}
+    low, high = (np.searchsorted(doc["hash"], item["hash"], side).tolist() for side in ("left", "right"))
+    rows = list(zip(item["place"].tolist(), item["unit"].tolist(), item["slots"], low, high))
+    same = {u for _, u, slots, a, b in rows if ((doc["hidden"][a:b] == 0) | (doc["hidden"][a:b] == slots)).all(1).any()}
+    count = Counter()
+    for _, unit, _, a, b in rows:
+        count[unit] += b - a
+    if len(same) == len(count):
+        return len(same), len(same)
+
+    def consistent(start: int) -> int:
+        # For each window of the item, its occurrence nearest to where it is expected.
+        nearest = {}
+        for place, unit, slots, a, b in rows:
+            k = a + int(np.searchsorted(doc["place"][a:b], start + place))
+            for k in range(max(k - 1, a), min(k + 1, b)):
+                away = abs(int(doc["place"][k]) - start - place)
+                if place not in nearest or away < nearest[place][0]:
+                    nearest[place] = away, unit, slots, k
+        pairs = []
+        for _, unit, slots, k in nearest.values():
+            ours = np.where(doc["hidden"][k] == 0, slots, doc["hidden"][k])
+            pairs.append((unit, [p for p in zip(slots.tolist(), ours.tolist()) if p[0]]))
+        # A value of the item stands for what it mostly does; windows with anything else don't count.
+        usual = dict(p for p, _ in reversed(Counter(p for _, own in pairs for p in own).most_common()))
+        return len({unit for unit, own in pairs if all(usual[theirs] == ours for theirs, ours in own)})
+
+    # Whatever has enough windows has one of the rarest, so only their places can be those of the item.
+    spare = max(int(len(count) - least), 0)
+    rare = set(sorted(count, key=count.get)[: spare + 1])
+    most = 0
+    for start in np.unique(np.concatenate([doc["place"][a:b] - place for place, unit, _, a, b in rows if unit in rare])).tolist():
+        most = max(most, consistent(start))
+        if most == len(count):
+            break
+    return len(same), most
+
+
+def _fields(rows: pa.StructArray) -> dict[str, np.ndarray]:
+    """A list of structs as arrays, lists as rows of a matrix."""
+    out = {}
+    for field, values in zip(rows.type, rows.flatten()):
+        nested = pa.types.is_list(field.type)
+        out[field.name] = values.flatten().to_numpy().reshape(len(rows), -1) if nested else values.to_numpy()
+    return out
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
     """Documents and the benchmark items they hold.
 
@@ -125,28 +193,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     own = windows(items, window).withColumnRenamed("id", "item_id").checkpoint()
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), utf8(F.col("text")).alias("text"))
     found = windows(texts, window, hash_filter(own.select("hash")))
-    # Windows of the item count once, wherever and however often the document has them.
-    item = own.select("hash", "item_id", F.col("slots").alias("item_slots"))
-    pairs = found.select(F.col("id").alias("doc_id"), "hash", "slots").join(item, "hash")
-    seen = pairs.groupBy("doc_id", "item_id", "hash", "slots", "item_slots").agg(F.lit(1).alias("one"))
-    totals = own.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
-    covered = (
-        seen.groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("hash").alias("n"), F.max((F.col("slots") != F.col("item_slots")).cast("int")).alias("changed"))
-        .join(totals, "item_id")
-        .where(F.col("n") >= F.col("windows") * share)
-    )
-    # One value of an item must stand for one value of the document, but for single strays.
-    slot = seen.where("exists(item_slots, x -> x != 0)").select(
-        "doc_id", "item_id", F.inline(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")))
-    )
-    slot = slot.where("theirs != 0").distinct()
-    values = slot.groupBy("doc_id", "item_id").agg(F.count("*").alias("mapped"), F.countDistinct("theirs").alias("values"))
-    return (
-        covered.join(values, ["doc_id", "item_id"], "left")
-        .where("mapped IS NULL OR changed = 0 OR mapped <= values")
-        .select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share"), (F.col("changed") == 1).alias("reworded"))
+    # Windows that an item repeats are joined once.
+    totals = own.groupBy("item_id").agg(F.countDistinct("unit").alias("windows"))
+    item = own.groupBy("item_id", "hash").agg(F.collect_list(F.struct("hash", "place", "unit", "slots")).alias("theirs"))
+    ours = F.struct("hash", "place", "hidden").alias("ours")
+    pairs = found.select(F.col("id").alias("doc_id"), "hash", ours).join(item.join(totals, "item_id"), "hash")
+    shared = pairs.groupBy("doc_id", "item_id", "windows").agg(
+        F.flatten(F.collect_set("theirs")).alias("theirs"), F.collect_set("ours").alias("ours")
     )
+    shared = shared.where(F.size(F.array_distinct("theirs.unit")) >= F.col("windows") * share)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, item_id, total, theirs, ours in zip(*batch.columns):
+                least = total.as_py() * share
+                same, most = units_held(_fields(theirs.values), _fields(ours.values), least)
+                if max(same, most) >= least:
+                    rows.append((doc_id.as_py(), item_id.as_py(), max(same, most) / total.as_py(), most > same))
+            columns = list(zip(*rows)) or [()] * 4
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.bool_()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "share", "reworded"])
+
+    return shared.mapInArrow(run, "doc_id long, item_id long, share double, reworded boolean")
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -185,6 +185,18 @@ def test_benchmark_passages_are_found_with_other_numbers(spark, none):
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_repeated_patterns_are_found(spark):
+    draw = random.Random(5)
+    rice = "Anna buys 3 kg of rice at the market and then her brother buys 5 kg of rice at the shop so how much is it"
+    items = spark.createDataFrame([(1, rice)], "item_id long, text string")
+    other = rice.replace("3", "7").replace("5", "8")
+    swapped = rice.replace("her brother buys", "her very own brother buys").replace("3", "7")
+    bodies = [rice, rice + ". " + prose(draw, 30) + " and he buys 9 kg of rice at the market", rice + ". " + other, other, swapped]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
+    found = {r.doc_id: r.reworded for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {0: False, 1: False, 2: False, 3: True, 4: True}
+
+
 def test_longest_url_rule_wins(spark):
     cases = {
         "https://Example.org/es/1?x": ("example.org", "/es/1", "example.org/es/", "block"),

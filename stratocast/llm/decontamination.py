@@ -2,7 +2,9 @@
 
 Texts are reduced to templates: words in lower case, with numbers, units after
 numbers, and names (capitalised words inside a sentence) replaced by a
-placeholder of their type.  The templates' windows are joined by hash.
+placeholder of their type.  The templates' windows are joined by hash, and so
+are windows with names or all words left as they are, since a copy in other
+letter case has no capitals to tell names by.
 
 A document holds a benchmark item if it has enough of the item's windows word
 for word, or enough of them with consistent slots: around one place of the
@@ -50,7 +52,9 @@ _UNIT_HASHES = np.sort(Tokens([" ".join(UNITS).encode()]).hashes)
 def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
     """For the wanted windows: text index, place, hash, hash of the plain words, slots, and slots behind placeholders.
 
-    Slots are zero for plain words.
+    Comes once with all placeholders, then without those for names, then
+    without any, each time for the windows that this changes.  Slots are zero
+    for plain words.
     """
     t = Tokens(texts)
     words = np.flatnonzero(~t.symbol)
@@ -81,6 +85,8 @@ def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> It
     slots = np.where(number | unit | name, own, np.uint64(0))
     for template, values in (
         (np.select([number, unit, name], [NUMBER, UNIT, NAME], own), slots),
+        (np.select([number, unit], [NUMBER, UNIT], own), np.where(name, np.uint64(0), slots)),
+        (own, np.zeros_like(slots)),
     ):
         hashes = rolled(template)
         new = np.flatnonzero(hashes != before) if before is not None else np.arange(len(whole))
@@ -93,7 +99,7 @@ def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> It
 
 
 def windows(texts: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """The template windows of ``id``, ``text``.
+    """The windows of ``id``, ``text``, with and without placeholders.
 
     ``hash`` is that of the template, ``unit`` that of the plain words.
     ``slots`` has the window's numbers, units and names, ``hidden`` those that

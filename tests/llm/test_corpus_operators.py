@@ -197,6 +197,15 @@ def test_benchmark_passages_with_repeated_patterns_are_found(spark):
     assert found == {0: False, 1: False, 2: False, 3: True, 4: True}
 
 
+def test_benchmark_passages_are_found_in_other_letter_case(spark):
+    text = "Im alten Hafen von Hamburg liegen 4 Schiffe und der Kapitän zählt jeden Morgen die Kisten auf dem Deck vor der Abfahrt"
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    bodies = [text, text.lower(), text.upper(), text.lower().replace("4", "7"), text.lower().replace("schiffe", "boote").replace("morgen", "tag")]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
+    found = {r.doc_id: r.reworded for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {0: False, 1: False, 2: False, 3: True}
+
+
 def test_longest_url_rule_wins(spark):
     cases = {
         "https://Example.org/es/1?x": ("example.org", "/es/1", "example.org/es/", "block"),

@@ -42,44 +42,73 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>[^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+)>|<[!?][^>]*>",
     re.I | re.S,
 )
-ATTRIBUTES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""", re.I)
+ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = set("div section aside nav header footer form ul ol dl table figure details".split())
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr caption figcaption address summary".split())
 BLOCKS = CONTAINERS | TEXT_BLOCKS | {"article", "main", "body", "html", "hr", "head", "tbody", "thead", "fieldset"}
 APART = {"td", "th", "br"}
 DROPPED = set("head nav footer aside form menu dialog".split())
-DROPPED_NAMES = set(
+# Reader comments and links to other articles, which often are articles themselves.
+OTHERS = "comment comments disqus reply replies respond related"
+DROPPED_NAMES = (
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice popup modal "
-    "overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments disqus reply replies "
-    "respond share sharing social related newsletter subscribe subscription signup login search form widget "
-    "contentinfo complementary dialog alert".split()
+    "overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer share sharing social newsletter subscribe "
+    f"subscription signup login search form widget contentinfo complementary dialog alert {OTHERS}"
 )
+# What such names are combined with; in other combinations, as "no-sidebar" or "long-form", they mean something else.
+BEFORE = "site main page top bottom global primary secondary article post entry story blog"
+AFTER = "area section list box block wrapper wrap container inner bar link links item items button buttons post posts icons"
+
+
+def _names(words: str) -> re.Pattern:
+    """Matches a whole class, id or role that is one of some words, or one combined with usual others."""
+    before, own, after = ("|".join(x.split()) for x in (BEFORE, words, f"{AFTER} {DROPPED_NAMES}"))
+    return re.compile(rf"[^a-z]*(?:(?:{before})[^a-z]+)*(?:{own})(?:[^a-z]+(?:{after}))*[^a-z]*")
+
+
+OTHERS_NAMED, DROPPED_NAMED, HEADER_NAMED = _names(OTHERS), _names(DROPPED_NAMES), _names("header")
+INVISIBLE = re.compile(r"\bvisibility\s*:\s*hidden", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "start", "parent", "dropped", "article", "hash")
+    __slots__ = ("tag", "start", "parent", "dropped", "named", "other", "holds", "article", "hash")
 
-    def __init__(self, tag: str, start: int, parent: _Element | None, dropped: bool):
+    def __init__(self, tag: str, start: int, parent: _Element | None, rest: str):
         self.tag, self.start, self.parent, self.hash = tag, start, parent, None
-        self.dropped = dropped or bool(parent and parent.dropped)
         own = tag if tag in ("article", "main") else None
+        inside = bool(parent and parent.article)
+        self.dropped = tag in DROPPED or (tag == "header" and not inside)
+        self.named = self.other = self.holds = False
+        if rest and tag not in ("html", "body", "main"):
+            self._read(rest, inside)
+        self.other = self.other or bool(parent and parent.other)
         self.article = (parent and parent.article) or own
         if own == "article":
             self.article = own
-
-
-def _boilerplate(tag: str, rest: str, inside: bool) -> bool:
-    """Whether an element says of itself that it isn't main text."""
-    if tag in DROPPED or (tag == "header" and not inside):
-        return True
-    if tag in ("html", "body", "main") or not rest:
-        return False
-    for name, *values, hidden in ATTRIBUTES.findall(rest):
-        words = re.split(r"[^a-z]+", "".join(values).lower())
-        if hidden or not DROPPED_NAMES.isdisjoint(words) or ("header" in words and not inside):
-            return True
-    return False
+            # What holds an article isn't boilerplate, whatever its name.
+            holder = None if self.other else self
+            while holder and not holder.holds:
+                holder.holds, holder = True, holder.parent
+
+    def _read(self, rest: str, inside: bool) -> None:
+        """Take from the attributes what the element says of itself."""
+        for name, *values in ATTRIBUTES.findall(rest):
+            name, value = name.lower(), "".join(values)
+            if name == "hidden" or (name == "style" and INVISIBLE.search(value)):
+                self.dropped = True
+            elif name in ("class", "id", "role"):
+                for word in value.lower().split():
+                    if DROPPED_NAMED.fullmatch(word):
+                        self.named = True
+                        self.other = self.other or bool(OTHERS_NAMED.fullmatch(word))
+                    elif not inside and HEADER_NAMED.fullmatch(word):
+                        self.named = True
+
+    @property
+    def boilerplate(self) -> bool:
+        """Whether the element says of itself that it isn't main text."""
+        return self.dropped or (self.named and not self.holds)
 
 
 def outline(page: str) -> tuple[list[tuple[str, _Element | None]], list[_Element]]:
@@ -125,8 +154,7 @@ def outline(page: str) -> tuple[list[tuple[str, _Element | None]], list[_Element
                 while top is not ending.parent:
                     close(top, m.start())
                     top = top.parent
-        inside = bool(top and top.article)
-        top = _Element(tag, m.start(), top, _boilerplate(tag, m["rest"], inside))
+        top = _Element(tag, m.start(), top, m["rest"])
     if at < len(page):
         pieces.append((page[at:], top))
     while top:
@@ -147,7 +175,7 @@ def main_text(page: str, templates: set[int]) -> str:
             element = element.parent
         state = gone[element]
         for inner in reversed(chain):
-            state = gone[inner] = state or inner.dropped or inner.hash in templates
+            state = gone[inner] = state or inner.boilerplate or inner.hash in templates
         return state
 
     kept = [(text, e.article if e else None) for text, e in pieces if text is None or not deleted(e)]

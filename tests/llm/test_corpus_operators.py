@@ -257,6 +257,29 @@ def test_page_text_of_broken_and_deep_markup():
     assert html.main_text(article, set()) == "Head\n\nOne two\n\n3 < 4"
 
 
+@pytest.mark.parametrize(
+    "tag",
+    [
+        'div style="overflow:hidden"',
+        'div aria-hidden="false"',
+        'a href="/hidden-valley"',
+        'div class="content no-sidebar"',
+        "div class=long-form",
+        'article class="post category-social"',
+        'article class="widget"',
+    ],
+)
+def test_page_text_keeps_what_only_sounds_like_boilerplate(tag):
+    assert html.main_text(f"<body><{tag}><p>Text</p></{tag.split()[0]}></body>", set()) == "Text"
+
+
+def test_page_text_leaves_out_what_is_named_boilerplate():
+    for name in ("class='site-footer x'", "id=comments", "class='cookie-banner'", "class='ad-3'", "hidden", "role='navigation'", "class='page-header'"):
+        assert html.main_text(f"<div {name}>No</div><p>Text</p>", set()) == "Text"
+    page = "<div class='widget'><article>Text</article></div><div class='comments-area'><article class='comment'>No</article></div>"
+    assert html.main_text(page, set()) == "Text"
+
+
 @pytest.mark.parametrize("module, column, bad", [(toxicity, "toxic", "grumblesnatch"), (quality, "quality", "### %%")])
 def test_classifiers_tell_held_out_documents_apart(spark, none, module, column, bad):
     draw = random.Random(4)

@@ -31,7 +31,6 @@ from .text import utf8
 from .urls import host_and_path
 
 MIN_PAGES = 10
-MIN_SHARE = 0.02
 # Up to so many templates in all and for one host, pages meet them without being shuffled.
 FEW_TEMPLATES, FEW_PER_HOST = 500_000, 1_000
 
@@ -211,11 +210,11 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every page.
 
     A subtree is a template if it recurs on at least ``min_pages`` different
-    pages of its host and on at least ``min_share`` of them.
+    pages of its host, however many others the host has.
     """
     checkpoint_root(pages.sparkSession)
     host = F.xxhash64(host_and_path(F.col("url"))[0])
@@ -227,9 +226,8 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN
     ).withColumn("page", F.xxhash64("host", "html"))
     found = own.select("host", "page", "html").mapInArrow(_subtrees, "host long, page long, subtree long").distinct()
     found = found.checkpoint()
-    sites = own.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    many = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    templates = many.join(sites, "host").where(F.col("n") >= F.col("pages") * min_share).select("host", "subtree")
+    many = found.groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    templates = many.where(F.col("n") >= min_pages).select("host", "subtree")
     templates = templates.checkpoint()
     total, most = templates.groupBy("host").count().agg(F.sum("count"), F.max("count")).first()
     if (total or 0) <= FEW_TEMPLATES and (most or 0) <= FEW_PER_HOST:

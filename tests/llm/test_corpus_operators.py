@@ -250,6 +250,13 @@ def test_page_text_without_templates(spark, monkeypatch, few):
     assert html.extract(pages.limit(0)).count() == 0
 
 
+def test_templates_of_large_hosts_are_left_out(spark):
+    bar = "<div>Read our daily letter</div>"
+    rows = [(i, f"http://a.org/{i}", f"<body>{bar if i < 12 else ''}<p>Text {i}</p></body>") for i in range(1000)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {i}" for i in range(1000)}
+
+
 def test_page_text_of_broken_and_deep_markup():
     deep = "<div>" * 3000 + "in<" + "</div>" * 3000
     assert html.main_text(deep, set()) == "in<"

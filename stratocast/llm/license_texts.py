@@ -1,4 +1,9 @@
-"""Licence texts and notices, by SPDX identifier, and spellings that count as equal."""
+"""Licence texts and notices, by SPDX identifier, and spellings that count as equal.
+
+Long texts are files in ``license_files``, named by their identifier.
+"""
+
+from importlib.resources import files
 
 SPELLINGS = {
     "licence": "license",
@@ -31,7 +36,13 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "ISC": ["ISC License", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License", "Zero-Clause BSD"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
 }
+# Alone on a line these mean the institute or the library.
+NOT_ALONE = {"ISC", "Zlib"}
+
 NOTICES = [
     "{}",
     "Licensed under {}.",
@@ -112,3 +123,22 @@ software.
 3. This notice may not be removed or altered from any source distribution.
 """,
 }
+LONG_TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("license_files").iterdir()}
+TEXTS |= LONG_TEXTS
+
+# Copies often leave out what stands before the terms, up to two paragraphs, or what follows them.
+LEADING_PARAGRAPHS = 2
+ENDS = ["END OF TERMS AND CONDITIONS", "ADDENDUM: How to use", "Exhibit A - Source Code Form", "EXHIBIT A -Mozilla"]
+
+
+def copies(license: str) -> set[str]:
+    """The text of a licence as it is usually copied: with and without its title, preliminaries and appendix."""
+    text = TEXTS[license].strip()
+    if license not in LONG_TEXTS:
+        return {text} | {f"{title}\n{text}" for title in [license, f"{license} License", *NAMES[license]]}
+    wholes = {text}
+    for end in ENDS:
+        terms, found, _ = text.partition(end)
+        if found:
+            wholes |= {terms, terms + end}
+    return {whole.split("\n\n", n)[-1] for whole in wholes for n in range(LEADING_PARAGRAPHS + 1)}

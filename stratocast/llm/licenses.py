@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .license_texts import NAMES, NOTICES, SPELLINGS, TEXTS
+from .license_texts import NAMES, NOT_ALONE, NOTICES, SPELLINGS, TEXTS, copies
 
 COPYRIGHT_LINE = r"^\W*(copyright|©|\(c\)|all rights reserved)(?!\s+(notice|holder|law|owner))"
 
@@ -35,10 +35,11 @@ def normalised_lines(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``digest`` and ``license`` of every known text and notice."""
-    texts = list(TEXTS.items())
+    texts = [(license, text) for license in TEXTS for text in copies(license)]
     for license, names in NAMES.items():
         for notice in NOTICES:
-            texts += [(license, notice.format(a + n)) for n in [license, *names] for a in ("", "the ")]
+            own = [n for n in [license, *names] if notice != "{}" or n not in NOT_ALONE]
+            texts += [(license, notice.format(a + n)) for n in own for a in ("", "the ")]
     table = spark.createDataFrame(texts, "license string, text string")
     # Wrapped lines of a licence text count as one.
     whole = F.array_join(normalised_lines(F.col("text")), " ")

@@ -236,6 +236,19 @@ def test_licences_are_recognised_in_other_spellings(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_whole_licence_texts_are_recognised_with_and_without_title(spark):
+    text = licenses.TEXTS
+    titles = {"ISC": "ISC License", "Zlib": "zlib License", "0BSD": "BSD Zero Clause License", "MIT": "MIT License"}
+    bodies = text | {f"{n} titled": f"{title}\n\nCopyright (c) 2020 A. Person\n{text[n]}" for n, title in titles.items()}
+    apache = text["Apache-2.0"]
+    bodies["Apache-2.0 terms"] = apache[apache.index("TERMS AND") : apache.index("APPENDIX:")]
+    gpl = text["GPL-3.0-only"]
+    bodies["GPL-3.0-only untitled"] = gpl[gpl.index("Copyright (C)") :]
+    docs = spark.createDataFrame(list(enumerate([*bodies.values(), "zlib"])), "doc_id long, text string")
+    got = {r.doc_id: r.text_license for r in licenses.scan_licenses(docs).collect()}
+    assert len(text) > 15 and [got[i] for i in range(len(got))] == [n.split()[0] for n in bodies] + [None]
+
+
 @pytest.mark.parametrize("few", [0, 1000])
 def test_page_text_without_templates(spark, monkeypatch, few):
     monkeypatch.setattr(html, "FEW_PER_HOST", few)

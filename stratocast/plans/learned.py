@@ -180,7 +180,8 @@ def condition_classifier(raw_actual: DataFrame, split_at=None, trees: int = 40,
     """Train a random forest on readings before ``split_at`` and label every reading from then on.
 
     ``split_at`` defaults to 80% of the way through the observed time span
-    (a scalar aggregate), so later readings are always held out.  Returns
+    (a scalar aggregate), so later readings are always held out, and so are
+    those without an observation time.  Returns
     ``weather_id, condition, predicted_condition`` for the held-out readings
     (``condition`` is the observed name, or null where it is missing).
     """
@@ -188,12 +189,12 @@ def condition_classifier(raw_actual: DataFrame, split_at=None, trees: int = 40,
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 
-    frame = _feature_frame(raw_actual.where(F.col("observation_datetime").isNotNull()))
+    frame = _feature_frame(raw_actual)
     if split_at is None:
         bounds = frame.agg(F.min("observation_datetime"), F.max("observation_datetime")).first()
         split_at = bounds[0] + (bounds[1] - bounds[0]) * 0.8
     train = frame.where((F.col("observation_datetime") < ntz_literal(split_at)) & F.col("condition").isNotNull())
-    test = frame.where(F.col("observation_datetime") >= ntz_literal(split_at))
+    test = frame.where(F.col("observation_datetime").isNull() | (F.col("observation_datetime") >= ntz_literal(split_at)))
     inputs = [c for c in frame.columns if c not in ("weather_id", "observation_datetime", "condition")]
     indexer = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")

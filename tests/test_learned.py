@@ -55,6 +55,15 @@ def test_condition_classifier_beats_majority_class(spark, data_dir):
     assert accuracy > majority
 
 
+def test_condition_classifier_labels_readings_without_a_time(spark):
+    at = F.when(F.col("id") != 3, F.timestamp_seconds(F.col("id") * 3600)).cast("timestamp_ntz")
+    kind = F.when(F.col("id") % 2 == 0, "Rain").otherwise("Clear")
+    features = [(F.col("id") % 2).cast("double").alias(c) for c in learned.CLASSIFIER_FEATURES]
+    raw = spark.range(50).select(F.col("id").alias("weather_id"), at.alias("observation_datetime"), kind.alias("weather_type"), *features)
+    got = {r.weather_id: r.predicted_condition for r in learned.condition_classifier(raw, trees=3, depth=2).collect()}
+    assert got == {i: "Clear" if i % 2 else "Rain" for i in [3, *range(40, 50)]}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_corrected_forecast_error_matches_reference_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)

@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder.
 
 Each function takes ``(spark, folder)``; the folder holds ``documents``,
-``labels``, ``pages`` and ``benchmark`` as Parquet.
+``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,7 +10,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, html, licenses, mixing, quality, rules, simhash, token_files, toxicity, urls
+from . import (
+    centroids,
+    decontamination,
+    divergence,
+    html,
+    licenses,
+    mixing,
+    quality,
+    rules,
+    simhash,
+    token_files,
+    toxicity,
+    urls,
+)
 from .text import read
 
 
@@ -67,3 +80,13 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return html.extract(read(spark, folder, "pages"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and the clusters' spread."""
+    return centroids.cluster(read(spark, folder, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of a language lie apart, and each one's own terms."""
+    return divergence.divergence(read(spark, folder, "documents"))

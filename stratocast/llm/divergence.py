@@ -269,7 +269,9 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
         kinds = [pa.string()] * 4 + [pa.int64()]
         return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, kinds)], names)
 
-    values = dealt.unionByName(heads).groupBy("lang", "segment").applyInArrow(compared, VALUES)
+    # Dealt by both columns, or a language's segments would stay together where the join above left them.
+    segments = dealt.unionByName(heads).repartition("lang", "segment")
+    values = segments.groupBy("lang", "segment").applyInArrow(compared, VALUES)
     values = values.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     ranked = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item")
     return values.withColumn("rank", F.row_number().over(ranked)).where((F.col("part") == "pair") | (F.col("rank") <= top))

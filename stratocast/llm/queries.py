@@ -18,6 +18,7 @@ from . import (
     licenses,
     mixing,
     quality,
+    repeats,
     rules,
     simhash,
     token_files,
@@ -90,3 +91,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of a language lie apart, and each one's own terms."""
     return divergence.divergence(read(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated passages takes from every document."""
+    return repeats.remove_repeats(read(spark, folder, "documents"))

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from stratocast.llm import centroids, divergence
 
@@ -47,8 +48,7 @@ def vectors(count, seed=3):
     return rows + [(count + i, v, None, None, None) for i, v in enumerate(odd)] + rows[:2]
 
 
-def test_clusters_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(centroids, "CHUNK", 50)
+def test_clusters_equal_brute_force(spark):
     for count in (300, 3):
         rows = vectors(count)
         found = centroids.cluster(spark.createDataFrame(rows, VECTORS).repartition(3))
@@ -110,7 +110,6 @@ def documents():
 def test_divergence_equals_brute_force(spark, monkeypatch):
     rows = documents()
     monkeypatch.setattr(divergence, "SEGMENT", 16)
-    monkeypatch.setattr(divergence, "HELD", 100)
     docs = spark.createDataFrame(rows, DOCS).repartition(5)
     for top in (200, 4):
         found = divergence.divergence(docs, top=top)
@@ -138,3 +137,15 @@ def test_equal_count_subtrees_share_nodes():
 def test_shares_do_not_overflow():
     count, size = 3 * 10**13, 4 * 10**13
     assert divergence.shares(np.array([count]), np.array([size]))[0] == 1 + 10**9 * (count + 1) // size
+
+
+def test_chunks_keep_every_vector(monkeypatch):
+    monkeypatch.setattr(centroids, "CHUNK", 7)
+    vectors = np.random.default_rng(1).integers(-3, 4, (40, 64))
+    batch = pa.record_batch([pa.array(range(40)), pa.array(vectors.tolist(), pa.list_(pa.int32()))], ["vec_id", "v"])
+    ids, distances = [], []
+    for out in centroids._encode(iter([batch.slice(0, 17), batch.slice(17)])):
+        chunk = centroids.Chunk(out.to_pylist()[0], 64)
+        ids += chunk.ids
+        distances += chunk.nearest(vectors[:1])[1].tolist()
+    assert ids == list(range(40)) and distances == ((vectors - vectors[0]) ** 2).sum(axis=1).tolist()

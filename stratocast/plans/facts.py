@@ -19,6 +19,18 @@ from ..schemas import ACTUAL_FACT_VALUES, FORECAST_FACT_VALUES
 ACTUAL_FACT_COLUMNS = ["weather_id", "location_id", "datetime_id", "condition_id"] + ACTUAL_FACT_VALUES
 FORECAST_FACT_COLUMNS = ["forecast_id", "location_id", "datetime_id", "condition_id"] + FORECAST_FACT_VALUES
 KEY = ["location_id", "slot"]
+EVENT_DATE = "event_date"
+WIDE_KEYS = ["location_id", "slot", "condition", "description", "raw_id", "datetime_id", "condition_id"]
+# Raw columns that become keys of the fact or stay in the raw log; all others are measures.
+NOT_MEASURES = {
+    "weather_id", "forecast_id", "location_id", "weather_type", "weather_description", "observation_datetime",
+    "forecast_datetime", "sunrise", "sunset", "load_batch",
+}
+
+
+def measures(raw: DataFrame) -> list[str]:
+    """The columns of a raw batch that its fact rows carry, whichever the feed delivers."""
+    return [c for c in raw.columns if c not in NOT_MEASURES]
 
 
 def newest_first():
@@ -38,7 +50,7 @@ def actual_candidates(raw_actual: DataFrame) -> DataFrame:
         half_hour_slot("observation_datetime").alias("slot"),
         F.col("weather_type").alias("condition"),
         F.col("weather_description").alias("description"),
-        *ACTUAL_FACT_VALUES,
+        *measures(raw_actual),
     )
 
 
@@ -57,7 +69,7 @@ def forecast_candidates(raw_forecast: DataFrame) -> DataFrame:
         F.col("forecast_datetime").alias("slot"),
         F.col("weather_type").alias("condition"),
         F.col("weather_description").alias("description"),
-        *FORECAST_FACT_VALUES,
+        *measures(raw_forecast),
     )
 
 
@@ -91,20 +103,25 @@ def wide_fact(candidates: DataFrame, dim_datetime, dim_condition, datetime_bytes
     return attach_keys(latest(candidates), dim_datetime, dim_condition, datetime_bytes, condition_bytes)
 
 
+def values(wide: DataFrame) -> list[str]:
+    """The measures that a wide fact has."""
+    return [c for c in wide.columns if c not in (*WIDE_KEYS, EVENT_DATE)]
+
+
 def publish_actual(wide: DataFrame) -> DataFrame:
     return wide.select(
         composite_key("location_id", "datetime_id").alias("weather_id"),
-        "location_id", "datetime_id", "condition_id", *ACTUAL_FACT_VALUES,
+        "location_id", "datetime_id", "condition_id", *values(wide),
     )
 
 
 def publish_forecast(wide: DataFrame) -> DataFrame:
     return wide.select(
         composite_key("location_id", "datetime_id").alias("forecast_id"),
-        "location_id", "datetime_id", "condition_id", *FORECAST_FACT_VALUES,
+        "location_id", "datetime_id", "condition_id", *values(wide),
     )
 
 
-def natural(wide: DataFrame, values) -> DataFrame:
+def natural(wide: DataFrame) -> DataFrame:
     """A fact by natural keys: slot and condition pair in place of surrogate ids."""
-    return wide.select("location_id", "slot", "condition", "description", *values)
+    return wide.select("location_id", "slot", "condition", "description", *values(wide))

@@ -6,6 +6,7 @@ Layout (all Parquet, under one root on shared storage):
   the load that wrote a row, so a repeated load replaces its own rows.
 - ``quarantine_actual``, ``quarantine_forecast``: rejected documents with
   reasons, partitioned likewise.
+- ``load_ledger``: per raw log, what each load delivered and which ids it got.
 - ``dim_location``: replaced in full; ``dim_datetime``, ``dim_weather_condition``:
   appended, so stored ids never change.
 - ``fact_weather_actual``, ``fact_weather_forecast``: partitioned by
@@ -13,8 +14,9 @@ Layout (all Parquet, under one root on shared storage):
   keep their natural key (slot, condition pair) and the winning raw id next
   to the published columns, so later batches can be ranked against them.
 - ``fact_daily_temp``, ``fact_daily_forecast``: partitioned by ``event_date``.
-- ``fact_daily_temp_pending``, ``fact_daily_forecast_pending``: days whose
-  summary is due.
+- ``fact_weather_actual_changes``, ``fact_weather_forecast_changes``: the
+  stations and days that each upsert touched, with a journal of the upserts
+  that says how far the daily summary has followed.
 - ``check_report``: the latest evaluation of the declared checks.
 
 A batch load extends the dimensions first, then merges the batch into the
@@ -26,28 +28,31 @@ batch, or re-running one that failed half way, leaves the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import datetime as dt
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import ntz_literal
 from ..operators.checks import Check, ChecksFailed, evaluate, gate
 from ..operators.upsert import merge_latest, replace_keys, sync_schema, touched_days
-from ..schemas import ACTUAL_FACT_VALUES, FORECAST_FACT_VALUES, RAW_ACTUAL_FIELDS, RAW_FORECAST_FIELDS
+from ..schemas import ACTUAL_FACT_VALUES, RAW_ACTUAL_FIELDS, RAW_FORECAST_FIELDS
 from ..session import configure, run_folder
 from ..sources import payloads
+from ..sources.journal import Journal
 from ..sources.tables import Sources, read_table
 from ..sources.warehouse import Warehouse
 from . import dimensions, facts, quality, summaries
+from .ledger import LoadLedger
 from .scoring import paired_slots, publish_scores, score_pairs
 from .star import StarSchema
 
-EVENT_DATE = "event_date"
+EVENT_DATE, WIDE_KEYS = facts.EVENT_DATE, facts.WIDE_KEYS
 # Partition column of the raw logs and quarantines: the load that wrote a row.
 LOAD_BATCH = "load_batch"
-WIDE_KEYS = ["location_id", "slot", "condition", "description", "raw_id", "datetime_id", "condition_id"]
 
 
 @dataclass(frozen=True)
@@ -58,11 +63,10 @@ class FactSpec:
     raw_table: str
     raw_id: str
     id_col: str
-    values: list[str]
     candidates: Callable[[DataFrame], DataFrame]
     publish: Callable[[DataFrame], DataFrame]
     daily_table: str
-    daily: Callable[[DataFrame], DataFrame]
+    daily: Callable[..., DataFrame]
 
 
 ACTUAL = FactSpec(
@@ -70,7 +74,6 @@ ACTUAL = FactSpec(
     raw_table="raw_weather_actual",
     raw_id="weather_id",
     id_col="weather_id",
-    values=ACTUAL_FACT_VALUES,
     candidates=facts.actual_candidates,
     publish=facts.publish_actual,
     daily_table="fact_daily_temp",
@@ -81,7 +84,6 @@ FORECAST = FactSpec(
     raw_table="raw_weather_forecast",
     raw_id="forecast_id",
     id_col="forecast_id",
-    values=FORECAST_FACT_VALUES,
     candidates=facts.forecast_candidates,
     publish=facts.publish_forecast,
     daily_table="fact_daily_forecast",
@@ -159,12 +161,16 @@ def keyed_candidates(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=N
     candidates = spec.candidates(raw_batch)
     dim_datetime, dim_condition = dims or (wh.read("dim_datetime"), wh.read("dim_weather_condition"))
     keyed = facts.attach_keys(candidates, dim_datetime, dim_condition)
-    return keyed.select(*WIDE_KEYS, *spec.values).withColumn(EVENT_DATE, F.to_date("slot"))
+    return keyed.select(*WIDE_KEYS, *facts.values(candidates)).withColumn(EVENT_DATE, F.to_date("slot"))
 
 
-def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None) -> DataFrame:
+def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None, record: bool = True) -> list:
     """Merge a batch of raw rows into the fact; returns the batch's touched days.
 
+    The stored fact follows the batch's measures and their types, even if the
+    batch has no rows (``Warehouse.follow_columns``).  With ``record``, the
+    touched stations and days are recorded for the daily summary.
+
     The batch is first reduced to its own latest row per (station, slot):
     that shuffle hashes on the full key and keeps one row per key on the
     map side, so a busy station's re-fetches never gather in one task.
@@ -180,14 +186,16 @@ def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None)
     keyed = latest_per_key(keyed_candidates(wh, spec, raw_batch, dims), facts.KEY, facts.newest_first())
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        wh.follow_columns(spec.name, keyed.schema)
         days = touched_days(keyed, EVENT_DATE)
         if not days:
             return days
         stored = wh.read_partitions(spec.name, EVENT_DATE, days)
         merged = merge_latest(stored, keyed, facts.KEY, facts.newest_first(), EVENT_DATE,
                               "location_id", days=days)
-        wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
-                                sort_by=["location_id", "slot"], clustered=True)
+        store_fact_days(wh, spec, merged.select(*keyed.columns), days, clustered=True)
+        if record:
+            record_changes(wh, spec, keyed, days)
     finally:
         keyed.unpersist()
     return days
@@ -203,13 +211,34 @@ def upsert_fact_replacing(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame) -
     from ..operators.dedup import latest_per_key
 
     keyed = latest_per_key(keyed_candidates(wh, spec, raw_batch), facts.KEY, facts.newest_first())
+    wh.follow_columns(spec.name, keyed.schema)
     days = touched_days(keyed, EVENT_DATE)
     merged = replace_keys(wh.read_partitions(spec.name, EVENT_DATE, days), keyed, facts.KEY, EVENT_DATE, days=days)
-    wh.overwrite_partitions(spec.name, merged.select(*WIDE_KEYS, *spec.values, EVENT_DATE), EVENT_DATE,
-                            sort_by=["location_id", "slot"])
+    store_fact_days(wh, spec, merged.select(*keyed.columns), days)
     return days
 
 
+def store_fact_days(wh: Warehouse, spec: FactSpec, rows: DataFrame, days: list, clustered: bool = False) -> None:
+    """Replace the day partitions that ``rows`` holds, and note that these days have to be counted again."""
+    wh.overwrite_partitions(spec.name, rows, EVENT_DATE, sort_by=["location_id", "slot"], clustered=clustered)
+    known = wh.files.read(f"row_counts/{spec.name}")
+    if known is not None:
+        due = sorted({*known["due"], *map(str, days)})
+        wh.files.replace(f"row_counts/{spec.name}", known | {"due": due})
+
+
+def fact_rows(wh: Warehouse, spec: FactSpec) -> int:
+    """The number of rows in a stored fact, counting only the days that were written since the last count."""
+    name = f"row_counts/{spec.name}"
+    known = wh.files.read(name)
+    table = wh.read(spec.name) if known is None else wh.read_partitions(spec.name, EVENT_DATE, known["due"])
+    rows = {} if known is None else {day: n for day, n in known["rows"].items() if day not in known["due"]}
+    if table is not None:
+        rows |= {str(r[0]): r[1] for r in table.groupBy(EVENT_DATE).count().collect()}
+        wh.files.replace(name, {"rows": rows, "due": []})
+    return sum(rows.values())
+
+
 def sync_fact_schema(wh: Warehouse, spec: FactSpec, batch_wide: DataFrame) -> None:
     """Incremental load of a fact batch whose columns differ from the stored fact.
 
@@ -231,17 +260,6 @@ def sync_fact_schema(wh: Warehouse, spec: FactSpec, batch_wide: DataFrame) -> No
     wh.overwrite(spec.name, wh.read(staged), partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
 
 
-def refresh_daily(wh: Warehouse, spec: FactSpec, days: list) -> None:
-    """Recompute the daily summary of every touched day from the stored fact and upsert it."""
-    if not days:
-        return
-    touched = wh.read_partitions(spec.name, EVENT_DATE, days)
-    if touched is None:
-        return
-    daily = spec.daily(touched).withColumn(EVENT_DATE, F.to_date("date"))
-    wh.overwrite_partitions(spec.daily_table, daily, EVENT_DATE, sort_by=["location_id"])
-
-
 def refresh_daily_strict(wh: Warehouse, spec: FactSpec) -> None:
     """Strict mode: add only days later than the newest stored day; stored days stay frozen."""
     fact = wh.read(spec.name)
@@ -256,26 +274,52 @@ def refresh_daily_strict(wh: Warehouse, spec: FactSpec) -> None:
                             sort_by=["location_id"])
 
 
-def mark_pending(wh: Warehouse, spec: FactSpec, days: list) -> list:
-    """Record days whose daily summary is due; returns them with those recorded before."""
-    stored = wh.read(f"{spec.daily_table}_pending")
-    due = {r[0] for r in stored.collect()} if stored is not None else set()
-    new = sorted(set(days) - due)
-    if new:
-        wh.append(f"{spec.daily_table}_pending", wh.spark.createDataFrame([(d,) for d in new], "day date").coalesce(1))
-    return sorted(due | set(days))
+def record_changes(wh: Warehouse, spec: FactSpec, rows: DataFrame, days: list) -> None:
+    """Record the stations and days of changed fact rows, as one entry of the fact's journal of changes.
+
+    The entry appears once its rows are written, so a reader finds it whole or
+    not at all.
+    """
+    change = uuid.uuid4().hex
+    keys = rows.select("location_id", EVENT_DATE).distinct()
+    wh.replace_partition(f"{spec.name}_changes", keys, "change", f"c{change}")
+    _changes(wh, spec).add(lambda _: {"change": f"c{change}", "days": [str(d) for d in days]})
+
+
+def _changes(wh: Warehouse, spec: FactSpec) -> Journal:
+    return Journal(wh.files, f"changes/{spec.name}")
 
 
-def refresh_pending(wh: Warehouse, spec: FactSpec) -> list:
-    """Daily job: recompute the summary of all recorded days, then clear the record.
+def refresh_pending(wh: Warehouse, spec: FactSpec, run: dt.datetime | None = None) -> list:
+    """Midnight job: rewrite the daily summary of every station and day that changed since the last run.
 
-    A run that fails in between leaves the record, and the next one repeats
-    the days, which changes nothing.
+    The run finds its own work: it reads the entries of the journal that no run
+    has followed yet, and records afterwards how far it came.  A run that fails
+    leaves its entries to the next one, and what a load adds meanwhile has a
+    higher number and waits as well.  Summaries of other stations stay as they
+    are.  With ``run``, the written rows are also kept in ``<summary>_runs``
+    under that time, with the number of slots behind each.  Returns the days.
     """
-    days = mark_pending(wh, spec, [])
+    journal, progress = _changes(wh, spec), f"changes/{spec.name}_summarised"
+    done, last = (wh.files.read(progress) or {"upto": 0})["upto"], journal.last()
+    entries = [journal.entry(n) for n in range(done + 1, last + 1)]
+    days = sorted({dt.date.fromisoformat(d) for e in entries for d in e["days"]})
     if days:
-        refresh_daily(wh, spec, days)
-        wh.overwrite(f"{spec.daily_table}_pending", wh.spark.createDataFrame([], "day date"))
+        keys = wh.read_partitions(f"{spec.name}_changes", "change", [e["change"] for e in entries])
+        keys = keys.select("location_id", EVENT_DATE).distinct()
+        fact = wh.read_partitions(spec.name, EVENT_DATE, days)
+        new = spec.daily(fact.join(keys, ["location_id", EVENT_DATE], "left_semi"), run is not None)
+        new = new.withColumn(EVENT_DATE, F.to_date("date"))
+        if run is not None:
+            name = f"{run:%Y-%m-%dT%H.%M.%S}"
+            wh.replace_partition(f"{spec.daily_table}_runs", new.withColumn("run_date", ntz_literal(run)), "run", f"at-{name}")
+            new = wh.read_partitions(f"{spec.daily_table}_runs", "run", [f"at-{name}"]).drop("run", "run_date", "slots")
+        stored = wh.read_partitions(spec.daily_table, EVENT_DATE, days)
+        if stored is not None:
+            new = stored.join(keys, ["location_id", EVENT_DATE], "left_anti").unionByName(new)
+        wh.overwrite_partitions(spec.daily_table, new, EVENT_DATE, sort_by=["location_id"])
+    if last > done:
+        wh.files.replace(progress, {"upto": last})
     return days
 
 
@@ -290,13 +334,11 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
         dims = extend_dimensions(wh, raw_batch, None)
     else:
         dims = extend_dimensions(wh, None, raw_batch)
-    days = upsert_fact(wh, spec, raw_batch, dims)
+    days = upsert_fact(wh, spec, raw_batch, dims, record=daily != "strict")
     if daily == "strict":
         refresh_daily_strict(wh, spec)
-    else:
-        mark_pending(wh, spec, days)
-        if daily == "touched":
-            refresh_pending(wh, spec)
+    elif daily == "touched":
+        refresh_pending(wh, spec)
     return days
 
 
@@ -375,7 +417,7 @@ DAILY_TABLES = ("fact_daily_temp", "fact_daily_forecast")
 
 def natural_fact(wh: Warehouse, spec: FactSpec) -> DataFrame:
     """The stored fact by natural key: slot and condition pair in place of surrogate ids."""
-    return facts.natural(wh.read(spec.name), spec.values)
+    return facts.natural(wh.read(spec.name))
 
 
 def run_checks(
@@ -397,6 +439,7 @@ def run_checks(
         c
         for c in quality.with_severities(quality.declared_checks(), severities)
         if c.model in models and (only is None or c.model in only) and (c.parent is None or c.parent in models)
+        and (c.expression or c.column_name in models[c.model].columns)  # a feed may have dropped the column
     ]
     with derived_views_cached(models):
         rows = store_report(wh, evaluate(checks, models))
@@ -467,7 +510,7 @@ def write_star(wh: Warehouse, star: StarSchema, count_views: bool = True) -> dic
     from concurrent.futures import ThreadPoolExecutor
 
     def write_fact(spec: FactSpec, wide: DataFrame) -> None:
-        fact = wide.select(*WIDE_KEYS, *spec.values).withColumn(EVENT_DATE, F.to_date("slot"))
+        fact = wide.select(*WIDE_KEYS, *facts.values(wide)).withColumn(EVENT_DATE, F.to_date("slot"))
         wh.overwrite(spec.name, fact, partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
 
     def write_daily(spec: FactSpec) -> None:
@@ -570,7 +613,7 @@ def write_fact_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Write the observation fact partitioned by event date, sorted by location and slot; read it back."""
     wh = new_warehouse(spark, "fact-by-day")
     fact = StarSchema.from_folder(spark, folder).actual_latest
-    columns = ["location_id", "slot", "condition", "description", *ACTUAL.values]
+    columns = ["location_id", "slot", "condition", "description", *ACTUAL_FACT_VALUES]
     wh.overwrite(ACTUAL.name, fact.select(*columns).withColumn(EVENT_DATE, F.to_date("slot")),
                  partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
     return wh.read(ACTUAL.name).select(*columns, EVENT_DATE)
@@ -581,7 +624,12 @@ def write_fact_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_raw_log(wh: Warehouse, spec: FactSpec, raw: DataFrame, load: str = "initial") -> None:
     """Take over rows that already have their raw ids as one load of the raw log."""
-    wh.overwrite_partitions(spec.raw_table, raw.withColumn(LOAD_BATCH, F.lit(load)), LOAD_BATCH, clustered=True)
+    seen = Observation("taken over")
+    largest, rows = F.max(spec.raw_id).alias("last_id"), F.count(F.lit(1)).alias("rows")
+    wh.replace_partition(spec.raw_table, raw.observe(seen, largest, rows), LOAD_BATCH, load)
+    ledger, found = LoadLedger(wh, spec.raw_table, spec.raw_id), seen.get
+    counts = {"payloads": 0, "rejected": 0, "accepted": found["rows"]}
+    ledger.close(ledger.open(load, f"{found['rows']}-{found['last_id']}", counts, found["last_id"] or 0))
 
 
 def bootstrap(spark: SparkSession, folder: str, wh: Warehouse) -> Warehouse:
@@ -593,45 +641,63 @@ def bootstrap(spark: SparkSession, folder: str, wh: Warehouse) -> Warehouse:
     return wh
 
 
-def with_raw_ids(spec: FactSpec, flat: DataFrame, base: int) -> DataFrame:
-    """Give flattened rows unique raw ids above ``base``, the largest stored one.
+def with_raw_ids(raw_id: str, flat: DataFrame, first: int, rows_by_task: dict[int, int]) -> DataFrame:
+    """Number rows from ``first`` on, in the order of their partitions and within them.
 
-    ``monotonically_increasing_id`` is unique across partitions without a
-    global sort; its gaps are harmless, since raw ids only need to be
-    unique and to grow from batch to batch.
+    ``rows_by_task`` has the number of rows in each partition, so each knows
+    where its ids start, and no sort or single task is needed.
     """
-    fields = RAW_ACTUAL_FIELDS if spec is ACTUAL else RAW_FORECAST_FIELDS
-    ided = flat.withColumn(spec.raw_id, F.lit(base + 1) + F.monotonically_increasing_id())
-    return ided.select(*[name for name, _ in fields])
-
-
-def append_documents(wh: Warehouse, spec: FactSpec, landed: DataFrame, load: str | None = None) -> tuple[str, dict[str, int]]:
+    starts, at = [], first
+    for task in sorted(rows_by_task):
+        starts.append((task, at))
+        at += rows_by_task[task]
+    # One row per task of the load.
+    table = F.broadcast(flat.sparkSession.createDataFrame(starts, "_task int, _start long"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = flat.withColumns({"_task": F.spark_partition_id(), "_place": place}).join(table, "_task")
+    return placed.select((F.col("_start") + F.col("_place")).alias(raw_id), *flat.columns)
+
+
+def append_documents(
+    wh: Warehouse, spec: FactSpec, landed: DataFrame, load: str | None = None, keep: Sequence[str] = ()
+) -> tuple[str, dict[str, int]]:
     """Validate and flatten landed documents into the raw log and the quarantine of their feed.
 
     Batch loads and streams write both tables the same way: each load has a
     partition of its own, which a repeated load replaces, so no row is
     written twice.  Without a name for the load, one is made from its
-    documents.  Raw ids continue above those of all other loads.  Returns
-    the load's name and the numbers of landed, rejected and accepted rows.
+    documents.  The load ledger gives the raw ids: above those of all other
+    loads for new documents, and the same as before for a load that delivers
+    the same documents again, whose stored rows are then left alone.  ``keep``
+    names further columns of the landed rows that both tables carry along.
+    Returns the load's name and the numbers of landed, rejected and accepted rows.
     """
     feed = "actual" if spec is ACTUAL else "forecast"
     parse = payloads.parse_actual if spec is ACTUAL else payloads.parse_forecast
     flatten = payloads.flatten_parsed_actual if spec is ACTUAL else payloads.flatten_parsed_forecast
+    each = F.lit(1) if spec is ACTUAL else F.size("_steps")
     parsed = parse(landed).persist()
     try:
-        digest = F.sum(F.xxhash64("location_id", "payload", "ingestion_datetime").cast("decimal(38,0)"))
-        rows, rejected, content = parsed.agg(F.count("*"), F.count("reason"), digest).first()
-        load = load or f"documents-{rows}-{content or 0}"
-        tag = F.lit(load).alias(LOAD_BATCH)
-        # One partition value per load: keep the input's partitioning, so every task writes its own file.
-        wh.overwrite_partitions(f"quarantine_{feed}", payloads.quarantine(parsed).select("*", tag), LOAD_BATCH,
-                                clustered=True)
-        stored = wh.read(spec.raw_table)
-        others = stored and stored.where(F.col(LOAD_BATCH) != load).agg(F.max(spec.raw_id)).first()[0]
-        seen = Observation("accepted")
-        raw = with_raw_ids(spec, flatten(parsed), int(others or 0)).observe(seen, F.count(F.lit(1)).alias("rows"))
-        wh.overwrite_partitions(spec.raw_table, raw.select("*", tag), LOAD_BATCH, clustered=True)
-        return load, {"payloads": rows, "rejected": rejected, "accepted": seen.get["rows"]}
+        digest = F.sum(F.xxhash64("location_id", "payload", "ingestion_datetime", *keep).cast("decimal(38,0)"))
+        by_task = (
+            parsed.withColumn("_task", F.spark_partition_id())
+            .groupBy("_task")
+            .agg(F.count("*").alias("rows"), F.count("reason").alias("rejected"), digest.alias("content"),
+                 F.coalesce(F.sum(F.when(F.col("reason").isNull(), each)), F.lit(0)).alias("accepted"))
+            .collect()
+        )
+        counts = {"payloads": sum(r.rows for r in by_task), "rejected": sum(r.rejected for r in by_task),
+                  "accepted": sum(r.accepted for r in by_task)}
+        content = f"{counts['payloads']}-{sum(int(r.content) for r in by_task)}"
+        load = load or f"documents-{content}"
+        ledger = LoadLedger(wh, spec.raw_table, spec.raw_id)
+        entry = ledger.open(load, content, counts)
+        if not entry["stored"]:
+            wh.replace_partition(f"quarantine_{feed}", payloads.quarantine(parsed, keep), LOAD_BATCH, load)
+            raw = with_raw_ids(spec.raw_id, flatten(parsed, keep), entry["first_id"], {r["_task"]: r.accepted for r in by_task})
+            wh.replace_partition(spec.raw_table, raw, LOAD_BATCH, load)
+            ledger.close(entry)
+        return load, counts
     finally:
         parsed.unpersist()
 
@@ -643,6 +709,7 @@ def load_documents(
     raise_on_block: bool = True,
     load: str | None = None,
     severities: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
 ) -> dict[str, int]:
     """Load landed documents: quarantine, raw log, dimensions and their checks, fact upsert and its checks, summary.
 
@@ -655,20 +722,19 @@ def load_documents(
     load's days stay recorded, and the next load that passes, or
     ``refresh_pending``, brings their summary up to date.
     """
-    load, counts = append_documents(wh, spec, landed, load)
-    batch, blocked = wh.read_partitions(spec.raw_table, LOAD_BATCH, [load]), None
-    if batch is not None:
+    load, counts = append_documents(wh, spec, landed, load, keep)
+    blocked = None
+    if counts["accepted"]:
+        batch = wh.read_partitions(spec.raw_table, LOAD_BATCH, [load])
         dims = extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
         try:
             check_grown_dimensions(wh, severities)
             days = upsert_fact(wh, spec, batch, dims)
-            mark_pending(wh, spec, days)
             run_checks(wh, only={spec.name}, days=days, severities=severities)
             refresh_pending(wh, spec)
         except ChecksFailed as failure:
             blocked = failure
-    for step, table in (("raw", wh.read(spec.raw_table)), ("fact", wh.read(spec.name))):
-        counts[step] = table.count() if table is not None else 0
+    counts |= {"raw": LoadLedger(wh, spec.raw_table, spec.raw_id).rows(), "fact": fact_rows(wh, spec)}
     if blocked is not None and raise_on_block:
         raise blocked
     return counts
@@ -716,8 +782,6 @@ def replay_batches(wh: Warehouse, spec: FactSpec, raw: DataFrame) -> Warehouse:
     every step of a batch load is idempotent.  The list of days is bounded
     by the time span of the log.
     """
-    import datetime as dt
-
     log_name = f"{spec.name}_batches"
     days = [r[0] for r in raw.select(F.to_date("ingestion_datetime").alias("d")).distinct().orderBy("d").collect()]
     done_log = wh.read(log_name)
@@ -759,8 +823,6 @@ def datetime_ids_by_load_order(raw_actual: DataFrame, raw_forecast: DataFrame) -
     that holds it, time, nulls last).  The window runs over distinct slots
     only, a set bounded by the time span (48 a day).
     """
-    from pyspark.sql import Window
-
     from ..functions import half_hour_slot
 
     first = (

@@ -50,14 +50,21 @@ def repair_fact(wh: loads.Warehouse, spec: loads.FactSpec, raw: DataFrame) -> Da
     expected = facts.latest(spec.candidates(raw))
     stored = wh.read(spec.name)
     stored = expected.limit(0) if stored is None else stored
-    found = {r["day"]: r for r in differing_days(stored, expected, spec.values).collect()}
+    found = {r["day"]: r for r in differing_days(stored, expected, facts.measures(raw)).collect()}
     days = sorted(found)
     if days:
         batch = raw.where(F.to_date(RAW_TIME[spec.name]).isin(days))
         dims = loads.extend_dimensions(wh, *((batch, None) if spec is loads.ACTUAL else (None, batch)))
         rebuilt = facts.latest(loads.keyed_candidates(wh, spec, batch, dims))
-        wh.overwrite_partitions(spec.name, rebuilt, loads.EVENT_DATE, sort_by=["location_id", "slot"])
-        loads.mark_pending(wh, spec, days)
+        held = wh.read_partitions(spec.name, loads.EVENT_DATE, days)
+        changed = ["location_id", loads.EVENT_DATE]
+        keys = rebuilt.select(changed) if held is None else rebuilt.select(changed).union(held.select(changed))
+        keys = keys.distinct().persist()
+        keys.count()  # before the days are replaced
+        wh.follow_columns(spec.name, rebuilt.schema)
+        loads.store_fact_days(wh, spec, rebuilt, days)
+        loads.record_changes(wh, spec, keys, days)
+        keys.unpersist()
     now = wh.read_partitions(spec.name, loads.EVENT_DATE, days)
     rows = dict(now.groupBy(loads.EVENT_DATE).count().collect()) if now is not None else {}
     report = [

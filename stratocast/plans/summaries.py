@@ -15,11 +15,12 @@ SMOOTHED = ["temp", "humidity", "pressure", "wind_speed"]
 ROLLING_WINDOW_ROWS = 12
 
 
-def daily_temperature(wide_fact: DataFrame) -> DataFrame:
+def daily_temperature(wide_fact: DataFrame, count_slots: bool = False) -> DataFrame:
     """Per location and UTC day: rounded mean temp, lowest temp_min, highest temp_max.
 
     Expects the wide fact (with ``slot``).  The mean ignores nulls and is
-    rounded once, halves away from zero.
+    rounded once, halves away from zero.  ``count_slots`` adds the number of
+    fact rows behind each summary.
     """
     return (
         wide_fact.groupBy("location_id", day_start("slot").alias("date"))
@@ -27,6 +28,7 @@ def daily_temperature(wide_fact: DataFrame) -> DataFrame:
             F.avg("temp").alias("_avg"),
             F.min("temp_min").alias("min_temp"),
             F.max("temp_max").alias("max_temp"),
+            F.count("*").alias("slots"),
         )
         .select(
             "location_id",
@@ -35,11 +37,12 @@ def daily_temperature(wide_fact: DataFrame) -> DataFrame:
             round_money("_avg").alias("avg_temp"),
             "min_temp",
             "max_temp",
+            *(["slots"] if count_slots else []),
         )
     )
 
 
-def daily_forecast(wide_fact: DataFrame) -> DataFrame:
+def daily_forecast(wide_fact: DataFrame, count_slots: bool = False) -> DataFrame:
     """The daily summary of forecasts, plus the rounded mean precipitation probability."""
     return (
         wide_fact.groupBy("location_id", day_start("slot").alias("date"))
@@ -48,6 +51,7 @@ def daily_forecast(wide_fact: DataFrame) -> DataFrame:
             F.min("temp_min").alias("min_temp"),
             F.max("temp_max").alias("max_temp"),
             F.avg("precipitation_probability").alias("_pop"),
+            F.count("*").alias("slots"),
         )
         .select(
             "location_id",
@@ -57,6 +61,7 @@ def daily_forecast(wide_fact: DataFrame) -> DataFrame:
             "min_temp",
             "max_temp",
             round_money("_pop").alias("avg_precipitation_probability"),
+            *(["slots"] if count_slots else []),
         )
     )
 

@@ -12,6 +12,7 @@ partitions and never gathers documents.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -115,26 +116,32 @@ def _missing(doc: Column, paths: Sequence[str]) -> Column:
     return F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def _is_object(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
+# Keys that no document has, put before and after a payload.
+_BEFORE, _AFTER = "\u0001document", "\u0001end"
 
 
 def _with_parsed(landed: DataFrame) -> DataFrame:
-    """Landed rows with their payload parsed into ``_doc`` (NULL when it is not one JSON value).
+    """Landed rows with their payload parsed into ``_doc`` (NULL when it is not one JSON object).
 
     The parser stops at the end of the first value, so text after it would
-    pass unseen.  The payload is therefore parsed as the only element of an
-    array and as a member of an object: no trailing text can complete both.
+    pass unseen.  The payload is therefore parsed as the first of two members of
+    an object: text that ends the object early loses the second member, and any
+    further member shows as a key.  One parse thus tells whole documents from
+    broken ones.
 
     The document comes out of a one-element ``explode``: filters on columns
     derived from it cannot be pushed below that generator, so the optimizer
     never substitutes the parse into each of the many checks and field
     reads that follow (which would parse every payload dozens of times).
     """
-    element = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"d":'), "payload", F.lit("}")))
-    doc = F.when(member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
-    return landed.select("*", F.explode(F.array(doc)).alias("_doc"))
+    text = F.concat(F.lit(json.dumps({_BEFORE: 0})[:-2]), "payload", F.lit("," + json.dumps({_AFTER: 0})[1:]))
+    members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    parsed = landed.select("*", F.explode(F.array(members)).alias("_members"))
+    whole = (F.size("_members") == 2) & F.map_contains_key("_members", _AFTER)
+    doc = F.when(whole, F.try_variant_get(F.try_element_at("_members", F.lit(_BEFORE)), "$", "map<string,variant>"))
+    return parsed.withColumn("_object", F.coalesce(doc.isNotNull(), F.lit(False))).withColumn(
+        "_doc", F.when(F.col("_object"), F.try_element_at("_members", F.lit(_BEFORE)))
+    ).drop("_members")
 
 
 def parse_actual(landed: DataFrame) -> DataFrame:
@@ -143,11 +150,8 @@ def parse_actual(landed: DataFrame) -> DataFrame:
     ``reason`` is NULL for an accepted document, ``invalid_json`` when the
     payload is not a JSON object, else ``missing_field``.
     """
-    parsed = _with_parsed(landed)
     missing = _missing(F.col("_doc"), ACTUAL_REQUIRED)
-    return parsed.withColumn(
-        "_object", F.col("_doc").isNotNull() & _is_object(F.col("_doc"))
-    ).withColumn(
+    return _with_parsed(landed).withColumn(
         "missing_paths", F.when(F.col("_object"), missing).otherwise(F.array().cast("array<string>"))
     ).withColumn(
         "reason",
@@ -156,20 +160,20 @@ def parse_actual(landed: DataFrame) -> DataFrame:
     )
 
 
-def flatten_parsed_actual(parsed: DataFrame) -> DataFrame:
-    """Accepted observation documents as 24-field raw rows (no row id yet)."""
+def flatten_parsed_actual(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted observation documents as 24-field raw rows (no row id yet), with the columns of ``keep``."""
     doc = F.col("_doc")
     values = {name: _get(doc, path, kind).alias(name) for name, (path, kind) in ACTUAL_PATHS.items()}
     values["location_id"] = F.col("location_id").cast("bigint").alias("location_id")
     values["ingestion_datetime"] = F.col("ingestion_datetime").alias("ingestion_datetime")
-    return parsed.where(F.col("reason").isNull()).select(*[values[name] for name, _ in FLAT_ACTUAL_FIELDS])
+    return parsed.where(F.col("reason").isNull()).select(*[values[name] for name, _ in FLAT_ACTUAL_FIELDS], *keep)
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Rejected documents, unchanged, with the reason and the missing paths."""
+def quarantine(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rejected documents, unchanged, with the reason and the missing paths, and the columns of ``keep``."""
     return parsed.where(F.col("reason").isNotNull()).select(
         F.col("location_id").cast("bigint").alias("location_id"), "ingestion_datetime", "payload", "reason",
-        "missing_paths",
+        "missing_paths", *keep,
     )
 
 
@@ -196,7 +200,7 @@ def parse_forecast(landed: DataFrame) -> DataFrame:
     step_missing = F.array_sort(
         F.array_distinct(F.flatten(F.transform("_steps", lambda s: _missing(s, FORECAST_STEP_REQUIRED))))
     )
-    usable = F.col("_doc").isNotNull() & _is_object(F.col("_doc")) & F.col("_steps").isNotNull()
+    usable = F.col("_object") & F.col("_steps").isNotNull()
     return parsed.withColumn("_usable", usable).withColumn(
         "missing_paths", F.when(F.col("_usable"), step_missing).otherwise(F.array().cast("array<string>"))
     ).withColumn(
@@ -206,16 +210,16 @@ def parse_forecast(landed: DataFrame) -> DataFrame:
     )
 
 
-def flatten_parsed_forecast(parsed: DataFrame) -> DataFrame:
-    """One typed raw row per step of each accepted forecast document (no row id yet)."""
+def flatten_parsed_forecast(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed raw row per step of each accepted forecast document (no row id yet), with the columns of ``keep``."""
     steps = parsed.where(F.col("reason").isNull()).select(
-        "location_id", "ingestion_datetime", F.explode("_steps").alias("_step")
+        "location_id", "ingestion_datetime", F.explode("_steps").alias("_step"), *keep
     )
     step = F.col("_step")
     values = {name: _get(step, path, kind).alias(name) for name, (path, kind) in FORECAST_PATHS.items()}
     values["location_id"] = F.col("location_id").cast("bigint").alias("location_id")
     values["ingestion_datetime"] = F.col("ingestion_datetime").alias("ingestion_datetime")
-    return steps.select(*[values[name] for name, _ in FLAT_FORECAST_FIELDS])
+    return steps.select(*[values[name] for name, _ in FLAT_FORECAST_FIELDS], *keep)
 
 
 def validate_forecast(landed: DataFrame) -> DataFrame:

@@ -14,6 +14,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .journal import Files
+
+
+def _plain_columns(schema: T.StructType) -> dict:
+    """Columns that files hold under their own names."""
+    columns = {f.name: [[f.name, f.dataType.simpleString()]] for f in schema.fields}
+    return {"columns": columns, "used": list(columns)}
 
 
 class Warehouse:
@@ -22,6 +31,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = Files(spark, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -47,7 +57,7 @@ class Warehouse:
         """The stored table, or None when it was never written."""
         if not self.exists(name):
             return None
-        return self.spark.read.parquet(self.path(name))
+        return self._scan(name, self.path(name))
 
     def read_partitions(self, name: str, partition_col: str, values) -> DataFrame | None:
         """Only the listed partitions of a table, or None when none of them exists.
@@ -64,7 +74,7 @@ class Warehouse:
         existing = [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
         if not existing:
             return None
-        return self.spark.read.option("basePath", self.path(name)).parquet(*existing)
+        return self._scan(name, *existing)
 
     def overwrite(
         self,
@@ -84,6 +94,68 @@ class Warehouse:
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
+        if self.files.exists(self._columns_file(name)):
+            self.files.replace(self._columns_file(name), _plain_columns(df.schema))
+
+    def replace_partition(self, name: str, df: DataFrame, partition_by: str, value: str) -> None:
+        """Replace one partition, also by no rows at all; ``df`` comes without the partition column."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_by}={value}")
+
+    # ------------------------------------------------------------ tables whose columns change
+
+    def _columns_file(self, name: str) -> str:
+        return f"table_columns/{name}"
+
+    def follow_columns(self, name: str, schema: T.StructType) -> None:
+        """From now on the table has exactly these columns and types, without rewriting stored files.
+
+        A column that is new holds null in stored rows, also if an earlier one
+        had its name; one that is left out is gone with its values; one that
+        changes its type keeps them.  Each column therefore has a list of the
+        names under which files hold it, the newest last: a new life or type of a
+        column gets a new name, and reading takes the one that a row has.
+        """
+        known = self.files.read(self._columns_file(name))
+        if known is None:
+            stored = self.read(name)
+            known = _plain_columns(schema if stored is None else stored.schema)
+        used = list(known["used"])
+        columns = {}
+        for f in schema.fields:
+            kind = f.dataType.simpleString()
+            held = known["columns"].get(f.name, [])
+            if not held or held[-1][1] != kind:
+                own = f.name if f.name not in used else f"{f.name}__{len(used)}"
+                used.append(own)
+                held = [*held, [own, kind]]
+            columns[f.name] = held
+        now = {"columns": columns, "used": used}
+        if now != known or not self.files.exists(self._columns_file(name)):
+            self.files.replace(self._columns_file(name), now)
+
+    def _scan(self, name: str, *paths: str) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path(name))
+        known = self.files.read(self._columns_file(name))
+        if known is None:
+            return reader.parquet(*paths)
+        held = {c: kinds for c, kinds in known["columns"].items()}
+        schema = ", ".join(f"`{own}` {kind}" for kinds in held.values() for own, kind in kinds)
+        table = reader.schema(schema).parquet(*paths)
+        return table.select(
+            *[
+                F.coalesce(*[F.col(f"`{own}`").cast(kinds[-1][1]) for own, _ in reversed(kinds)]).alias(c)
+                if len(kinds) > 1 else F.col(f"`{kinds[0][0]}`").alias(c)
+                for c, kinds in held.items()
+            ],
+            *[c for c in table.columns if not any(c == own for kinds in held.values() for own, _ in kinds)],
+        )
+
+    def _as_stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Columns under the names that files give them."""
+        known = self.files.read(self._columns_file(name))
+        if known is None:
+            return df
+        return df.withColumnsRenamed({c: kinds[-1][0] for c, kinds in known["columns"].items() if kinds[-1][0] != c})
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table (creating it on first use)."""
@@ -107,7 +179,8 @@ class Warehouse:
             df = df.repartitionByRange(partition_by, *sort_by[:1])
         laid_out = df.sortWithinPartitions(partition_by, *sort_by)
         (
-            laid_out.write.mode("overwrite")
+            self._as_stored(name, laid_out)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
             .parquet(self.path(name))

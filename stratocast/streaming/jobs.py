@@ -53,12 +53,18 @@ def _run(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stream
 # ---------------------------------------------------------------- landed documents -> raw log
 
 
-def ingest_documents(wh: Warehouse, spec: loads.FactSpec, batch: DataFrame, batch_id: int) -> None:
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """The name of a micro-batch as a load: the stream's id, which its checkpoint keeps, and its number in the stream."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream}-{batch_id}"
+
+
+def ingest_documents(wh: Warehouse, spec: loads.FactSpec, batch: DataFrame, load: str) -> None:
     """Validate and flatten one micro-batch of landed documents into the raw log and quarantine.
 
     The micro-batch is a load of its own, so re-running it writes it once.
     """
-    loads.append_documents(wh, spec, batch, f"stream-{batch_id}")
+    loads.append_documents(wh, spec, batch, load)
 
 
 def start_document_ingest(
@@ -72,7 +78,7 @@ def start_document_ingest(
 ) -> StreamingQuery:
     """Stream landed documents of one feed into its raw log (and rejects into its quarantine)."""
     stream = _stream(spark, landing, PAYLOADS, files_per_batch)
-    return _run(stream, lambda df, bid: ingest_documents(wh, spec, df, bid), checkpoint, available_now)
+    return _run(stream, lambda df, bid: ingest_documents(wh, spec, df, batch_name(df, bid)), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- raw log -> star schema

@@ -35,13 +35,13 @@ def state(wh):
 def test_batch_loads_and_streams_share_a_raw_log(spark, stream_first):
     wh = loads.new_warehouse(spark, "test-mixed")
     if stream_first:
-        jobs.ingest_documents(wh, loads.ACTUAL, landed(spark, 5), 0)
+        jobs.ingest_documents(wh, loads.ACTUAL, landed(spark, 5), "stream-a-0")
     loads.load_documents(wh, loads.ACTUAL, landed(spark, 0, 1), raise_on_block=False)
     if not stream_first:
-        jobs.ingest_documents(wh, loads.ACTUAL, landed(spark, 5), 0)
+        jobs.ingest_documents(wh, loads.ACTUAL, landed(spark, 5), "stream-a-0")
     assert wh.read("raw_weather_actual").count() == 3
     loads.load_documents(wh, loads.ACTUAL, landed(spark, 0, 1), raise_on_block=False)
-    jobs.ingest_documents(wh, loads.ACTUAL, landed(spark, 5), 0)
+    jobs.ingest_documents(wh, loads.ACTUAL, landed(spark, 5), "stream-a-0")
     assert wh.read("raw_weather_actual").count() == 3
 
 

@@ -1,9 +1,10 @@
 """Declarative data-quality checks evaluated as Spark aggregates.
 
 A check selects violating rows and passes when there are none.  All
-``not_null``, ``accepted_values`` and ``relationships`` checks of one table
-share a single aggregate pass, and all its ``unique`` checks share a single
-shuffle, so the whole suite costs two passes per table.  The report is one lazy DataFrame (a union of
+``not_null`` and ``accepted_values`` checks of one table share a single
+aggregate pass, and its ``unique`` and its ``relationships`` checks one
+shuffle each of values with their counts, so no row of the table takes part
+in a join.  The report is one lazy DataFrame (a union of
 one-row aggregates), so a single action evaluates the whole suite.
 """
 
@@ -40,46 +41,30 @@ class Check:
         return F.expr(self.expression) if self.expression else F.col(self.column_name)
 
 
-def _single_pass(model: str, table: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``not_null``, ``accepted_values`` and ``relationships`` checks of one table in one aggregate.
-
-    Each relationship check left-joins the table to its parent's distinct
-    keys (marked as found); Spark broadcasts the parent when its measured
-    size allows.  Every check then becomes one counter of the same
-    aggregate, so a table is read once for all of them.
-    """
-    joined = table
+def _single_pass(model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The ``not_null`` and ``accepted_values`` checks of one table: each is a counter of the same aggregate."""
     counters = []
-    for i, c in enumerate(checks):
+    for c in checks:
         value = c.column()
         if c.test == "not_null":
             counters.append(F.count_if(value.isNull()))
         elif c.test == "accepted_values":
             counters.append(F.count_distinct(F.when(value.isNotNull() & ~value.isin(*c.values), value)))
-        elif c.test == "relationships":
-            keys = (
-                tables[c.parent].select(F.col(c.parent_field).alias(f"_k{i}"))
-                .where(F.col(f"_k{i}").isNotNull()).distinct().withColumn(f"_found{i}", F.lit(True))
-            )
-            joined = joined.join(keys, value == F.col(f"_k{i}"), "left")
-            counters.append(F.count_if(value.isNotNull() & F.col(f"_found{i}").isNull()))
         else:
             raise ValueError(f"unknown check {c.test}")
-    counts = joined.agg(*[counter.alias(f"_{i}") for i, counter in enumerate(counters)])
+    counts = table.agg(*[counter.alias(f"_{i}") for i, counter in enumerate(counters)])
     stacked = ", ".join(f"'{c.test}', '{c.column_name}', `_{i}`" for i, c in enumerate(checks))
     return counts.selectExpr(
         f"'{model}' AS model", f"stack({len(checks)}, {stacked}) AS (test, column_name, failures)"
     ).select("model", "test", "column_name", F.col("failures").cast("bigint").alias("failures"))
 
 
-def _unique(model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """All unique checks of one table in a single shuffle.
+def _counted_values(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """``_check``, ``_v``, ``_n``: how often each checked column has each value, counted in a single shuffle.
 
     Each row contributes one ``(check, value)`` pair per checked column,
     the value carried as text (text equality is value equality for the key
-    types checked: ids, timestamps and text), so one ``groupBy`` finds every
-    repeated value of every column; a second, tiny aggregate counts them
-    per check.  Checks with no repeated value still get their row.
+    types checked: ids, timestamps and text).  Nulls are left out.
     """
     pairs = table.select(
         F.explode(
@@ -89,19 +74,35 @@ def _unique(model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
             ])
         ).alias("_p")
     ).select("_p._check", "_p._v")
-    repeated = (
-        pairs.where(F.col("_v").isNotNull())
-        .groupBy("_check", "_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("_check")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
-    names = table.sparkSession.createDataFrame(
-        [(i, model, "unique", c.column_name) for i, c in enumerate(checks)],
+    return pairs.where(F.col("_v").isNotNull()).groupBy("_check", "_v").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _unique(model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """All unique checks of one table: the number of repeated values."""
+    repeated = _counted_values(table, checks).where(F.col("_n") > 1)
+    return _report(model, checks, repeated.groupBy("_check").agg(F.count(F.lit(1)).alias("failures")))
+
+
+def _relationships(model: str, table: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All relationship checks of one table: the rows whose key no parent has.
+
+    The rows are counted per key first, and only the keys meet the parents.
+    """
+    parents = None
+    for i, c in enumerate(checks):
+        keys = tables[c.parent].select(F.lit(i).alias("_check"), F.col(c.parent_field).cast("string").alias("_v"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    lost = _counted_values(table, checks).join(parents, ["_check", "_v"], "left_anti")
+    return _report(model, checks, lost.groupBy("_check").agg(F.sum("_n").alias("failures")))
+
+
+def _report(model: str, checks: Sequence[Check], failures: DataFrame) -> DataFrame:
+    """A row for every check, also for those without ``failures``."""
+    names = failures.sparkSession.createDataFrame(
+        [(i, model, c.test, c.column_name) for i, c in enumerate(checks)],
         "_check int, model string, test string, column_name string",
     )
-    return names.join(repeated, "_check", "left").select(
+    return names.join(failures, "_check", "left").select(
         "model", "test", "column_name", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")
     )
 
@@ -114,9 +115,12 @@ def evaluate(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFr
         by_model.setdefault(c.model, []).append(c)
     for model, model_checks in by_model.items():
         table = tables[model]
-        single = [c for c in model_checks if c.test != "unique"]
+        single = [c for c in model_checks if c.test not in ("unique", "relationships")]
         if single:
-            parts.append(_single_pass(model, table, single, tables))
+            parts.append(_single_pass(model, table, single))
+        related = [c for c in model_checks if c.test == "relationships"]
+        if related:
+            parts.append(_relationships(model, table, related, tables))
         unique = [c for c in model_checks if c.test == "unique"]
         if unique:
             parts.append(_unique(model, table, unique))

@@ -352,7 +352,8 @@ def load_gated(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame | None, check
     """
     if raw_batch is not None:
         load_raw_batch(wh, spec, raw_batch, daily=None)
-    rows = store_report(wh, evaluate(checks, published(wh, names={c.model for c in checks})))
+    models = published(wh, names={c.model for c in checks})
+    rows = store_report(wh, evaluate(applicable(checks, models), models))
     try:
         gate(rows, checks)
     except ChecksFailed:
@@ -435,17 +436,23 @@ def run_checks(
     blocking check fails, so the caller's downstream steps do not run.
     """
     models = published(wh, days, only)
-    checks = [
-        c
-        for c in quality.with_severities(quality.declared_checks(), severities)
-        if c.model in models and (only is None or c.model in only) and (c.parent is None or c.parent in models)
-        and (c.expression or c.column_name in models[c.model].columns)  # a feed may have dropped the column
-    ]
+    declared = quality.with_severities(quality.declared_checks(), severities)
+    checks = applicable([c for c in declared if only is None or c.model in only], models)
     with derived_views_cached(models):
         rows = store_report(wh, evaluate(checks, models))
     return gate(rows, checks)
 
 
+def applicable(checks: list[Check], models: Mapping[str, DataFrame]) -> list[Check]:
+    """The checks whose tables are there, and whose column a feed hasn't dropped."""
+    return [
+        c
+        for c in checks
+        if c.model in models and (c.parent is None or c.parent in models)
+        and (c.expression or c.column_name in models[c.model].columns)
+    ]
+
+
 def check_grown_dimensions(wh: Warehouse, severities: Mapping[str, str] | None = None) -> list:
     """``run_checks`` on the dimensions that a load extends, before its fact rows refer to them."""
     return run_checks(wh, {"dim_datetime", "dim_weather_condition"}, severities=severities)
@@ -774,9 +781,12 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- backfills in daily batches
 
 
-def replay_batches(wh: Warehouse, spec: FactSpec, raw: DataFrame) -> Warehouse:
+def replay_batches(wh: Warehouse, spec: FactSpec, raw: DataFrame, midnight: bool = False) -> Warehouse:
     """Load a raw log in batches of one UTC ingestion day each, in day order.
 
+    With ``midnight``, the midnight job runs after each day and brings the daily
+    summary up to date (``refresh_pending``).
+
     Each finished day is recorded in ``<fact>_batches``; a restarted backfill
     skips recorded days and re-runs an unfinished one, which is safe since
     every step of a batch load is idempotent.  The list of days is bounded
@@ -796,7 +806,9 @@ def replay_batches(wh: Warehouse, spec: FactSpec, raw: DataFrame) -> Warehouse:
             & (F.col("ingestion_datetime") < ntz_literal(start + dt.timedelta(days=1)))
         )
         # Observation loads leave the daily summary to its midnight job; forecast loads refresh it.
-        load_raw_batch(wh, spec, batch, daily="touched" if spec is FORECAST else None)
+        load_raw_batch(wh, spec, batch, daily="touched" if spec is FORECAST and not midnight else None)
+        if midnight:
+            refresh_pending(wh, spec, run=start)
         wh.append(log_name, wh.spark.createDataFrame([(day,)], "day date"))
     return wh
 
@@ -808,6 +820,14 @@ def replay_actual_batches(spark: SparkSession, folder: str) -> DataFrame:
     return natural_fact(wh, ACTUAL)
 
 
+def nightly_summary_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What the midnight job writes in each night of a backfill: the summaries that the day's load touched."""
+    wh = new_warehouse(spark, "nightly-summaries")
+    replay_batches(wh, ACTUAL, read_table(spark, folder, "raw_weather_actual"), midnight=True)
+    columns = ["run_date", "location_id", "date", "slots", "avg_temp", "min_temp", "max_temp"]
+    return wh.read(f"{ACTUAL.daily_table}_runs").select(columns)
+
+
 def replay_forecast_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the forecast fact from its raw log, one ingestion day per batch."""
     wh = new_warehouse(spark, "replay-forecast")

@@ -44,6 +44,22 @@ FROM (
 ) r WHERE rn = 1"""
 
 
+NIGHTLY_SUMMARY_RUNS_SQL = f"""
+WITH c AS (
+  SELECT *, {_slot('observation_datetime')} AS slot, CAST(ingestion_datetime AS DATE) AS loaded FROM raw_weather_actual
+  WHERE observation_datetime IS NOT NULL AND weather_type IS NOT NULL AND weather_description IS NOT NULL
+),
+touched AS (SELECT DISTINCT loaded AS run, location_id, CAST(slot AS DATE) AS day FROM c),
+known AS (
+  SELECT t.run, t.day, c.* FROM touched t
+  JOIN c ON c.location_id = t.location_id AND CAST(c.slot AS DATE) = t.day AND c.loaded <= t.run
+  QUALIFY row_number() OVER (PARTITION BY t.run, c.location_id, c.slot
+                             ORDER BY c.ingestion_datetime DESC, c.weather_id DESC) = 1
+)
+SELECT CAST(run AS TIMESTAMP) AS run_date, location_id, CAST(day AS TIMESTAMP) AS date, count(*) AS slots,
+       {star_sql._round2('avg(temp)')} AS avg_temp, min(temp_min) AS min_temp, max(temp_max) AS max_temp
+FROM known GROUP BY run, location_id, day"""
+
 REPLAY_ACTUAL_BATCHES_SQL = natural_actual_sql("raw_weather_actual")
 REPLAY_FORECAST_BATCHES_SQL = natural_forecast_sql("raw_weather_forecast")
 

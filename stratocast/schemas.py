@@ -79,6 +79,19 @@ RAW_FORECAST = struct(RAW_FORECAST_FIELDS)
 
 PAYLOADS = struct([("location_id", T.LongType()), ("payload", T.StringType()), ("ingestion_datetime", TS)])
 
+LANDED_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("arrival_datetime", TS, True),
+        T.StructField(
+            "documents",
+            T.ArrayType(struct([("location_id", T.LongType()), ("payload", T.StringType())]), True),
+            True,
+        ),
+    ]
+)
+
 QUARANTINE = T.StructType(
     [
         T.StructField("location_id", T.LongType(), True),
@@ -95,6 +108,7 @@ TABLE_SCHEMAS = {
     "raw_weather_forecast": RAW_FORECAST,
     "actual_payloads": PAYLOADS,
     "forecast_payloads": PAYLOADS,
+    "landed_files": LANDED_FILES,
 }
 
 # Columns of the two facts after the keys, in published order.

@@ -148,7 +148,8 @@ def parse_actual(landed: DataFrame) -> DataFrame:
     """Landed observation rows with the parsed document, its rejection reason and missing paths.
 
     ``reason`` is NULL for an accepted document, ``invalid_json`` when the
-    payload is not a JSON object, else ``missing_field``.
+    payload is not a JSON object, ``missing_field`` when it lacks a path, and
+    ``missing_station`` when the row doesn't say which station it is from.
     """
     missing = _missing(F.col("_doc"), ACTUAL_REQUIRED)
     return _with_parsed(landed).withColumn(
@@ -156,7 +157,8 @@ def parse_actual(landed: DataFrame) -> DataFrame:
     ).withColumn(
         "reason",
         F.when(~F.col("_object"), F.lit("invalid_json"))
-        .when(F.size("missing_paths") > 0, F.lit("missing_field")),
+        .when(F.size("missing_paths") > 0, F.lit("missing_field"))
+        .when(F.col("location_id").isNull(), F.lit("missing_station")),
     )
 
 

@@ -31,12 +31,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_location_seed(spark: SparkSession, path: str) -> DataFrame:
     """Load a headed CSV station list with its declared schema (a BOM is tolerated).
 
-    Quotes inside a field are doubled; spaces are kept, and an empty field is null.
+    Quotes inside a field are doubled, and a quoted field may hold line breaks;
+    spaces are kept.  An empty field is null, and ``""`` is an empty text.
     """
     df = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", "\x00")  # no field holds it: unquoted empty fields get it, quoted ones stay empty
         .schema(LOCATIONS)
         .csv(path)
     )

@@ -157,9 +157,9 @@ class Warehouse:
             return df
         return df.withColumnsRenamed({c: kinds[-1][0] for c, kinds in known["columns"].items() if kinds[-1][0] != c})
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table (creating it on first use)."""
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
     def overwrite_partitions(
         self, name: str, df: DataFrame, partition_by: str, sort_by: Sequence[str] = (), clustered: bool = False

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import hour_start
-from ..operators.upsert import replace_keys
+from ..operators.dedup import latest_per_key
+from ..operators.upsert import replace_keys, touched_days
 from ..plans import loads, scoring, summaries
-from ..schemas import PAYLOADS, RAW_ACTUAL, RAW_FORECAST
+from ..schemas import LANDED_FILES, PAYLOADS, RAW_ACTUAL, RAW_FORECAST
 from ..session import configure
 from ..sources import payloads
 from ..sources.warehouse import Warehouse
@@ -81,6 +82,72 @@ def start_document_ingest(
     return _run(stream, lambda df, bid: ingest_documents(wh, spec, df, batch_name(df, bid)), checkpoint, available_now)
 
 
+# ---------------------------------------------------------------- landed files -> star schema
+
+
+FILE_NAMES = "landed_file_names"
+# The record of names is cut by a hash, so a micro-batch reads only the parts that its own names fall in.
+NAME_PARTS = 256
+
+
+def first_deliveries(wh: Warehouse, files: DataFrame, load: str) -> DataFrame:
+    """The files whose name hasn't been delivered before; their names are recorded.
+
+    Of several deliveries in one micro-batch the earliest counts.  Names that
+    this very load recorded before it was interrupted don't count as known.
+    """
+    part = F.pmod(F.xxhash64("file_name"), F.lit(NAME_PARTS)).cast("int").alias("part")
+    first = latest_per_key(files, ["file_name"], [F.col("arrival_datetime").asc(), F.col("file_id").asc()])
+    parts = [r[0] for r in first.select(part).distinct().collect()]
+    known = wh.read_partitions(FILE_NAMES, "part", parts)
+    if known is not None:
+        first = first.join(known.where(F.col(loads.LOAD_BATCH) != load), "file_name", "left_anti")
+    first = first.persist()
+    names = first.select("file_name", "file_id", "arrival_datetime", F.lit(load).alias(loads.LOAD_BATCH), part)
+    wh.append(FILE_NAMES, names.repartition("part"), ["part"])
+    return first
+
+
+def load_files(wh: Warehouse, files: DataFrame, load: str) -> None:
+    """Load one micro-batch of landed files up to the observation fact.
+
+    Every entry of a file's list is a document that was ingested when its file
+    arrived.  Raw ids follow the order of files and of their lists, so of
+    readings with one ingestion time the later entry wins.
+    """
+    first = first_deliveries(wh, files, load)
+    try:
+        entries = first.select(
+            "file_id", "file_name", F.col("arrival_datetime").alias("ingestion_datetime"), F.posexplode("documents")
+        )
+        documents = (
+            entries.select("file_id", "file_name", "ingestion_datetime", "pos", "col.location_id", "col.payload")
+            .repartitionByRange("file_id")
+            .sortWithinPartitions("file_id", "pos")
+        )
+        loads.load_documents(wh, loads.ACTUAL, documents, raise_on_block=False, load=load, keep=["file_name"])
+    finally:
+        first.unpersist()
+
+
+def start_file_loads(
+    spark: SparkSession,
+    landing: str,
+    wh: Warehouse,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stream landed files, in order of arrival, into the raw log and the observation fact.
+
+    A file may come late, together with others, or again under its old name; a
+    name counts once, by its first delivery.  The fact also has the name of the
+    file that each row came from.
+    """
+    stream = _stream(spark, landing, LANDED_FILES, files_per_batch)
+    return _run(stream, lambda df, bid: load_files(wh, df, batch_name(df, bid)), checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- raw log -> star schema
 
 
@@ -135,11 +202,9 @@ def refresh_rolling(
     stored fact's touched partitions and upserted into the stored
     ``hourly_means`` table (partitioned by day).  A reading changes its
     hour's mean and the frames of the following ``rows - 1`` hours of its
-    station that have data, so per touched station every hour from its
-    earliest touched hour on is recomputed, with the ``rows - 1`` stored
-    hourly rows before it as context (a per-station top-k read from the
-    hourly table, never the raw readings).  Results are upserted into the
-    day partitions they fall in.
+    station that have data.  Only those frames are written, into the day
+    partitions they fall in; the touched stations' hourly means are their
+    context (never the raw readings).
     """
     if not days:
         return
@@ -148,18 +213,21 @@ def refresh_rolling(
     wh.overwrite_partitions(HOURLY_TABLE, hourly_days, loads.EVENT_DATE, sort_by=["location_id", "date_hour"])
 
     hourly = wh.read(HOURLY_TABLE).drop(loads.EVENT_DATE)
-    first = keyed_batch.groupBy("location_id").agg(F.min(hour_start("slot")).alias("_from"))
-    touched = hourly.join(first, "location_id")
-    after = touched.where(F.col("date_hour") >= F.col("_from"))
-    before = touched.where(F.col("date_hour") < F.col("_from"))
-    newest_first = Window.partitionBy("location_id").orderBy(F.col("date_hour").desc())
-    context = before.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") < rows).drop("_rank")
-    rolled = summaries.rolling_means(after.unionByName(context).drop("_from"), rows)
-    rolled = rolled.join(first, "location_id").where(F.col("date_hour") >= F.col("_from")).drop("_from")
-    rolled = rolled.withColumn(loads.EVENT_DATE, F.to_date("date_hour"))
-    # Other stations' frames in the same day partitions are carried over unchanged.
-    merged = replace_keys(wh.read(ROLLING_TABLE), rolled, ["location_id", "date_hour"], loads.EVENT_DATE)
-    wh.overwrite_partitions(ROLLING_TABLE, merged, loads.EVENT_DATE, sort_by=["location_id", "date_hour"])
+    key = ["location_id", "date_hour"]
+    changed = keyed_batch.select("location_id", hour_start("slot").alias("date_hour")).distinct()
+    stations = hourly.join(changed.select("location_id").distinct(), "location_id", "left_semi")
+    frame = Window.partitionBy("location_id").orderBy("date_hour").rowsBetween(-(rows - 1), 0)
+    marked = stations.join(changed.withColumn("_changed", F.lit(True)), key, "left")
+    touched = marked.select(*key, F.max("_changed").over(frame).alias("_touched")).where("_touched").select(key)
+    rolled = summaries.rolling_means(stations, rows).join(touched, key, "left_semi")
+    rolled = rolled.withColumn(loads.EVENT_DATE, F.to_date("date_hour")).persist()
+    try:
+        days = touched_days(rolled, loads.EVENT_DATE)
+        # Other frames in the same day partitions are carried over unchanged.
+        merged = replace_keys(wh.read_partitions(ROLLING_TABLE, loads.EVENT_DATE, days), rolled, key, loads.EVENT_DATE, days)
+        wh.overwrite_partitions(ROLLING_TABLE, merged, loads.EVENT_DATE, sort_by=key)
+    finally:
+        rolled.unpersist()
 
 
 def rolling_features(wh: Warehouse) -> DataFrame:

@@ -29,6 +29,7 @@ def test_load_matches_reference_sql(spark, data_dir, scale, name, fn, sql):
 
 @pytest.mark.parametrize("name,fn,sql", [
     ("replay_actual_batches", loads.replay_actual_batches, loads_sql.REPLAY_ACTUAL_BATCHES_SQL),
+    ("nightly_summary_runs", loads.nightly_summary_runs, loads_sql.NIGHTLY_SUMMARY_RUNS_SQL),
     ("replay_forecast_batches", loads.replay_forecast_batches, loads_sql.REPLAY_FORECAST_BATCHES_SQL),
 ])
 def test_replay_equals_single_load(spark, data_dir, name, fn, sql):

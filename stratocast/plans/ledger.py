@@ -33,11 +33,12 @@ class LoadLedger:
         """What is known of a load; ``stored`` says whether its rows were written to the end."""
         return self.wh.files.read(self._name(load))
 
-    def _first(self) -> dict:
-        """What a log that is older than its ledger holds: the only time that the log is read for it."""
+    def _first(self, load: str = "") -> dict:
+        """What a log that is older than its ledger holds besides ``load``: the only time that the log is read for it."""
         stored = self.wh.read(self.raw_table)
         if stored is None:
             return {"last_id": 0, "log_rows": 0}
+        stored = stored.where(F.col("load_batch") != load)
         top, rows = stored.agg(F.max(self.raw_id), F.count(F.lit(1))).first()
         return {"last_id": top or 0, "log_rows": rows}
 
@@ -52,7 +53,7 @@ class LoadLedger:
             return known
 
         def following(before: dict | None) -> dict:
-            before = before or self._first()
+            before = before or self._first(load)
             rows = counts["accepted"]
             return {
                 "load": load, "content": content, "counts": counts, "stored": False, "first_id": before["last_id"] + 1,

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from . import facts, loads
 
 REPAIRED_SCHEMA = "date timestamp_ntz, missing_rows bigint, stale_rows bigint, rows_after bigint"
@@ -59,12 +60,11 @@ def repair_fact(wh: loads.Warehouse, spec: loads.FactSpec, raw: DataFrame) -> Da
         held = wh.read_partitions(spec.name, loads.EVENT_DATE, days)
         changed = ["location_id", loads.EVENT_DATE]
         keys = rebuilt.select(changed) if held is None else rebuilt.select(changed).union(held.select(changed))
-        keys = keys.distinct().persist()
-        keys.count()  # before the days are replaced
+        checkpoint_root(wh.spark)
+        keys = keys.distinct().checkpoint()  # the stations as they are before the days are replaced
         wh.follow_columns(spec.name, rebuilt.schema)
         loads.store_fact_days(wh, spec, rebuilt, days)
         loads.record_changes(wh, spec, keys, days)
-        keys.unpersist()
     now = wh.read_partitions(spec.name, loads.EVENT_DATE, days)
     rows = dict(now.groupBy(loads.EVENT_DATE).count().collect()) if now is not None else {}
     report = [

@@ -15,8 +15,13 @@ a text that only has the same sentence pattern with unrelated values is not.
 Most documents share no window with any benchmark.  A filter of fixed size,
 made from the benchmark's hashes, drops windows early; the join decides.
 
-Nulls: null texts have no windows, nor have texts and items shorter than a
-window.  Rows without an id are ignored.  Repeated rows and equal items count
+A common phrase would bring together all items and documents that have it.
+But a document with enough of an item's windows has at least one of the item's
+rarest, so only those lead to candidates, and the other windows are then
+fetched for the candidates alone.
+
+Texts and items with fewer words than a window match if all their words are
+equal.  Nulls: null texts and texts without words have no windows.  Rows without an id are ignored.  Repeated rows and equal items count
 once: an item is reported under the smallest id with its text.
 """
 
@@ -28,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -46,9 +51,16 @@ month months year years c f celsius fahrenheit degree degrees percent dollar dol
 w kw v volt volts watt watts j joule joules n newton newtons mph kmh
 """.split()
 NUMBER, UNIT, NAME = (np.uint64(x) for x in (0x1F3D5B79, 0x2F3D5B79, 0x3F3D5B79))
+SHORT = np.uint64(0x4F3D5B79)
 _UNIT_HASHES = np.sort(Tokens([" ".join(UNITS).encode()]).hashes)
 
 
+def _passes(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit in a packed filter."""
+    bit = hashes % np.uint64(FILTER_BITS)
+    return (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
     """For the wanted windows: text index, place, hash, hash of the plain words, slots, and slots behind placeholders.
 
@@ -91,12 +103,25 @@ def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> It
         hashes = rolled(template)
         new = np.flatnonzero(hashes != before) if before is not None else np.arange(len(whole))
         if wanted is not None:
-            bit = hashes[new] % np.uint64(FILTER_BITS)
-            new = new[(wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            new = new[_passes(hashes[new], wanted)]
         at = whole[new, None] + np.arange(window)
         yield doc[whole[new]], place[new], hashes[new], plain[new], slots[at], values[at]
         before = hashes
 
+    # A text with fewer words is one window of its own, which only an equal text has.
+    sizes = np.bincount(doc, minlength=len(texts))
+    short = np.flatnonzero((sizes > 0) & (sizes < window))
+    first, hashes = np.searchsorted(doc, short), np.full(len(short), SHORT)
+    place = text[short] + first
+    for i in range(window):
+        word = np.where(i < sizes[short], own[np.minimum(first + i, len(own) - 1)], np.uint64(0)) if len(short) else hashes
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word
+    if wanted is not None:
+        keep = _passes(hashes, wanted)
+        short, place, hashes = short[keep], place[keep], hashes[keep]
+    none = np.zeros((len(short), window), np.uint64)
+    yield short, place, hashes, hashes, none, none
+
 
 def windows(texts: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
     """The windows of ``id``, ``text``, with and without placeholders.
@@ -186,6 +211,17 @@ def _fields(rows: pa.StructArray) -> dict[str, np.ndarray]:
     return out
 
 
+def rarest(own: DataFrame, found: DataFrame, totals: DataFrame, share: float) -> DataFrame:
+    """``item_id``, ``hash``: of every item the windows that fewest documents have, one more than a match may lack."""
+    often = found.groupBy("hash").agg(F.count("*").alias("n"))
+    units = own.select("item_id", "unit", "hash").distinct().join(often, "hash", "left").groupBy("item_id", "unit")
+    units = units.agg(F.sum(F.coalesce("n", F.lit(0))).alias("n"), F.collect_set("hash").alias("hashes"))
+    order = Window.partitionBy("item_id").orderBy("n", "unit")
+    lacking = F.col("windows") - F.ceil(F.col("windows") * share - F.lit(1e-9))
+    ranked = units.withColumn("rank", F.row_number().over(order)).join(totals, "item_id")
+    return ranked.where(F.col("rank") <= lacking + 1).select("item_id", F.explode("hashes").alias("hash"))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
     """Documents and the benchmark items they hold.
 
@@ -198,12 +234,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     items = items.agg(F.min(F.col("item_id").cast("long")).alias("id")).select("id", utf8(F.col("text")).alias("text"))
     own = windows(items, window).withColumnRenamed("id", "item_id").checkpoint()
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), utf8(F.col("text")).alias("text"))
-    found = windows(texts, window, hash_filter(own.select("hash")))
+    found = windows(texts, window, hash_filter(own.select("hash"))).withColumnRenamed("id", "doc_id").checkpoint()
     # Windows that an item repeats are joined once.
     totals = own.groupBy("item_id").agg(F.countDistinct("unit").alias("windows"))
     item = own.groupBy("item_id", "hash").agg(F.collect_list(F.struct("hash", "place", "unit", "slots")).alias("theirs"))
+    candidates = found.join(rarest(own, found, totals, share), "hash").select("doc_id", "item_id").distinct()
     ours = F.struct("hash", "place", "hidden").alias("ours")
-    pairs = found.select(F.col("id").alias("doc_id"), "hash", ours).join(item.join(totals, "item_id"), "hash")
+    pairs = candidates.join(item.join(totals, "item_id"), "item_id").join(found.select("doc_id", "hash", ours), ["doc_id", "hash"])
     shared = pairs.groupBy("doc_id", "item_id", "windows").agg(
         F.flatten(F.collect_set("theirs")).alias("theirs"), F.collect_set("ours").alias("ours")
     )

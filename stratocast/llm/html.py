@@ -3,7 +3,7 @@
 Menus, banners and notices repeat on many pages of a site.  Every element
 subtree that could be one is hashed, the hashes are counted per host over all
 pages, and subtrees that recur on many different pages of their host are
-deleted.  Of what is left the main text is taken: the page's article if it
+deleted, unless they stand in a marked article or hold one.  Of what is left the main text is taken: the page's article if it
 marks one, without elements that declare themselves navigation, advert, form,
 reader comment or the like.
 
@@ -24,7 +24,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64
 
 from ..session import checkpoint_root
 from .text import utf8
@@ -71,10 +71,12 @@ INVISIBLE = re.compile(r"\bvisibility\s*:\s*hidden", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "start", "parent", "dropped", "named", "other", "holds", "article", "hash")
+    __slots__ = ("tag", "start", "parent", "dropped", "named", "other", "holds", "article", "hash", "digest")
 
     def __init__(self, tag: str, start: int, parent: _Element | None, rest: str):
         self.tag, self.start, self.parent, self.hash = tag, start, parent, None
+        # What is hashed so far: a container's own, else that of the container around it.
+        self.digest = xxh64() if tag in CONTAINERS else parent and parent.digest
         own = tag if tag in ("article", "main") else None
         inside = bool(parent and parent.article)
         self.dropped = tag in DROPPED or (tag == "header" and not inside)
@@ -113,16 +115,26 @@ class _Element:
 def outline(page: str) -> tuple[list[tuple[str, _Element | None]], list[_Element]]:
     """The page's pieces of text with the element they stand in, and its containers, hashed.
 
-    A piece None marks the border of a block.
+    A piece None marks the border of a block.  A container's hash is made of its
+    own markup and text and the hashes of the containers in it.
     """
     pieces: list[tuple[str | None, _Element | None]] = []
     hashed: list[_Element] = []
-    at, top = 0, None
+    at, top, done = 0, None, 0
+
+    def hash_until(element: _Element | None, end: int) -> None:
+        nonlocal done
+        if element and element.digest:
+            element.digest.update(page[done:end].encode("utf-8", "replace"))
+        done = end
 
     def close(element: _Element, end: int) -> None:
         if element.tag in CONTAINERS:
-            element.hash = xxh64_intdigest(page[element.start : end].encode("utf-8", "replace")) >> 1
+            hash_until(element, end)
+            element.hash = element.digest.intdigest() >> 1
             hashed.append(element)
+            if element.parent and element.parent.digest:
+                element.parent.digest.update(element.digest.digest())
 
     for m in MARKUP.finditer(page):
         if m.start() > at:
@@ -153,6 +165,8 @@ def outline(page: str) -> tuple[list[tuple[str, _Element | None]], list[_Element
                 while top is not ending.parent:
                     close(top, m.start())
                     top = top.parent
+        if tag in CONTAINERS:
+            hash_until(top, m.start())
         top = _Element(tag, m.start(), top, m["rest"])
     if at < len(page):
         pieces.append((page[at:], top))
@@ -174,7 +188,9 @@ def main_text(page: str, templates: set[int]) -> str:
             element = element.parent
         state = gone[element]
         for inner in reversed(chain):
-            state = gone[inner] = state or inner.boilerplate or inner.hash in templates
+            # A marked article is the page's own, whatever recurs in it or around it.
+            template = inner.hash in templates and inner.article != "article" and not inner.holds
+            state = gone[inner] = state or inner.boilerplate or template
         return state
 
     kept = [(text, e.article if e else None) for text, e in pieces if text is None or not deleted(e)]

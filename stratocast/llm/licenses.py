@@ -58,7 +58,7 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     units = lines.select("doc_id", F.inline(F.concat(F.array(whole), each)))
     found = (
         units.select("doc_id", "whole", F.sha2("unit", 256).alias("digest"))
-        .join(known, "digest")
+        .join(F.broadcast(known), "digest")  # as many as the package knows
         .groupBy("doc_id")
         .agg(
             F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),

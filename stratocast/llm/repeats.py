@@ -19,7 +19,7 @@ be compared.  Consecutive starts with one anchor form a *span*:
    remaining suffixes, and then compares neighbours.
 
 A gram with more than ``CROWD`` spans would gather in one task.  Its windows
-are counted one by one instead, each by its own hash.
+are dealt out by their own hashes instead.
 
 Texts are known by a digest of 128 bits, and windows are compared by 64-bit
 hashes.  Null texts count as empty; texts shorter than ``LENGTH`` stay whole.
@@ -45,6 +45,8 @@ LENGTH = 400
 # Bytes in a gram; a longer one gives more spans, of which fewer have to be sorted.
 GRAM = 128
 CROWD = 1024
+# Bytes of crowded spans for each lot of their windows.
+LOT = 1 << 22
 # Bytes that are hashed at a time, and about as many that are sorted at a time.
 PIECE = 1 << 20
 
@@ -235,12 +237,72 @@ def _sort_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield marks(held)
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+LOTS = "lot int, keys array<binary>, text binary, start binary, window binary, again binary"
+
+
+def _deal_windows(lots: int):
+    """The function that hashes every window of spans and deals them to lots, packed into one row for each lot.
+
+    Equal windows meet in the lot of their hash.  Of those that are equal within
+    a batch only one has to; the others are marked as repeated and go anywhere,
+    so a window that very many texts have doesn't fill its lot.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("lot", pa.int32()), ("keys", pa.list_(pa.binary()))] + [(c, pa.binary()) for c in ("text", "start", "window", "again")])
+        for batch in batches:
+            keys, starts, spans = (batch.column(c).to_pylist() for c in ("key", "start", "bytes"))
+            found = [Hashed(np.frombuffer(x, np.uint8)).windows(LENGTH) for x in spans]
+            sizes = np.array([len(x) for x in found])
+            window = np.concatenate(found)
+            text = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+            start = np.arange(len(window)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(np.array(starts), sizes)
+            _, first, same, count = np.unique(window, return_index=True, return_inverse=True, return_counts=True)
+            again = count[same] > 1
+            lot = (window % np.uint64(lots)).astype(np.int32)
+            spare = again.copy()
+            spare[first] = False
+            lot[spare] = np.flatnonzero(spare) % lots
+            order = np.argsort(lot, kind="stable")
+            edges = np.searchsorted(lot[order], np.arange(lots + 1))
+            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                if a < b:
+                    own, at = np.unique(text[order[a:b]], return_inverse=True)
+                    row = {"lot": i, "keys": [keys[k] for k in own], "text": at.astype(np.int32).tobytes()}
+                    row |= {c: v[order[a:b]].tobytes() for c, v in (("start", start), ("window", window), ("again", again))}
+                    yield pa.RecordBatch.from_pylist([row], schema)
+
+    return run
+
+
+def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Starts of the windows that have an equal in their lot; rows come sorted by lot."""
+    held: list[dict] = []
+
+    def marks() -> pa.RecordBatch:
+        column = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in held])
+        before = np.cumsum([0] + [len(r["keys"]) for r in held])
+        text = np.concatenate([np.frombuffer(r["text"], np.int32) + n for r, n in zip(held, before)])
+        _, same, count = np.unique(column("window", np.uint64), return_inverse=True, return_counts=True)
+        hit = np.flatnonzero((count[same] > 1) | column("again", np.bool_))
+        text, start = text[hit], column("start", np.int64)[hit]
+        order = np.lexsort((start, text))
+        text, start = text[order], start[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+        first = np.flatnonzero(new)
+        keys = [k for r in held for k in r["keys"]]
+        ranges = [pa.array([keys[i] for i in text[first]], pa.binary()), pa.array(start[first]), pa.array(np.diff(np.append(first, len(text))))]
+        return pa.record_batch(ranges, ["key", "start", "starts"])
+
     for batch in batches:
         for r in batch.to_pylist():
-            window = Hashed(np.frombuffer(r["bytes"], np.uint8)).windows(LENGTH).view(np.int64)
-            keys = pa.array([r["key"]] * len(window), pa.binary())
-            yield pa.record_batch([keys, pa.array(np.arange(len(window)) + r["start"]), pa.array(window)], ["key", "start", "window"])
+            if held and r["lot"] != held[0]["lot"]:
+                yield marks()
+                held.clear()
+            held.append(r)
+    if held:
+        yield marks()
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,10 +382,10 @@ def repeated_marks(texts: DataFrame) -> DataFrame:
     cut.mapInArrow(_cut_spans, "gram long, crowded boolean, key binary, start long, bytes binary").write.parquet(f"{folder}/cut")
     cut = spark.read.parquet(f"{folder}/cut")
     calm = cut.where("NOT crowded").repartition("gram").sortWithinPartitions("gram")
-    windows = cut.where("crowded").mapInArrow(_window_hashes, "key binary, start long, window long")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    single = windows.join(again, "window").select("key", "start", F.lit(1).cast("long").alias("starts"))
-    return whole.unionByName(calm.mapInArrow(_sort_spans, MARKS)).unionByName(single)
+    crowded = cut.where("crowded")
+    size = crowded.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    dealt = crowded.mapInArrow(_deal_windows(1 + size // LOT), LOTS).repartition("lot").sortWithinPartitions("lot")
+    return whole.unionByName(calm.mapInArrow(_sort_spans, MARKS)).unionByName(dealt.mapInArrow(_match_windows, MARKS))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ RULES = [
 DEFAULT = "allow"
 ROWS_PER_RANGE = 200_000
 SAMPLES_PER_RANGE = 50
+# However many URLs there are; tasks read their ranges as streams, so these may grow.
+MOST_RANGES = 2_000
 LAST = "\U0010ffff"
 
 
@@ -93,10 +95,10 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFra
     host, path = host_and_path(F.col("url"))
     urls = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("key", reversed_host(F.col("host")))
-    # Cuts of the sort order, from a sample of fixed size per range; the path and row hash divide busy hosts.
+    # Cuts of the sort order, from a sample of at most MOST_RANGES * SAMPLES_PER_RANGE URLs; the path and row hash divide busy hosts.
     place = F.concat_ws("\0", "key", F.substring("path", 1, 100), F.hex(F.xxhash64("page_id", "path")))
     parallel = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = max(parallel, pages.count() // ROWS_PER_RANGE)
+    spans = min(MOST_RANGES, max(parallel, pages.count() // ROWS_PER_RANGE))
     sample = urls.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(spans * SAMPLES_PER_RANGE)
     sample = sorted(r[0] for r in sample.collect())
     cuts = sample[:: max(1, len(sample) // spans)][1:]

@@ -179,12 +179,28 @@ def test_benchmark_passages_are_found_with_other_numbers(spark, none):
     bodies = [prose(draw, 50) + ". " + plain + ". " + prose(draw, 20), other, uneven, prose(draw, 90), None, "", plain.upper(), "too short"]
     docs = spark.createDataFrame([(i, t, "a", 0, "", 0) for i, t in enumerate(bodies)] + [(0, bodies[0], "b", 0, "", 0)], DOCS)
     found = {(r.doc_id, r.item_id, r.reworded) for r in decontamination.find_passages(docs, items).collect()}
-    assert found == {(0, 1, False), (1, 2, True), (6, 1, False)}
-    assert sorted(r.doc_id for r in decontamination.clean_documents(docs, items).collect()) == [2, 3, 4, 5, 7]
+    # An item with fewer words than a window is found where it is the whole text.
+    assert found == {(0, 1, False), (1, 2, True), (6, 1, False), (7, 4, False)}
+    assert sorted(r.doc_id for r in decontamination.clean_documents(docs, items).collect()) == [2, 3, 4, 5]
     assert decontamination.find_passages(none, items).count() == 0
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_equal_brute_force_with_a_phrase_in_common(spark):
+    draw = random.Random(9)
+    phrase = "which of these is the right answer"
+    bodies = [f"{phrase} {prose(draw, draw.choice([3, 12, 30]))}" for _ in range(40)]
+    texts = [f"{phrase} {prose(draw, 9)}" for _ in range(60)]
+    for _ in range(60):  # an item, of which some words at the end may be missing
+        own = draw.choice(bodies).split()
+        texts.append(" ".join([prose(draw, 4), *own[: len(own) - draw.choice([0, 0, 1, 2, 5, 9])], prose(draw, 4)]))
+    runs = lambda text: {tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)}
+    expected = {(d, i) for d, t in enumerate(texts) for i, b in enumerate(bodies) if len(runs(b) & runs(t)) >= 0.8 * len(runs(b))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(list(enumerate(bodies)), "item_id long, text string"))
+    assert len(expected) > 20 and {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_benchmark_passages_with_repeated_patterns_are_found(spark):
     draw = random.Random(5)
     rice = "Anna buys 3 kg of rice at the market and then her brother buys 5 kg of rice at the shop so how much is it"
@@ -263,6 +279,17 @@ def test_page_text_without_templates(spark, monkeypatch, few):
     assert html.extract(pages.limit(0)).count() == 0
 
 
+def test_what_recurs_in_articles_stays(spark):
+    tools = "<ul><li>A bowl</li><li>A spoon</li></ul>"
+    links = "<div>More recipes: <a href='/'>soups</a></div>"
+    page = lambda i: f"<body><div>{links}<article><p>Recipe {i}</p>{tools}</article></div>{links}</body>"
+    rows = [(i, f"http://a.org/{i}", page(i)) for i in range(12)]
+    # The same recipe with other links around it, so its surroundings recur as well.
+    rows += [(20 + i, f"http://b.org/{i}", f"<body><p>{i}</p><div><article>Soup</article></div></body>") for i in range(12)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Recipe {i}\n\nA bowl\n\nA spoon" for i in range(12)} | {20 + i: "Soup" for i in range(12)}
+
+
 def test_templates_of_large_hosts_are_left_out(spark):
     bar = "<div>Read our daily letter</div>"
     rows = [(i, f"http://a.org/{i}", f"<body>{bar if i < 12 else ''}<p>Text {i}</p></body>") for i in range(1000)]

@@ -207,7 +207,15 @@ def repeated_starts(spans: list[bytes], length: int = LENGTH) -> np.ndarray:
     return out
 
 
-MARKS = "key binary, start long, starts long"
+MARKS = "key binary, marks array<struct<start: bigint, starts: bigint>>"
+
+
+def _marks(keys: list[bytes], text: np.ndarray, start: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Ranges of repeated starts, one row for each text; ``text`` has their places in ``keys`` in ascending order."""
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    ranges = pa.StructArray.from_arrays([pa.array(start), pa.array(starts)], ["start", "starts"])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(text)).astype(np.int32)), ranges)
+    return pa.record_batch([pa.array([keys[i] for i in text[first]], pa.binary()), lists], ["key", "marks"])
 
 
 def _sort_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,8 +230,7 @@ def _sort_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.cumsum([0] + [len(t) for t in texts])
         row = np.searchsorted(firsts, first, side="right") - 1
         start = first - firsts[row] + np.array([r["start"] for r in rows])[row]
-        keys = pa.array([rows[i]["key"] for i in row], pa.binary())
-        return pa.record_batch([keys, pa.array(start), pa.array(after - first)], ["key", "start", "starts"])
+        return _marks([r["key"] for r in rows], row, start, after - first)
 
     size = 0
     for batch in batches:
@@ -292,8 +299,7 @@ def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
         first = np.flatnonzero(new)
         keys = [k for r in held for k in r["keys"]]
-        ranges = [pa.array([keys[i] for i in text[first]], pa.binary()), pa.array(start[first]), pa.array(np.diff(np.append(first, len(text))))]
-        return pa.record_batch(ranges, ["key", "start", "starts"])
+        return _marks(keys, text[first], start[first], np.diff(np.append(first, len(text))))
 
     for batch in batches:
         for r in batch.to_pylist():
@@ -356,7 +362,7 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_marks(texts: DataFrame) -> DataFrame:
-    """``key``, ``start``, ``starts``: ranges of starts at which a text (``key``, ``text``) has a repeated window."""
+    """``key``, ``marks``: for every text (``key``, ``text``) the ranges of starts at which it has a repeated window."""
     spark = texts.sparkSession
     folder = run_folder(spark, "repeats")
     texts.mapInArrow(_find_spans, SPANS).write.parquet(f"{folder}/spans")
@@ -371,7 +377,8 @@ def repeated_marks(texts: DataFrame) -> DataFrame:
     shared = spark.read.parquet(f"{folder}/shared")
     equal = shared.groupBy("gram", "span").agg(F.count("*").alias("copies"), F.min("own").alias("chosen"))
     judged = shared.join(equal, ["gram", "span"])
-    whole = judged.where("copies > 1").select("key", "start", "starts")
+    # Copies of a text have the same spans, so they come down to one list.
+    whole = judged.where("copies > 1").groupBy("key").agg(F.collect_set(F.struct("start", "starts")).alias("marks"))
 
     wanted = (
         judged.where("mixed AND own = chosen")
@@ -385,7 +392,8 @@ def repeated_marks(texts: DataFrame) -> DataFrame:
     crowded = cut.where("crowded")
     size = crowded.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     dealt = crowded.mapInArrow(_deal_windows(1 + size // LOT), LOTS).repartition("lot").sortWithinPartitions("lot")
-    return whole.unionByName(calm.mapInArrow(_sort_spans, MARKS)).unionByName(dealt.mapInArrow(_match_windows, MARKS))
+    marks = whole.unionByName(calm.mapInArrow(_sort_spans, MARKS)).unionByName(dealt.mapInArrow(_match_windows, MARKS))
+    return marks.groupBy("key").agg(F.flatten(F.collect_list("marks")).alias("marks"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -396,6 +404,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = utf8(F.col("text"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
-    marks = repeated_marks(texts.select("key", "text")).distinct()
-    marks = marks.groupBy("key").agg(F.collect_list(F.struct("start", "starts")).alias("marks"))
+    marks = repeated_marks(texts.select("key", "text"))
     return texts.join(marks, "key", "left").select("doc_id", "text", "marks").mapInArrow(_clean, CLEANED)

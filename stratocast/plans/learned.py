@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import ntz_literal
@@ -68,8 +68,14 @@ def nowcast_examples(hourly: DataFrame, rolling_hours: DataFrame) -> DataFrame:
     """One example per (station, hour) with a rolling row: the hour's mean, its rolling mean and next hour's label.
 
     The label is the next clock hour's mean when that hour has readings.
+    ``last_known`` is the station's latest hourly mean up to this hour, for
+    stretches in which even the rolling mean is missing.
     """
-    h = hourly.select("location_id", "date_hour", F.col("smooth_temp").cast("double").alias("temp_now"))
+    so_far = Window.partitionBy("location_id").orderBy("date_hour")
+    now = F.col("smooth_temp").cast("double")
+    h = hourly.select(
+        "location_id", "date_hour", now.alias("temp_now"), F.last(now, ignorenulls=True).over(so_far).alias("last_known")
+    )
     nxt = hourly.select(
         "location_id",
         (F.col("date_hour") - F.expr("INTERVAL 1 HOUR")).alias("date_hour"),
@@ -99,9 +105,9 @@ def _hour_profile(train: DataFrame, shrink: float) -> DataFrame:
 
 
 def _predict(examples: DataFrame, profile: DataFrame, weight: float) -> DataFrame:
-    # An hour without a temperature of its own is carried forward from its rolling mean.
+    # An hour without a temperature of its own is carried forward from its rolling mean, or else the last known one.
     return examples.join(profile, ["location_id", "hour_of_day"], "left").withColumn(
-        "predicted_temp", F.coalesce("temp_now", "rolling") + F.lit(weight) * F.coalesce(F.col("adjust"), F.lit(0.0))
+        "predicted_temp", F.coalesce("temp_now", "rolling", "last_known") + F.lit(weight) * F.coalesce(F.col("adjust"), F.lit(0.0))
     )
 
 

@@ -17,6 +17,7 @@ Layout (all Parquet, under one root on shared storage):
 - ``fact_weather_actual_changes``, ``fact_weather_forecast_changes``: the
   stations and days that each upsert touched, with a journal of the upserts
   that says how far the daily summary has followed.
+- ``withdrawn``: per raw log, the ingestion times whose rows no longer count.
 - ``check_report``: the latest evaluation of the declared checks.
 
 A batch load extends the dimensions first, then merges the batch into the
@@ -33,7 +34,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import ntz_literal
@@ -90,6 +91,8 @@ FORECAST = FactSpec(
     daily=summaries.daily_forecast,
 )
 SPECS = {"actual": ACTUAL, "forecast": FORECAST}
+# The raw column whose day is the day of the fact row.
+RAW_TIME = {ACTUAL.name: "observation_datetime", FORECAST.name: "forecast_datetime"}
 
 
 def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
@@ -152,13 +155,38 @@ def _append_members(wh: Warehouse, name: str, new: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 
+def ingested_between(start: dt.datetime, end: dt.datetime) -> Column:
+    """True for rows ingested from ``start`` to before ``end``."""
+    return (F.col("ingestion_datetime") >= ntz_literal(start)) & (F.col("ingestion_datetime") < ntz_literal(end))
+
+
+def _withdrawn(spec: FactSpec) -> str:
+    return f"withdrawn/{spec.raw_table}"
+
+
+def withdraw_times(wh: Warehouse, spec: FactSpec, start: dt.datetime, end: dt.datetime) -> None:
+    """Remember that a feed's rows ingested from ``start`` to before ``end`` no longer count."""
+    times = (wh.files.read(_withdrawn(spec)) or {"times": []})["times"]
+    new = [start.isoformat(), end.isoformat()]
+    if new not in times:
+        wh.files.replace(_withdrawn(spec), {"times": [*times, new]})
+
+
+def standing_rows(wh: Warehouse, spec: FactSpec, raw: DataFrame) -> DataFrame:
+    """Raw rows without those of withdrawn loads."""
+    for times in (wh.files.read(_withdrawn(spec)) or {"times": []})["times"]:
+        withdrawn = ingested_between(*map(dt.datetime.fromisoformat, times))
+        raw = raw.where(~F.coalesce(withdrawn, F.lit(False)))
+    return raw
+
+
 def keyed_candidates(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None) -> DataFrame:
     """Fact candidates of a batch in the stored wide form, with surrogate keys and event date.
 
     ``dims`` are the time and condition dimensions when the caller already
     holds them (as returned by ``extend_dimensions``); otherwise they are read.
     """
-    candidates = spec.candidates(raw_batch)
+    candidates = spec.candidates(standing_rows(wh, spec, raw_batch))
     dim_datetime, dim_condition = dims or (wh.read("dim_datetime"), wh.read("dim_weather_condition"))
     keyed = facts.attach_keys(candidates, dim_datetime, dim_condition)
     return keyed.select(*WIDE_KEYS, *facts.values(candidates)).withColumn(EVENT_DATE, F.to_date("slot"))
@@ -274,16 +302,19 @@ def refresh_daily_strict(wh: Warehouse, spec: FactSpec) -> None:
                             sort_by=["location_id"])
 
 
-def record_changes(wh: Warehouse, spec: FactSpec, rows: DataFrame, days: list) -> None:
+def record_changes(wh: Warehouse, spec: FactSpec, rows: DataFrame, days: list, emptied: Sequence = ()) -> None:
     """Record the stations and days of changed fact rows, as one entry of the fact's journal of changes.
 
+    ``emptied`` are those of the days that have no fact row left.
+
     The entry appears once its rows are written, so a reader finds it whole or
     not at all.
     """
     change = uuid.uuid4().hex
     keys = rows.select("location_id", EVENT_DATE).distinct()
     wh.replace_partition(f"{spec.name}_changes", keys, "change", f"c{change}")
-    _changes(wh, spec).add(lambda _: {"change": f"c{change}", "days": [str(d) for d in days]})
+    entry = {"change": f"c{change}", "days": [str(d) for d in days], "emptied": [str(d) for d in emptied]}
+    _changes(wh, spec).add(lambda _: entry)
 
 
 def _changes(wh: Warehouse, spec: FactSpec) -> Journal:
@@ -304,6 +335,9 @@ def refresh_pending(wh: Warehouse, spec: FactSpec, run: dt.datetime | None = Non
     done, last = (wh.files.read(progress) or {"upto": 0})["upto"], journal.last()
     entries = [journal.entry(n) for n in range(done + 1, last + 1)]
     days = sorted({dt.date.fromisoformat(d) for e in entries for d in e["days"]})
+    # Writing partitions only replaces those that have rows, so emptied days are cleared first.
+    for day in sorted({d for e in entries for d in e.get("emptied", ())}):
+        wh.clear_partition(spec.daily_table, EVENT_DATE, day)
     if days:
         keys = wh.read_partitions(f"{spec.name}_changes", "change", [e["change"] for e in entries])
         keys = keys.select("location_id", EVENT_DATE).distinct()
@@ -563,7 +597,10 @@ def build_star(
 ) -> tuple[Warehouse, dict[str, int]]:
     """Build every model from the source tables of ``folder`` into a (new) warehouse."""
     wh = wh or new_warehouse(spark, "star")
-    counts = write_star(wh, StarSchema.from_folder(spark, folder), count_views)
+    star = StarSchema.from_folder(spark, folder)
+    for spec in (ACTUAL, FORECAST):
+        star.sources.replace(spec.raw_table, standing_rows(wh, spec, star.sources.table(spec.raw_table)))
+    counts = write_star(wh, star, count_views)
     return wh, counts
 
 

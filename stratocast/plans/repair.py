@@ -16,7 +16,6 @@ from ..session import checkpoint_root
 from . import facts, loads
 
 REPAIRED_SCHEMA = "date timestamp_ntz, missing_rows bigint, stale_rows bigint, rows_after bigint"
-RAW_TIME = {loads.ACTUAL.name: "observation_datetime", loads.FORECAST.name: "forecast_datetime"}
 
 
 def differing_days(stored: DataFrame, expected: DataFrame, values: list[str]) -> DataFrame:
@@ -48,13 +47,14 @@ def repair_fact(wh: loads.Warehouse, spec: loads.FactSpec, raw: DataFrame) -> Da
     The summaries of the rebuilt days are recorded as due.  A day that the log
     knows nothing about is reported but keeps its rows.
     """
+    raw = loads.standing_rows(wh, spec, raw)
     expected = facts.latest(spec.candidates(raw))
     stored = wh.read(spec.name)
     stored = expected.limit(0) if stored is None else stored
     found = {r["day"]: r for r in differing_days(stored, expected, facts.measures(raw)).collect()}
     days = sorted(found)
     if days:
-        batch = raw.where(F.to_date(RAW_TIME[spec.name]).isin(days))
+        batch = raw.where(F.to_date(loads.RAW_TIME[spec.name]).isin(days))
         dims = loads.extend_dimensions(wh, *((batch, None) if spec is loads.ACTUAL else (None, batch)))
         rebuilt = facts.latest(loads.keyed_candidates(wh, spec, batch, dims))
         held = wh.read_partitions(spec.name, loads.EVENT_DATE, days)

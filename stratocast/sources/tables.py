@@ -59,6 +59,10 @@ class Sources:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Let other rows stand for a table."""
+        self._cache[name] = table
+
     @property
     def locations(self) -> DataFrame:
         return self.table("locations")

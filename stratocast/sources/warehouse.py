@@ -101,6 +101,13 @@ class Warehouse:
         """Replace one partition, also by no rows at all; ``df`` comes without the partition column."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_by}={value}")
 
+    def clear_partition(self, name: str, partition_by: str, value) -> None:
+        """Leave a partition without rows, if there is one."""
+        stored = self.read_partitions(name, partition_by, [value])
+        if stored is not None:
+            none = self.spark.createDataFrame([], stored.drop(partition_by).schema)
+            self.replace_partition(name, self._as_stored(name, none), partition_by, value)
+
     # ------------------------------------------------------------ tables whose columns change
 
     def _columns_file(self, name: str) -> str:

@@ -10,7 +10,9 @@ documents that the weights have not seen keeps the probabilities honest.
 
 Symbols count as words, and capitals matter, since junk differs in both.
 Nulls: null and empty texts have no words and get the score of a zero vector.
-Repeated rows get equal scores.  Only the text enters a score.
+Repeated rows get equal scores.  Only the text enters a score.  Very long texts
+are read whole, in pieces, so memory doesn't grow with them by more than their
+own size.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .labelled import held_out, sample
 from .network import Adam, sigmoid
-from .text import Tokens, slices, utf8
+from .text import PIECE, Tokens, is_long, pieces, slices, utf8
 
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.3
@@ -45,10 +47,28 @@ def _slots(t: Tokens) -> np.ndarray:
 
 def context_sums(texts: list[bytes]) -> np.ndarray:
     """For each slot the sum of its neighbours' random vectors in these texts."""
-    t = Tokens(texts, lower=False)
-    slots, sums = _slots(t), np.zeros(SLOTS * SIZE)
+    if not is_long(texts):
+        t = Tokens(texts, lower=False)
+        return _neighbour_sums(t.doc, _slots(t))
+    return long_context_sums(texts[0])
+
+
+def long_context_sums(text: bytes, limit: int = PIECE) -> np.ndarray:
+    """``context_sums`` of one text, read in pieces that know the last words before them."""
+    total, before = np.zeros((SLOTS, SIZE)), np.zeros(0, np.int64)
+    for piece in pieces(text, limit):
+        slots = np.concatenate((before, _slots(Tokens([piece], lower=False))))
+        total += _neighbour_sums(np.zeros(len(slots)), slots, len(before))
+        before = slots[-REACH:]
+    return total
+
+
+def _neighbour_sums(doc: np.ndarray, slots: np.ndarray, known: int = 0) -> np.ndarray:
+    """Sums over the pairs of neighbours within a text, without the pairs among the first ``known`` words."""
+    sums = np.zeros(SLOTS * SIZE)
     for reach in range(1, REACH + 1):
-        near = np.flatnonzero(t.doc[reach:] == t.doc[:-reach])
+        near = np.flatnonzero(doc[reach:] == doc[:-reach])
+        near = near[near + reach >= known]
         for own, other in ((slots[near], slots[near + reach]), (slots[near + reach], slots[near])):
             for k in range(2):
                 sums += np.bincount(own * SIZE + PLACES[other, k], weights=SIGNS[other, k], minlength=SLOTS * SIZE)
@@ -83,6 +103,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 def pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     """The inputs of the network: mean vectors over words and distinct words, and how many of each there are."""
+    if is_long(texts):
+        return long_pooled(texts[0], vectors)
     t = Tokens(texts, lower=False)
     slots = _slots(t)
     distinct = np.unique(t.doc * SLOTS + slots)
@@ -97,6 +119,17 @@ def pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     return np.concatenate(out, axis=1)
 
 
+def long_pooled(text: bytes, vectors: np.ndarray, limit: int = PIECE) -> np.ndarray:
+    """``pooled`` for one text, from the number of its words in each slot."""
+    found = np.zeros(SLOTS)
+    for piece in pieces(text, limit):
+        found += np.bincount(_slots(Tokens([piece], lower=False)), minlength=SLOTS)
+    out = []
+    for weight in (found, (found > 0).astype(float)):
+        out += [weight @ vectors / max(weight.sum(), 1), [np.log1p(weight.sum())]]
+    return np.concatenate(out)[None]
+
+
 def _logits(model: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     x = (x - model["mean"]) / model["spread"]
     return np.tanh(x @ model["in"] + model["off"]) @ model["out"] + model["bias"]

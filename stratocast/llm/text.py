@@ -26,6 +26,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers = np.zeros((2, 0), np.uint64)
 
+# Texts above this many bytes are tokenised piece by piece, since array code needs many times their size.
+PIECE = 1 << 21
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``."""
@@ -66,10 +69,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def slices(texts: list[bytes], limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``limit`` bytes each, which bound the memory of array code."""
+def slices(texts: list[bytes], limit: int = PIECE) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of about ``limit`` bytes each, which bound the memory of array code.
+
+    A text of more than ``PIECE`` bytes has a range of its own.
+    """
     start = size = 0
     for i, text in enumerate(texts):
+        if len(text) > PIECE and start < i:
+            yield start, i
+            start, size = i, 0
         size += len(text) + 1
         if size >= limit:
             yield start, i + 1
@@ -78,6 +87,26 @@ def slices(texts: list[bytes], limit: int = 1 << 21) -> Iterator[tuple[int, int]
         yield start, len(texts)
 
 
+def is_long(texts: list[bytes]) -> bool:
+    """Whether a range of ``slices`` is one text that has to be read in pieces."""
+    return len(texts) == 1 and len(texts[0]) > PIECE
+
+
+def pieces(text: bytes, limit: int = PIECE) -> Iterator[bytes]:
+    """Consecutive parts of a text of at most ``limit`` bytes, cut before white space.
+
+    So each word is whole in one part, but for a run without white space that
+    is longer than a part.
+    """
+    start = 0
+    while len(text) - start > limit:
+        cut = max(text.rfind(space, start + 1, start + limit) for space in b" \t\n\x0b\f\r")
+        cut = cut if cut > 0 else start + limit
+        yield text[start:cut]
+        start = cut
+    yield text[start:]
+
+
 def fold_case(data: np.ndarray) -> np.ndarray:
     """Lower-case A-Z and the Latin-1 capitals of UTF-8 bytes."""
     out = _LOWER[data]

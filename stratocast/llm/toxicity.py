@@ -8,7 +8,9 @@ toxic window.  Windows cover the whole text and overlap by half.
 
 The network is trained here, in numpy, on a bounded sample of labelled
 documents.  Nulls: null and empty texts have one empty window and get its
-score.  Repeated rows get equal scores.  Only the text enters a score.
+score.  Repeated rows get equal scores.  Only the text enters a score.  Very long
+texts are read whole, in pieces, so memory doesn't grow with them by more than
+their own size.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .labelled import held_out, sample
 from .network import Adam, sigmoid
-from .text import Tokens, slices, utf8
+from .text import PIECE, Tokens, is_long, pieces, slices, utf8
 
 FOLDS, HELD_OUT = 3, 1
 THRESHOLD = 0.7
@@ -198,6 +200,28 @@ def top_windows(weights: dict[str, np.ndarray], words: Words) -> tuple[np.ndarra
     return logits[top], (first[top], last[top])
 
 
+def long_top(weights: dict[str, np.ndarray], text: bytes, vocabulary: np.ndarray, limit: int = PIECE) -> np.ndarray:
+    """The largest window logit of one text, read in pieces.
+
+    The windows are those of the whole text: each piece begins with the words
+    that the windows before it have not finished.
+    """
+    found, rest = [], None
+    for piece in pieces(text, limit):
+        words = Words([piece], vocabulary)
+        if rest is not None:
+            words.word, words.chars = (np.concatenate(x) for x in zip(rest, (words.word, words.chars)))
+        # All windows that end before the last word, so one window is always left for the end.
+        whole = max(0, -(-(len(words.word) - WINDOW) // STEP))
+        if whole:
+            words.bounds = np.array([0, (whole - 1) * STEP + WINDOW])
+            found.append(top_windows(weights, words)[0])
+        rest = words.word[whole * STEP :], words.chars[whole * STEP :]
+    words.word, words.chars = rest
+    words.bounds = np.array([0, len(words.word)])
+    return np.max([*found, top_windows(weights, words)[0]], axis=0)
+
+
 def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, steps: int = 100, batch: int = 128) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The vocabulary and weights of a network fitted to labelled texts.
 
@@ -241,7 +265,10 @@ def score(docs: DataFrame, vocabulary: np.ndarray, weights: dict[str, np.ndarray
         for batch in batches:
             texts, scores = batch.column(1).to_pylist(), []
             for a, b in slices(texts, 1 << 20):
-                logits, _ = top_windows(weights, Words(texts[a:b], vocabulary))
+                if is_long(texts[a:b]):
+                    logits = long_top(weights, texts[a], vocabulary)
+                else:
+                    logits, _ = top_windows(weights, Words(texts[a:b], vocabulary))
                 scores.append(sigmoid(logits.astype(np.float64)))
             yield pa.record_batch([batch.column(0), pa.array(np.concatenate(scores or [np.zeros(0)]))], ["doc_id", "score"])
 

@@ -225,6 +225,11 @@ def near_links(points: DataFrame, distance: int, agree: int) -> DataFrame:
     )
 
 
+def hexadecimal(fp: Column) -> Column:
+    """A fingerprint as 16 lower-case digits."""
+    return F.lower(F.lpad(F.hex(fp), 16, "0"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` in hexadecimal and ``component_id``.
 
@@ -239,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     roots = connected_components(links)
     named = points.join(roots, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", hexadecimal(F.col("fp")).alias("fingerprint"), "component_id"
     )
 
 
@@ -254,6 +259,11 @@ def keep_first(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE
     own = free_name(docs, "first")
     kept = docs.join(firsts.withColumnRenamed("first", own), F.col("doc_id").cast("long") == F.col(own), "left_semi")
     kept = kept.dropDuplicates(["doc_id"])
-    if found.where("component_id IS NULL").isEmpty():
+    nameless = found.where("component_id IS NULL").select(F.col("fingerprint").alias("print")).distinct()
+    if nameless.isEmpty():
         return kept
-    return kept.unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    # Rows without an id are found again by their text.
+    rows, key = docs.where("doc_id IS NULL").dropDuplicates(["text"]), F.xxhash64("text")
+    prints = fingerprints(rows.select(key.alias("doc_id"), "text"), shingle)
+    alone = prints.join(nameless, hexadecimal(F.col("fp")) == F.col("print")).select(F.col("doc_id").alias(own))
+    return kept.unionByName(rows.join(alone, key == F.col(own), "left_semi"))

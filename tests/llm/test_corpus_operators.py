@@ -97,6 +97,14 @@ def test_near_duplicates_match_all_pairs(docs, none, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component))
 
 
+def test_rows_without_an_id_stay_unless_a_document_says_the_same(spark):
+    rows = [(1, "the first text here"), (None, "the first text here"), (None, "THE first text here"), (None, "another text of its own"),
+            (None, "another text of its own"), (2, "something else again, said"), (None, "last words without any number")]
+    docs = spark.createDataFrame([(i, t, "a", 0, "x", 1) for i, t in rows], DOCS)
+    kept = [(r.doc_id or 0, r.text) for r in simhash.keep_first(docs).collect()]
+    assert sorted(kept) == sorted([(1, rows[0][1]), (0, rows[3][1]), (2, rows[5][1]), (0, rows[6][1])])
+
+
 def test_large_groups_of_near_fingerprints_are_split_and_stay_connected(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 40)
     draw = random.Random(5)

@@ -25,11 +25,16 @@ touched day partitions of the fact (newest ingestion wins, ties to the
 greater raw id, stored and new rows ranked together), then recomputes the
 daily summaries of those days.  Every step is idempotent, so replaying a
 batch, or re-running one that failed half way, leaves the same tables.
+
+Loads and midnight jobs can share a warehouse at the same time.  Documents are
+parsed and raw rows written side by side; the jobs take turns at each
+dimension, and at each fact together with its summary and its checks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -95,6 +100,17 @@ SPECS = {"actual": ACTUAL, "forecast": FORECAST}
 RAW_TIME = {ACTUAL.name: "observation_datetime", FORECAST.name: "forecast_datetime"}
 
 
+def in_turn(job: Callable) -> Callable:
+    """Run a job ``(wh, spec, ...)`` while no other one changes that fact or its daily summary."""
+
+    @functools.wraps(job)
+    def run(wh: Warehouse, spec: FactSpec, *args, **kwargs):
+        with wh.turn(spec.name):
+            return job(wh, spec, *args, **kwargs)
+
+    return run
+
+
 def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
     """A fresh warehouse folder for one run, under the shared checkpoint folder."""
     configure(spark)
@@ -120,12 +136,14 @@ def extend_dimensions(
 
     def time_dimension() -> DataFrame:
         slots = dimensions.slots_of(raw_actual, raw_forecast)
-        return _append_members(wh, "dim_datetime", dimensions.extend_dim_datetime(slots, wh.read("dim_datetime")))
+        with wh.turn("dim_datetime"):
+            return _append_members(wh, "dim_datetime", dimensions.extend_dim_datetime(slots, wh.read("dim_datetime")))
 
     def condition_dimension() -> DataFrame:
         pairs = dimensions.condition_pairs_of(raw_actual, raw_forecast)
-        new = dimensions.extend_dim_condition(pairs, wh.read("dim_weather_condition"))
-        return _append_members(wh, "dim_weather_condition", new)
+        with wh.turn("dim_weather_condition"):
+            new = dimensions.extend_dim_condition(pairs, wh.read("dim_weather_condition"))
+            return _append_members(wh, "dim_weather_condition", new)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         dt_future = pool.submit(time_dimension)
@@ -192,6 +210,7 @@ def keyed_candidates(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=N
     return keyed.select(*WIDE_KEYS, *facts.values(candidates)).withColumn(EVENT_DATE, F.to_date("slot"))
 
 
+@in_turn
 def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None, record: bool = True) -> list:
     """Merge a batch of raw rows into the fact; returns the batch's touched days.
 
@@ -229,6 +248,7 @@ def upsert_fact(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, dims=None,
     return days
 
 
+@in_turn
 def upsert_fact_replacing(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame) -> DataFrame:
     """Plain upsert of a batch built on its own: stored rows whose key is in the batch are replaced.
 
@@ -255,6 +275,7 @@ def store_fact_days(wh: Warehouse, spec: FactSpec, rows: DataFrame, days: list,
         wh.files.replace(f"row_counts/{spec.name}", known | {"due": due})
 
 
+@in_turn
 def fact_rows(wh: Warehouse, spec: FactSpec) -> int:
     """The number of rows in a stored fact, counting only the days that were written since the last count."""
     name = f"row_counts/{spec.name}"
@@ -267,6 +288,7 @@ def fact_rows(wh: Warehouse, spec: FactSpec) -> int:
     return sum(rows.values())
 
 
+@in_turn
 def sync_fact_schema(wh: Warehouse, spec: FactSpec, batch_wide: DataFrame) -> None:
     """Incremental load of a fact batch whose columns differ from the stored fact.
 
@@ -288,6 +310,7 @@ def sync_fact_schema(wh: Warehouse, spec: FactSpec, batch_wide: DataFrame) -> No
     wh.overwrite(spec.name, wh.read(staged), partition_by=EVENT_DATE, sort_by=["location_id", "slot"])
 
 
+@in_turn
 def refresh_daily_strict(wh: Warehouse, spec: FactSpec) -> None:
     """Strict mode: add only days later than the newest stored day; stored days stay frozen."""
     fact = wh.read(spec.name)
@@ -321,6 +344,7 @@ def _changes(wh: Warehouse, spec: FactSpec) -> Journal:
     return Journal(wh.files, f"changes/{spec.name}")
 
 
+@in_turn
 def refresh_pending(wh: Warehouse, spec: FactSpec, run: dt.datetime | None = None) -> list:
     """Midnight job: rewrite the daily summary of every station and day that changed since the last run.
 
@@ -376,6 +400,7 @@ def load_raw_batch(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame, daily: s
     return days
 
 
+@in_turn
 def load_gated(wh: Warehouse, spec: FactSpec, raw_batch: DataFrame | None, checks: list[Check]) -> list[dict]:
     """Load raw rows into the fact, and bring the daily summary up to date only if the checks pass.
 
@@ -455,6 +480,23 @@ def natural_fact(wh: Warehouse, spec: FactSpec) -> DataFrame:
     return facts.natural(wh.read(spec.name))
 
 
+def facts_by_meaning(wh: Warehouse) -> DataFrame:
+    """The stored facts as (feed, station, slot, condition pair, temperature, ingestion time).
+
+    Slot and condition pair are looked up in the dimensions by the rows'
+    surrogate ids, so they show what a reader of the star schema sees.
+    """
+    slots = wh.read("dim_datetime").select("datetime_id", F.col("date").alias("slot"))
+    conditions = wh.read("dim_weather_condition").select("condition_id", "condition", "description")
+    columns = ["location_id", "slot", "condition", "description", "temp", "ingestion_datetime"]
+    feeds = [
+        wh.read(spec.name).drop("slot", "condition", "description").join(slots, "datetime_id", "left")
+        .join(conditions, "condition_id", "left").select(F.lit(feed).alias("feed"), *columns)
+        for feed, spec in SPECS.items() if wh.exists(spec.name)
+    ]
+    return functools.reduce(DataFrame.unionByName, feeds)
+
+
 def run_checks(
     wh: Warehouse, only: set[str] | None = None, days: list | None = None, severities: Mapping[str, str] | None = None
 ) -> list:
@@ -502,10 +544,11 @@ def store_report(wh: Warehouse, report: DataFrame) -> list[dict]:
     """
     rows = [r.asDict() for r in report.collect()]
     name = lambda r: (r["model"], r["test"], r["column_name"])
-    stored, new = wh.read("check_report"), {name(r) for r in rows}
-    others = [r.asDict() for r in stored.collect()] if stored is not None else []
-    latest = [r for r in others if name(r) not in new] + rows
-    wh.overwrite("check_report", wh.spark.createDataFrame(latest, report.schema).coalesce(1))
+    with wh.turn("check_report"):
+        stored, new = wh.read("check_report"), {name(r) for r in rows}
+        others = [r.asDict() for r in stored.collect()] if stored is not None else []
+        latest = [r for r in others if name(r) not in new] + rows
+        wh.overwrite("check_report", wh.spark.createDataFrame(latest, report.schema).coalesce(1))
     return rows
 
 
@@ -703,7 +746,8 @@ def with_raw_ids(raw_id: str, flat: DataFrame, first: int, rows_by_task: dict[in
 
 
 def append_documents(
-    wh: Warehouse, spec: FactSpec, landed: DataFrame, load: str | None = None, keep: Sequence[str] = ()
+    wh: Warehouse, spec: FactSpec, landed: DataFrame, load: str | None = None, keep: Sequence[str] = (),
+    ordered: bool = False,
 ) -> tuple[str, dict[str, int]]:
     """Validate and flatten landed documents into the raw log and the quarantine of their feed.
 
@@ -714,12 +758,17 @@ def append_documents(
     loads for new documents, and the same as before for a load that delivers
     the same documents again, whose stored rows are then left alone.  ``keep``
     names further columns of the landed rows that both tables carry along.
-    Returns the load's name and the numbers of landed, rejected and accepted rows.
+
+    Of one station's documents with the same ingestion time, the greater text
+    gets the greater id, however the rows were dealt; ``ordered`` documents
+    keep the order in which they come.  Returns the load's name and the numbers of landed, rejected and accepted rows.
     """
     feed = "actual" if spec is ACTUAL else "forecast"
     parse = payloads.parse_actual if spec is ACTUAL else payloads.parse_forecast
     flatten = payloads.flatten_parsed_actual if spec is ACTUAL else payloads.flatten_parsed_forecast
     each = F.lit(1) if spec is ACTUAL else F.size("_steps")
+    if not ordered:
+        landed = landed.repartition("location_id", "ingestion_datetime").sortWithinPartitions("payload")
     parsed = parse(landed).persist()
     try:
         digest = F.sum(F.xxhash64("location_id", "payload", "ingestion_datetime", *keep).cast("decimal(38,0)"))
@@ -754,6 +803,7 @@ def load_documents(
     load: str | None = None,
     severities: Mapping[str, str] | None = None,
     keep: Sequence[str] = (),
+    ordered: bool = False,
 ) -> dict[str, int]:
     """Load landed documents: quarantine, raw log, dimensions and their checks, fact upsert and its checks, summary.
 
@@ -766,16 +816,17 @@ def load_documents(
     load's days stay recorded, and the next load that passes, or
     ``refresh_pending``, brings their summary up to date.
     """
-    load, counts = append_documents(wh, spec, landed, load, keep)
+    load, counts = append_documents(wh, spec, landed, load, keep, ordered)
     blocked = None
     if counts["accepted"]:
         batch = wh.read_partitions(spec.raw_table, LOAD_BATCH, [load])
         dims = extend_dimensions(wh, batch if spec is ACTUAL else None, batch if spec is FORECAST else None)
         try:
             check_grown_dimensions(wh, severities)
-            days = upsert_fact(wh, spec, batch, dims)
-            run_checks(wh, only={spec.name}, days=days, severities=severities)
-            refresh_pending(wh, spec)
+            with wh.turn(spec.name):
+                days = upsert_fact(wh, spec, batch, dims)
+                run_checks(wh, only={spec.name}, days=days, severities=severities)
+                refresh_pending(wh, spec)
         except ChecksFailed as failure:
             blocked = failure
     counts |= {"raw": LoadLedger(wh, spec.raw_table, spec.raw_id).rows(), "fact": fact_rows(wh, spec)}

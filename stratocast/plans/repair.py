@@ -39,6 +39,7 @@ def differing_days(stored: DataFrame, expected: DataFrame, values: list[str]) ->
     )
 
 
+@loads.in_turn
 def repair_fact(wh: loads.Warehouse, spec: loads.FactSpec, raw: DataFrame) -> DataFrame:
     """Find the days on which the stored fact departs from the raw log, and rebuild only those.
 

@@ -21,6 +21,7 @@ from . import facts, loads
 EVENT_DATE = loads.EVENT_DATE
 
 
+@loads.in_turn
 def withdraw_loads(wh: loads.Warehouse, spec: loads.FactSpec, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Take back all rows ingested from ``start`` to before ``end``, as if they had never come.
 

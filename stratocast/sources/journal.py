@@ -35,6 +35,10 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(f"{self.root}/{name}.json"))
 
+    def changed(self, name: str) -> int:
+        """When a value was last written, in milliseconds by the file system's clock."""
+        return self._fs.getFileStatus(self._path(f"{self.root}/{name}.json")).getModificationTime()
+
     def read(self, name: str) -> dict | None:
         """The stored value, or None."""
         if not self.exists(name):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .journal import Files
+from .turns import Turns
 
 
 def _plain_columns(schema: T.StructType) -> dict:
@@ -32,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
+        self.turn = Turns(self.files).at
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -14,9 +14,10 @@ forever.  Ranking each micro-batch against the stored fact partitions it
 touches needs no streaming state at all, and the state store never grows
 with the history.
 
-Jobs that write the dimensions must not run at the same time on one
-warehouse (two writers could issue the same surrogate id); run them one
-after another, for example each with ``availableNow``.
+Several streams, and scheduled loads beside them, can load one warehouse at the
+same time: they take turns at the dimensions and at each fact.  Streams that
+also keep rolling features or forecast scores hold the facts that they read
+until these are written.
 """
 
 from __future__ import annotations
@@ -125,7 +126,8 @@ def load_files(wh: Warehouse, files: DataFrame, load: str) -> None:
             .repartitionByRange("file_id")
             .sortWithinPartitions("file_id", "pos")
         )
-        loads.load_documents(wh, loads.ACTUAL, documents, raise_on_block=False, load=load, keep=["file_name"])
+        loads.load_documents(wh, loads.ACTUAL, documents, raise_on_block=False, load=load, keep=["file_name"],
+                             ordered=True)
     finally:
         first.unpersist()
 
@@ -176,9 +178,12 @@ def start_fact_upsert(
         try:
             days = loads.load_raw_batch(wh, spec, batch, daily=daily)
             if rolling:
-                refresh_rolling(wh, loads.keyed_candidates(wh, spec, batch), days)
+                with wh.turn(loads.ACTUAL.name):
+                    refresh_rolling(wh, loads.keyed_candidates(wh, spec, batch), days)
             if scores:
-                refresh_scores(wh, days)
+                # Always in this order, so that two streams never wait for each other.
+                with wh.turn(loads.ACTUAL.name), wh.turn(loads.FORECAST.name):
+                    refresh_scores(wh, days)
         finally:
             batch.unpersist()
 

@@ -21,7 +21,8 @@ rarest, so only those lead to candidates, and the other windows are then
 fetched for the candidates alone.
 
 Texts and items with fewer words than a window match if all their words are
-equal.  Nulls: null texts and texts without words have no windows.  Rows without an id are ignored.  Repeated rows and equal items count
+equal.  Very long texts are read whole, in pieces, so memory doesn't grow with
+them by more than their own size.  Nulls: null texts and texts without words have no windows.  Rows without an id are ignored.  Repeated rows and equal items count
 once: an item is reported under the smallest id with its text.
 """
 
@@ -37,7 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .text import Tokens, free_name, slices, utf8
+from .text import PIECE, Tokens, free_name, is_long, pieces, slices, utf8
 
 WINDOW = 5
 SHARE = 0.8
@@ -61,14 +62,16 @@ def _passes(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+def _templates(
+    texts: list[bytes], window: int, wanted: np.ndarray | None, tokens: Tokens | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
     """For the wanted windows: text index, place, hash, hash of the plain words, slots, and slots behind placeholders.
 
     Comes once with all placeholders, then without those for names, then
     without any, each time for the windows that this changes.  Slots are zero
     for plain words.
     """
-    t = Tokens(texts)
+    t = tokens or Tokens(texts)
     words = np.flatnonzero(~t.symbol)
     start, end, doc, own = t.start[words], t.end[words], t.doc[words], t.hashes[words]
     first = t.data[start]
@@ -123,6 +126,39 @@ def _templates(texts: list[bytes], window: int, wanted: np.ndarray | None) -> It
     yield short, place, hashes, hashes, none, none
 
 
+def _long_templates(
+    text: bytes, window: int, wanted: np.ndarray | None, limit: int = PIECE
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """``_templates`` of one text, read in pieces.
+
+    Each piece comes after the last words before it: as many as a window less
+    one, and one that shows whether the next is a unit or a name.  Between
+    these words only single spaces matter, so whatever else was there is left out.
+    """
+    whole, before, rest, done = zlib.crc32(text) << 30, 0, b"", 0
+
+    def placed(found: tuple[np.ndarray, ...], part: bytes, least: int) -> tuple[np.ndarray, ...]:
+        doc, place, *values = found
+        place = place - (zlib.crc32(part) << 30)
+        return tuple(x[place >= least] for x in (doc, place + (whole + before), *values))
+
+    for piece in pieces(text, limit):
+        part = rest + (b"" if piece[:1].isspace() else b"\n") + piece
+        tokens = Tokens([part])
+        for found in list(_templates([part], window, wanted, tokens))[:-1]:
+            yield placed(found, part, done)
+        start, end = tokens.start[~tokens.symbol], tokens.end[~tokens.symbol]
+        before += max(len(start) - window, 0)
+        done = int(len(start) >= window)
+        rest = b""
+        for a, b, following in zip(start[-window:], end[-window:], [*start[1 - window :], len(part)][-len(start) :]):
+            gap = part[b : min(following, b + 2)]
+            rest += part[a:b] + (gap if gap in (b"", b" ") else b"\n")
+    if not done:
+        *_, short = _templates([rest], window, wanted)
+        yield placed(short, rest, 0)
+
+
 def windows(texts: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
     """The windows of ``id``, ``text``, with and without placeholders.
 
@@ -135,10 +171,13 @@ def windows(texts: DataFrame, window: int, wanted: np.ndarray | None = None) ->
     shared = None if wanted is None else spark.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filtered = shared and shared.value
         for batch in batches:
             ids, bodies = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             for a, b in slices(bodies):
-                for doc, place, hashes, units, *values in _templates(bodies[a:b], window, shared and shared.value):
+                some = bodies[a:b]
+                read = _long_templates(some[0], window, filtered) if is_long(some) else _templates(some, window, filtered)
+                for doc, place, hashes, units, *values in read:
                     offsets = pa.array(np.arange(0, len(doc) * window + 1, window, dtype=np.int32))
                     columns = [pa.array(x) for x in (ids[a:b][doc], place, hashes.view(np.int64), units.view(np.int64))]
                     columns += [pa.ListArray.from_arrays(offsets, pa.array(v.view(np.int64).ravel())) for v in values]

@@ -6,7 +6,7 @@ import resource
 import numpy as np
 import pytest
 
-from stratocast.llm import quality, toxicity
+from stratocast.llm import decontamination, quality, toxicity
 from stratocast.llm.text import PIECE, Tokens, pieces, slices
 
 DRAW = random.Random(5)
@@ -39,6 +39,29 @@ def test_scores_in_pieces(limit):
         assert np.allclose(quality.long_pooled(text, vectors, limit), quality.pooled([text], vectors), atol=1e-4)
 
 
+@pytest.mark.parametrize("limit", [60, 777])
+def test_templates_in_pieces(limit):
+    draw = random.Random(3)
+    some = ["Oslo", "12", "km", "3", "kg", "Anna", "x", *WORDS[:60]]
+    mixed = "".join(draw.choice(some) + draw.choice([" ", " ", " ", " ", ". ", "  ", "\n", " ## ", "-"]) for _ in range(3000))
+    spread = "Bergen" + " " * 900 + "4" + "#" * 55 + " km"
+    rows = lambda parts: sorted(r for doc, *columns in parts for r in zip(*(c.tolist() for c in columns)))
+    for text in (*TEXTS, mixed.encode(), spread.encode()):
+        if text != b"x" * 500:
+            whole = rows(decontamination._templates([text], 5, None))
+            assert rows(decontamination._long_templates(text, 5, None, limit)) == whole
+
+
+def test_a_benchmark_item_is_found_across_pieces(spark):
+    item = "how far does Anna walk if she walks 3 km on each of 12 days in May and rests on Sundays"
+    filler = "nothing of that kind is here "
+    cut = filler * (PIECE // len(filler) + 1)
+    docs = [(0, cut[: PIECE - 40].rsplit(" ", 1)[0] + " " + item + " " + cut), (1, cut * 2)]
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(0, 7, 1.0, False)]
+
+
 def test_a_long_text_stands_alone():
     texts = [b"a", b"b", b"c " * PIECE, b"d"]
     assert list(slices(texts)) == [(0, 2), (2, 3), (3, 4)]
@@ -50,5 +73,7 @@ def test_memory_stays_bounded():
     before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
     quality.context_sums([text])
     quality.pooled([text], np.zeros((quality.SLOTS, quality.SIZE), np.float32))
+    nothing = np.zeros(decontamination.FILTER_BITS // 8, np.uint8)
+    assert sum(len(found[0]) for found in decontamination._long_templates(text, 5, nothing)) == 0
     grown = (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) * 1024
     assert grown < 5 * len(text)

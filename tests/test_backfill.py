@@ -5,8 +5,11 @@ The readings are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from stratocast.plans import loads
 from stratocast.schemas import RAW_ACTUAL, RAW_ACTUAL_FIELDS
+from stratocast.session import configure
 from stratocast.sources.warehouse import Warehouse
 
 
@@ -39,3 +42,13 @@ def test_backfill_reads_the_log_a_fixed_number_of_times(spark, tmp_path):
     assert fact == {28: 50.0, 1: 51.0, 2: 52.0, 3: 12.0}
     runs = {(r.run_date.day, r.date.day): r.avg_temp for r in wh.read("fact_daily_temp_runs").collect()}
     assert runs == {(1, 28): 50, (1, 1): 10, (2, 1): 51, (2, 2): 11, (3, 2): 52, (3, 3): 12}
+
+
+def test_small_cached_tables_take_few_partitions(spark):
+    configure(spark)
+    cached = spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count().persist()
+    try:
+        assert cached.count() == 100
+        assert cached.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        cached.unpersist()

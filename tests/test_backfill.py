@@ -7,7 +7,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stratocast.plans import loads
+from stratocast.operators.upsert import merge_latest
+from stratocast.plans import facts, loads
 from stratocast.schemas import RAW_ACTUAL, RAW_ACTUAL_FIELDS
 from stratocast.session import configure
 from stratocast.sources.warehouse import Warehouse
@@ -52,3 +53,22 @@ def test_small_cached_tables_take_few_partitions(spark):
         assert cached.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
     finally:
         cached.unpersist()
+
+
+def test_merge_in_slices_takes_one_shuffle_and_one_sort(spark):
+    stored = spark.range(100).select((F.col("id") % 10).alias("day"), F.col("id").alias("key"), F.lit(1).alias("version"))
+    batch = stored.where("key % 2 = 0").withColumn("version", F.lit(2))
+    merged = merge_latest(stored, batch, ["key"], [F.col("version").desc()], "day", slices=3, days=list(range(10)))
+    laid_out = merged.sortWithinPartitions("day", "key")
+    plan = laid_out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    assert {r.key: r.version for r in laid_out.collect()} == {k: 1 + (k + 1) % 2 for k in range(100)}
+
+
+def test_batch_reduced_before_a_withdrawal_enters_without_withdrawn_rows(spark, tmp_path):
+    wh, log = Warehouse(spark, str(tmp_path)), _log(spark, 2)
+    dims = loads.extend_dimensions(wh, log, None)
+    reduced = loads.reduce_batch(wh, loads.ACTUAL, log)
+    loads.withdraw_times(wh, loads.ACTUAL, dt.datetime(2025, 3, 2), dt.datetime(2025, 3, 3))
+    loads.upsert_fact(wh, loads.ACTUAL, log, dims, reduced=reduced)
+    assert {r.slot.day: r.temp for r in facts.natural(wh.read(loads.ACTUAL.name)).collect()} == {28: 50.0, 1: 10.0}

@@ -204,8 +204,9 @@ def condition_classifier(raw_actual: DataFrame, split_at=None, trees: int = 40,
     inputs = [c for c in frame.columns if c not in ("weather_id", "observation_datetime", "condition")]
     indexer = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    # Each reading's place in every tree is kept from level to level, not searched from the root again.
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label",
-                                    featuresCol="features")
+                                    featuresCol="features", cacheNodeIds=True)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(train)
     labels = model.stages[0].labels
     predicted = model.transform(test)

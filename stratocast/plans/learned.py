@@ -182,6 +182,15 @@ def _feature_frame(raw: DataFrame) -> DataFrame:
     return raw.select("weather_id", "observation_datetime", condition_label().alias("condition"), *cols)
 
 
+# A task learns from at least this many readings.
+READINGS_PER_TASK = 50_000
+
+
+def _evenly(readings: DataFrame, tasks: int) -> DataFrame:
+    """Readings dealt evenly over the tasks by id, however the log is laid out; a small log stays as it is."""
+    return readings.repartition(tasks, "weather_id") if tasks > 1 else readings
+
+
 def condition_classifier(raw_actual: DataFrame, split_at=None, trees: int = 40, depth: int = 10, seed: int = 7):
     """Train a random forest on readings before ``split_at`` and label every reading from then on.
 
@@ -190,25 +199,33 @@ def condition_classifier(raw_actual: DataFrame, split_at=None, trees: int = 40,
     those without an observation time.  Returns
     ``weather_id, condition, predicted_condition`` for the held-out readings
     (``condition`` is the observed name, or null where it is missing).
+
+    A log is written in order of time, so the later readings lie in few of its
+    files.  Both parts are therefore dealt out anew, or a few tasks would label
+    all of them while those tasks have nothing to learn from.  Every task sums
+    up every node of the trees, so there is only one for each core.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 
-    frame = _feature_frame(raw_actual)
+    time = F.col("observation_datetime")
+    first, last, readings = raw_actual.agg(F.min(time), F.max(time), F.count("*")).first()
     if split_at is None:
-        bounds = frame.agg(F.min("observation_datetime"), F.max("observation_datetime")).first()
-        split_at = bounds[0] + (bounds[1] - bounds[0]) * 0.8
-    train = frame.where((F.col("observation_datetime") < ntz_literal(split_at)) & F.col("condition").isNotNull())
-    test = frame.where(F.col("observation_datetime").isNull() | (F.col("observation_datetime") >= ntz_literal(split_at)))
-    inputs = [c for c in frame.columns if c not in ("weather_id", "observation_datetime", "condition")]
-    indexer = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="keep")
+        split_at = first + (last - first) * 0.8
+    tasks = min(raw_actual.sparkSession.sparkContext.defaultParallelism, readings // READINGS_PER_TASK)
+    earlier = raw_actual.where((time < ntz_literal(split_at)) & F.col("weather_type").isNotNull())
+    later = raw_actual.where(time.isNull() | (time >= ntz_literal(split_at)))
+    train, test = _feature_frame(_evenly(earlier, tasks)), _feature_frame(_evenly(later, tasks))
+    inputs = [c for c in train.columns if c not in ("weather_id", "observation_datetime", "condition")]
+    # The names are counted where they lie.
+    indexer = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="keep").fit(_feature_frame(earlier))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     # Each reading's place in every tree is kept from level to level, not searched from the root again.
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label",
                                     featuresCol="features", cacheNodeIds=True)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(train)
-    labels = model.stages[0].labels
+    labels = indexer.labels
     predicted = model.transform(test)
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_condition", labels=labels)
     return to_name.transform(predicted).select("weather_id", "condition", "predicted_condition")

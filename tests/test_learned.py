@@ -64,6 +64,20 @@ def test_condition_classifier_labels_readings_without_a_time(spark):
     assert got == {i: "Clear" if i % 2 else "Rain" for i in [3, *range(40, 50)]}
 
 
+def test_condition_classifier_labels_later_readings_in_every_task(spark, monkeypatch):
+    monkeypatch.setattr(learned, "READINGS_PER_TASK", 100)
+    at = F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz")
+    kind = F.when(F.col("id") % 2 == 0, "Rain").otherwise("Clear")
+    features = [(F.col("id") % 2).cast("double").alias(c) for c in learned.CLASSIFIER_FEATURES]
+    # In order of time, so all later readings lie in the last of five parts.
+    log = spark.range(0, 1000, 1, 5).select(F.col("id").alias("weather_id"), at.alias("observation_datetime"), kind.alias("weather_type"), *features)
+    got = learned.condition_classifier(log, trees=3, depth=2)
+    tasks = min(spark.sparkContext.defaultParallelism, 10)
+    shares = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 200 and len(shares) == tasks
+    assert max(shares) <= 3 * 200 / tasks
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_corrected_forecast_error_matches_reference_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)

@@ -170,22 +170,21 @@ def start_fact_upsert(
     Optionally, in the same micro-batch, recompute the touched days of the
     daily summary, the rolling features a late reading touches, or the
     forecast scores of the touched days.
+
+    A micro-batch isn't cached: its few uses read the landed files again, which
+    takes a fraction of the time that caching all of its columns does.
     """
     schema = RAW_ACTUAL if spec is loads.ACTUAL else RAW_FORECAST
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            days = loads.load_raw_batch(wh, spec, batch, daily=daily)
-            if rolling:
-                with wh.turn(loads.ACTUAL.name):
-                    refresh_rolling(wh, loads.keyed_candidates(wh, spec, batch), days)
-            if scores:
-                # Always in this order, so that two streams never wait for each other.
-                with wh.turn(loads.ACTUAL.name), wh.turn(loads.FORECAST.name):
-                    refresh_scores(wh, days)
-        finally:
-            batch.unpersist()
+        days = loads.load_raw_batch(wh, spec, batch, daily=daily)
+        if rolling:
+            with wh.turn(loads.ACTUAL.name):
+                refresh_rolling(wh, loads.keyed_candidates(wh, spec, batch), days)
+        if scores:
+            # Always in this order, so that two streams never wait for each other.
+            with wh.turn(loads.ACTUAL.name), wh.turn(loads.FORECAST.name):
+                refresh_scores(wh, days)
 
     return _run(_stream(spark, landing, schema, files_per_batch), handle, checkpoint, available_now)
 

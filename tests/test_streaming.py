@@ -57,3 +57,14 @@ def test_stream_upsert_survives_restart_and_late_readings(spark, tmp_path):
     # Nothing new has landed: a third run processes no input and changes nothing.
     jobs.start_fact_upsert(spark, landing, wh, loads.ACTUAL, checkpoint, files_per_batch=1).awaitTermination()
     assert loads.natural_fact(wh, loads.ACTUAL).count() == 4
+
+
+def test_stream_reads_a_micro_batch_again_instead_of_caching_it(spark, tmp_path, monkeypatch):
+    cached, load = [], loads.load_raw_batch
+    monkeypatch.setattr(loads, "load_raw_batch",
+                        lambda wh, spec, batch, **how: cached.append(batch.is_cached) or load(wh, spec, batch, **how))
+    _rows(spark, [_reading(1, T(2025, 3, 1, 10, 5), T(2025, 3, 1, 10, 6), 50.0)]).write.parquet(str(tmp_path / "landing"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.start_fact_upsert(spark, str(tmp_path / "landing"), wh, loads.ACTUAL, str(tmp_path / "cp")).awaitTermination()
+    assert cached == [False]
+    assert loads.natural_fact(wh, loads.ACTUAL).count() == 1

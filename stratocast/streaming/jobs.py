@@ -22,7 +22,7 @@ until these are written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -180,7 +180,7 @@ def start_fact_upsert(
         days = loads.load_raw_batch(wh, spec, batch, daily=daily)
         if rolling:
             with wh.turn(loads.ACTUAL.name):
-                refresh_rolling(wh, loads.keyed_candidates(wh, spec, batch), days)
+                refresh_rolling(wh, spec.candidates(loads.standing_rows(wh, spec, batch)), days)
         if scores:
             # Always in this order, so that two streams never wait for each other.
             with wh.turn(loads.ACTUAL.name), wh.turn(loads.FORECAST.name):
@@ -198,9 +198,9 @@ SCORES_TABLE = "forecast_scores"
 
 
 def refresh_rolling(
-    wh: Warehouse, keyed_batch: DataFrame, days: list, rows: int = summaries.ROLLING_WINDOW_ROWS
+    wh: Warehouse, readings: DataFrame, days: list, rows: int = summaries.ROLLING_WINDOW_ROWS
 ) -> None:
-    """Recompute every rolling frame that the batch's readings can change.
+    """Recompute every rolling frame that the batch's readings (``location_id`` and ``slot``) can change.
 
     First the hourly means of the touched days are recomputed from the
     stored fact's touched partitions and upserted into the stored
@@ -218,12 +218,10 @@ def refresh_rolling(
 
     hourly = wh.read(HOURLY_TABLE).drop(loads.EVENT_DATE)
     key = ["location_id", "date_hour"]
-    changed = keyed_batch.select("location_id", hour_start("slot").alias("date_hour")).distinct()
+    changed = readings.select("location_id", hour_start("slot").alias("date_hour")).distinct()
     stations = hourly.join(changed.select("location_id").distinct(), "location_id", "left_semi")
-    frame = Window.partitionBy("location_id").orderBy("date_hour").rowsBetween(-(rows - 1), 0)
     marked = stations.join(changed.withColumn("_changed", F.lit(True)), key, "left")
-    touched = marked.select(*key, F.max("_changed").over(frame).alias("_touched")).where("_touched").select(key)
-    rolled = summaries.rolling_means(stations, rows).join(touched, key, "left_semi")
+    rolled = summaries.rolling_means(marked, rows, "_changed").where("_changed").drop("_changed")
     rolled = rolled.withColumn(loads.EVENT_DATE, F.to_date("date_hour")).persist()
     try:
         days = touched_days(rolled, loads.EVENT_DATE)

@@ -89,24 +89,33 @@ def start_document_ingest(
 FILE_NAMES = "landed_file_names"
 # The record of names is cut by a hash, so a micro-batch reads only the parts that its own names fall in.
 NAME_PARTS = 256
+NAME_TASKS = 32
+FILE_NAMES_SCHEMA = f"file_name string, file_id bigint, arrival_datetime timestamp_ntz, {loads.LOAD_BATCH} string, part int"
+
+
+def _name_part():
+    return F.pmod(F.xxhash64("file_name"), F.lit(NAME_PARTS)).cast("int").alias("part")
 
 
 def first_deliveries(wh: Warehouse, files: DataFrame, load: str) -> DataFrame:
-    """The files whose name hasn't been delivered before; their names are recorded.
+    """The files whose name hasn't been delivered before.
 
     Of several deliveries in one micro-batch the earliest counts.  Names that
     this very load recorded before it was interrupted don't count as known.
     """
-    part = F.pmod(F.xxhash64("file_name"), F.lit(NAME_PARTS)).cast("int").alias("part")
     first = latest_per_key(files, ["file_name"], [F.col("arrival_datetime").asc(), F.col("file_id").asc()])
-    parts = [r[0] for r in first.select(part).distinct().collect()]
-    known = wh.read_partitions(FILE_NAMES, "part", parts)
-    if known is not None:
-        first = first.join(known.where(F.col(loads.LOAD_BATCH) != load), "file_name", "left_anti")
-    first = first.persist()
-    names = first.select("file_name", "file_id", "arrival_datetime", F.lit(load).alias(loads.LOAD_BATCH), part)
-    wh.append(FILE_NAMES, names.repartition("part"), ["part"])
-    return first
+    parts = [r[0] for r in files.select(_name_part()).distinct().collect()]
+    known = wh.read_partitions(FILE_NAMES, "part", parts, FILE_NAMES_SCHEMA)
+    if known is None:
+        return first
+    return first.join(known.where(F.col(loads.LOAD_BATCH) != load), "file_name", "left_anti")
+
+
+def record_deliveries(wh: Warehouse, first: DataFrame, load: str) -> None:
+    """Record the names of delivered files, so that later deliveries under them are ignored."""
+    names = first.select("file_name", "file_id", "arrival_datetime", F.lit(load).alias(loads.LOAD_BATCH), _name_part())
+    # Each part is a file of its own; with a fixed number of tasks these are written side by side, however small.
+    wh.append(FILE_NAMES, names.repartition(NAME_TASKS, "part"), ["part"])
 
 
 def load_files(wh: Warehouse, files: DataFrame, load: str) -> None:
@@ -115,21 +124,27 @@ def load_files(wh: Warehouse, files: DataFrame, load: str) -> None:
     Every entry of a file's list is a document that was ingested when its file
     arrived.  Raw ids follow the order of files and of their lists, so of
     readings with one ingestion time the later entry wins.
+
+    The names are recorded last: Spark drops cached rows that were compared with
+    a table as soon as that table is written, and the files would be read and the
+    documents parsed again.  Until then other streams of files wait for their turn.
     """
-    first = first_deliveries(wh, files, load)
-    try:
-        entries = first.select(
-            "file_id", "file_name", F.col("arrival_datetime").alias("ingestion_datetime"), F.posexplode("documents")
-        )
-        documents = (
-            entries.select("file_id", "file_name", "ingestion_datetime", "pos", "col.location_id", "col.payload")
-            .repartitionByRange("file_id")
-            .sortWithinPartitions("file_id", "pos")
-        )
-        loads.load_documents(wh, loads.ACTUAL, documents, raise_on_block=False, load=load, keep=["file_name"],
-                             ordered=True)
-    finally:
-        first.unpersist()
+    with wh.turn(FILE_NAMES):
+        first = first_deliveries(wh, files, load).persist()
+        try:
+            entries = first.select(
+                "file_id", "file_name", F.col("arrival_datetime").alias("ingestion_datetime"), F.posexplode("documents")
+            )
+            documents = (
+                entries.select("file_id", "file_name", "ingestion_datetime", "pos", "col.location_id", "col.payload")
+                .repartitionByRange("file_id")
+                .sortWithinPartitions("file_id", "pos")
+            )
+            loads.load_documents(wh, loads.ACTUAL, documents, raise_on_block=False, load=load, keep=["file_name"],
+                                 ordered=True)
+            record_deliveries(wh, first, load)
+        finally:
+            first.unpersist()
 
 
 def start_file_loads(

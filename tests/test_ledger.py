@@ -170,6 +170,17 @@ def test_files_count_once_by_their_first_delivery(spark):
     assert (row.temp, row.file_name) == (6.0, "b")
 
 
+def test_file_names_are_recorded_once_their_documents_are_stored(spark):
+    wh = loads.new_warehouse(spark, "test-file-names")
+    files = spark.createDataFrame([(1, "a", T(2025, 3, 1), [(1, GOLDEN)])], jobs.LANDED_FILES)
+    written, append, replace = [], wh.append, wh.replace_partition
+    wh.append = lambda name, *rest: (written.append(name), append(name, *rest))
+    wh.replace_partition = lambda name, *rest: (written.append(name), replace(name, *rest))
+    jobs.load_files(wh, files, "stream-x-0")
+    assert loads.ACTUAL.raw_table in written and written[-1] == jobs.FILE_NAMES
+    assert [r.file_name for r in wh.read(jobs.FILE_NAMES).collect()] == ["a"]
+
+
 def test_station_names_with_line_breaks_and_empty_names(spark, tmp_path):
     path = tmp_path / "stations.csv"
     path.write_text('location_id,country_code,city_name,latitude,longitude\n1,NO,"Vik\nØvre ",1.5,2\n2,,"",,\n', encoding="utf-8")

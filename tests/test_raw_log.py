@@ -82,3 +82,18 @@ def test_days_of_a_blocked_load_are_summarised_by_the_next(spark, monkeypatch):
     assert (after.count() if after is not None else 0) == before
     loads.refresh_pending(wh, loads.ACTUAL)
     assert state(wh) == (2, 2, 2)
+
+
+def test_a_full_write_without_ranges_computes_its_rows_once(spark):
+    wh = loads.new_warehouse(spark, "test-full-write")
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id AS location_id", "id % 5 AS day").mapInArrow(count, "location_id long, day long")
+    wh.overwrite("counted", rows, partition_by="day", sort_by=["location_id"], ranged=False)
+    assert computed.value == 1000
+    assert wh.read("counted").where("location_id % 5 = day").count() == 1000
